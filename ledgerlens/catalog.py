@@ -36,6 +36,7 @@ from ledgerlens.operators.scope import in_period as keep_period
 from ledgerlens.operators.scope import scoped, split_on_collection as label_collection, with_collection
 from ledgerlens.operators.sides import apply_donor, flag_in, flag_not_in, flag_template, side_view
 from ledgerlens.operators.assembly import combine, conform, stamp
+from ledgerlens.plans import audits
 from ledgerlens.plans import branches as br
 from ledgerlens.plans import reports as rp
 from ledgerlens.profiles import EKP, EKS, INCLUDE, REPORT_CODE, TEMPLATE, TEMPLATE_PREFIX, MaskProfile, profile_for
@@ -580,3 +581,39 @@ def report_rows_by_office_day(spark: SparkSession, data_dir: str) -> DataFrame:
     return both.groupBy("asnu_code_fk", "filial_code", "partition_dt").agg(
         F.count(F.lit(1)).alias("report_rows"), F.sum("dt_amount").alias("dt_amount_total")
     )
+
+
+# --- sketches, samples, graphs -----------------------------------------------
+
+
+def linked_document_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """9000 documents grouped transitively through shared agreement ids."""
+    return audits.document_components(_scope(spark, data_dir, EKS))
+
+
+def approx_distinct_documents_by_collection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Postings and estimated distinct documents per 9000 collection."""
+    return audits.distinct_documents_by_collection(_scope(spark, data_dir, EKS))
+
+
+def approx_amount_quantiles_by_office(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate debit-amount quantiles per 9000 office key."""
+    return audits.amount_quantiles_by_office(_scope(spark, data_dir, EKS))
+
+
+def approx_top_purposes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The twenty most frequent payment purposes among scoped 9000 postings."""
+    return audits.top_purposes(_scope(spark, data_dir, EKS))
+
+
+AUDIT_SEED = 30_2
+
+
+def report_audit_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A repeatable one-percent sample of the 9000 report for manual audit."""
+    return audits.bernoulli_sample(eks_report(spark, data_dir), 0.01, AUDIT_SEED)
+
+
+def posting_anomaly_detection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scoped 9000 postings with unusual amounts, account pairs or timing, with scores and reasons."""
+    return audits.posting_anomalies(_scope(spark, data_dir, EKS))

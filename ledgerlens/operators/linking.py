@@ -34,9 +34,9 @@ def keep_first(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> D
     """
     keys = list(keys)
     payload = [c for c in df.columns if c not in keys]
-    packed = F.struct(*[o.alias(f"__o{i}") for i, o in enumerate(order)], *[F.col(c) for c in payload])
+    packed = F.struct(F.struct(*order).alias("__order"), *payload)
     first = df.groupBy(*keys).agg(F.min(packed).alias("__first"))
-    return first.select(*keys, *[F.col("__first").getField(c).alias(c) for c in payload]).select(*df.columns)
+    return first.select(*keys, "__first.*").select(*df.columns)
 
 
 def one_per_document(df: DataFrame, by: Sequence[str] = ()) -> DataFrame:

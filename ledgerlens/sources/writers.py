@@ -69,3 +69,11 @@ def checkpoint_root(spark: SparkSession) -> str:
 def work_folder(spark: SparkSession, name: str) -> str:
     """A fresh folder for one run's outputs and stream checkpoints, under the shared checkpoint folder."""
     return os.path.join(checkpoint_root(spark), "ledgerlens", f"{name}-{uuid.uuid4().hex}")
+
+
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """Make `DataFrame.checkpoint()` write under the session's shared checkpoint folder."""
+    root = checkpoint_root(spark)
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(root)
+    return root

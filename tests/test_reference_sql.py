@@ -9,6 +9,7 @@ import pytest
 from bags import diff, duckdb_bag, spark_bag
 from ledgerlens import catalog
 from ledgerlens.plans.sql import available, reference_sql
+from ledgerlens.streaming import jobs as streams
 
 NAMES = available()
 
@@ -21,11 +22,12 @@ def test_query_matches_reference_sql(spark, data_root, name, folder):
         data_dir = os.path.join(os.path.dirname(data_root.rstrip("/")), folder)
     if not os.path.exists(os.path.join(data_dir, "eks_postings.parquet")):
         pytest.skip(f"no {folder} tables")
-    cols, got = spark_bag(getattr(catalog, name)(spark, data_dir))
+    query = getattr(catalog, name, None) or getattr(streams, name)
+    cols, got = spark_bag(query(spark, data_dir))
     ref_cols, want = duckdb_bag(reference_sql(name), data_dir)
     assert cols == ref_cols
     assert got == want, diff(got, want)
 
 
 def test_every_reference_sql_has_a_query():
-    assert all(hasattr(catalog, n) for n in NAMES)
+    assert all(hasattr(catalog, n) or hasattr(streams, n) for n in NAMES)

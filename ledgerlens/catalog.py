@@ -611,7 +611,7 @@ AUDIT_SEED = 30_2
 
 def report_audit_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """A repeatable one-percent sample of the 9000 report for manual audit."""
-    return audits.bernoulli_sample(eks_report(spark, data_dir), 0.01, AUDIT_SEED)
+    return audits.bernoulli_sample(eks_report(spark, data_dir), 0.01, AUDIT_SEED, audits.REPORT_ROW_KEY)
 
 
 def posting_anomaly_detection(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,6 +8,8 @@ from functools import reduce
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from ledgerlens.functions.accounts import sql_text
+
 NULL_PATTERN = "null"
 
 
@@ -23,10 +25,11 @@ def matches_any(text: str | Column, patterns: Sequence[str | None]) -> Column:
     which is far cheaper than a per-row regular expression. No patterns means no
     match; a null text never matches.
     """
-    col = F.col(text) if isinstance(text, str) else text
     if not patterns:
         return F.lit(False)
-    return reduce(lambda a, b: a | b, [col.like(contains_pattern(p)) for p in patterns])
+    if isinstance(text, str):
+        return F.expr(" OR ".join(f"({text} LIKE {sql_text(contains_pattern(p))})" for p in patterns))
+    return reduce(lambda a, b: a | b, [text.like(contains_pattern(p)) for p in patterns])
 
 
 def fold_text(text: str | Column) -> Column:

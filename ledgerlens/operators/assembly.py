@@ -9,7 +9,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ledgerlens import schemas
-from ledgerlens.functions.periods import utc_date
+from ledgerlens.functions.periods import MICROS_PER_DAY
+
+# UTC calendar date of a timestamp column, independent of the session time zone.
+UTC_DATE_SQL = "date_from_unix_date(CAST(floor(unix_micros({ts}) / " + str(MICROS_PER_DAY) + ") AS INT))"
 
 
 def combine(*branches: DataFrame) -> DataFrame:
@@ -39,8 +42,6 @@ def conform(df: DataFrame, schema: StructType = schemas.REPORT, extra: tuple[str
     """
     cols = []
     for f in schema.fields:
-        c = F.col(f.name)
-        if f.name == "partition_dt":
-            c = utc_date(c)
-        cols.append(c.try_cast(f.dataType).alias(f.name))
-    return df.select(*cols, *extra)
+        value = UTC_DATE_SQL.format(ts=f.name) if f.name == "partition_dt" else f.name
+        cols.append(f"try_cast({value} AS {f.dataType.simpleString()}) AS {f.name}")
+    return df.selectExpr(*cols, *extra)

@@ -36,7 +36,7 @@ def keep_first(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> D
     payload = [c for c in df.columns if c not in keys]
     packed = F.struct(F.struct(*order).alias("__order"), *payload)
     first = df.groupBy(*keys).agg(F.min(packed).alias("__first"))
-    return first.select(*keys, "__first.*").select(*df.columns)
+    return first.selectExpr(*keys, "__first.*").selectExpr(*df.columns)
 
 
 def one_per_document(df: DataFrame, by: Sequence[str] = ()) -> DataFrame:

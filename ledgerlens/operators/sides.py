@@ -7,7 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlens.functions.accounts import SIDES, flag, side_in, side_is_template
+from ledgerlens.functions import accounts
+from ledgerlens.functions.accounts import SIDES
 
 FLAGS = ("dt_is_in_sheet", "kt_is_in_sheet")
 # The five attributes that travel with an agreement: (side-neutral name, per-side suffix).
@@ -30,17 +31,17 @@ def with_flags(df: DataFrame, dt_flag: Column, kt_flag: Column) -> DataFrame:
 
 def flag_in(df: DataFrame, masks: Sequence[str]) -> DataFrame:
     """Flag each side whose prefix is in the list; a null account gives false."""
-    return with_flags(df, flag(side_in("dt", masks)), flag(side_in("kt", masks)))
+    return with_flags(df, accounts.flag_in("dt", masks), accounts.flag_in("kt", masks))
 
 
 def flag_not_in(df: DataFrame, masks: Sequence[str]) -> DataFrame:
     """Flag each side whose prefix is not in the list; a null account gives true."""
-    return with_flags(df, ~flag(side_in("dt", masks)), ~flag(side_in("kt", masks)))
+    return with_flags(df, accounts.flag_not_in("dt", masks), accounts.flag_not_in("kt", masks))
 
 
 def flag_template(df: DataFrame, template: str) -> DataFrame:
     """Flag each side whose account matches the template; null gives false."""
-    return with_flags(df, flag(side_is_template("dt", template)), flag(side_is_template("kt", template)))
+    return with_flags(df, accounts.flag_template("dt", template), accounts.flag_template("kt", template))
 
 
 def side_struct(side: str) -> Column:

@@ -25,10 +25,17 @@ from ledgerlens.operators.linking import (
 )
 from ledgerlens.operators.rules import PurposeFilter
 from ledgerlens.operators.scope import COLLECTION, LOAD_TS, with_collection, without_collection
-from ledgerlens.operators.sides import AGREEMENT_FIELDS, apply_donor, flag_in, flag_not_in, flag_template
+from ledgerlens.operators.sides import apply_donor, flag_in, flag_not_in, flag_template
 from ledgerlens.profiles import MaskProfile
+from ledgerlens.schemas import CARRIED_COLUMNS
 
 CHECK_MODES = ("as_written", "own_keys", "anti")
+FLAGS = ["dt_is_in_sheet", "kt_is_in_sheet"]
+
+
+def carried(df: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """A branch's output columns: the carried posting columns, then the two side flags."""
+    return df.selectExpr(*by, *CARRIED_COLUMNS, *FLAGS)
 
 
 def has_subject() -> F.Column:
@@ -63,10 +70,8 @@ def linked_postings(scope: DataFrame, profile: MaskProfile, seed_main: bool, by:
     """
     donors = best_donors(collection_donors(scope, profile, seed_main, by), by)
     paired = attach_donors(linked_candidates(scope, profile), donors, by)
-    applied = apply_donor(paired).drop(
-        "donor_id_pk", "donor_side", *[f"donor_{name}" for name, _ in AGREEMENT_FIELDS]
-    )
-    return one_per_document(flag_not_in(applied, profile.linked), by)
+    applied = flag_not_in(apply_donor(paired), profile.linked)
+    return one_per_document(carried(applied, by), by)
 
 
 def purpose_postings(scope: DataFrame, profile: MaskProfile, purpose: PurposeFilter, by: Sequence[str] = ()) -> DataFrame:
@@ -81,12 +86,12 @@ def purpose_postings(scope: DataFrame, profile: MaskProfile, purpose: PurposeFil
     if profile.lists_overlap():
         companions = scope.filter(either_side_not_in(profile.linked))
         main = having_companion(main, companions, [*by, COLLECTION, LOAD_TS])
-    return one_per_document(flag_in(main, profile.main), by)
+    return one_per_document(carried(flag_in(main, profile.main), by), by)
 
 
-def corresponding_postings(scope: DataFrame, profile: MaskProfile) -> DataFrame:
+def corresponding_postings(scope: DataFrame, profile: MaskProfile, by: Sequence[str] = ()) -> DataFrame:
     """Postings between a template account and a correspondent account; template sides flagged; no de-duplication."""
-    return flag_template(scope.filter(corresponds(profile.template, profile.corresp)), profile.template)
+    return carried(flag_template(scope.filter(corresponds(profile.template, profile.corresp)), profile.template), by)
 
 
 def main_purpose_rows(scope: DataFrame, profile: MaskProfile, purpose: PurposeFilter) -> DataFrame:
@@ -128,10 +133,10 @@ def check_paired_postings(
                 {COLLECTION: F.col(f"check_{COLLECTION}"), LOAD_TS: F.col(f"check_{LOAD_TS}")}
             )
         out = paired.drop(*[f"check_{c}" for c in checks.columns])
-    return flag_in(out, profile.main)
+    return carried(flag_in(out, profile.main), by)
 
 
-def ungrouped_postings(scope: DataFrame, profile: MaskProfile, purpose: PurposeFilter) -> DataFrame:
+def ungrouped_postings(scope: DataFrame, profile: MaskProfile, purpose: PurposeFilter, by: Sequence[str] = ()) -> DataFrame:
     """Main postings without a collection whose purpose matches a rule, with the load timestamp cleared."""
     main = main_purpose_rows(without_collection(scope), profile, purpose)
-    return flag_in(main.withColumn(LOAD_TS, F.lit(None).cast("timestamp")), profile.main)
+    return carried(flag_in(main.withColumn(LOAD_TS, F.lit(None).cast("timestamp")), profile.main), by)

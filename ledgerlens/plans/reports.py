@@ -55,10 +55,10 @@ def eks_branches(
 ) -> DataFrame:
     """The four branches of the system 9000 report, kept where a flagged side carries an agreement id."""
     branches = combine(
-        corresponding_postings(scope, profile).withColumn("branch", F.lit("corresponding")),
+        corresponding_postings(scope, profile, by=by).withColumn("branch", F.lit("corresponding")),
         linked_postings(scope, profile, seed_main=False, by=by).withColumn("branch", F.lit("linked")),
         check_paired_postings(scope, profile, purpose, mode=check, by=by).withColumn("branch", F.lit("check_paired")),
-        ungrouped_postings(scope, profile, purpose).withColumn("branch", F.lit("ungrouped")),
+        ungrouped_postings(scope, profile, purpose, by=by).withColumn("branch", F.lit("ungrouped")),
     )
     return flagged_side_has_agreement(branches)
 

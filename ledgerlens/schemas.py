@@ -149,3 +149,6 @@ BRANCH_COLUMNS = [
 ]
 
 POSTING_COLUMNS = POSTINGS.fieldNames()
+
+# Posting columns a report branch carries: what the report shows, plus the office keys it is looked up by.
+CARRIED_COLUMNS = [c for c in POSTING_COLUMNS if c in set(REPORT.fieldNames()) | {"docum_filial_ek", "docum_filial_dp_code"}]

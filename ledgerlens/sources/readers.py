@@ -10,6 +10,7 @@ import os
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerlens import schemas
 from ledgerlens.profiles import POSTINGS_TABLE, profile_for
@@ -24,8 +25,23 @@ def _read(spark: SparkSession, path: str, schema, fmt: str, multiline: bool) ->
     raise ValueError(f"unsupported input format: {fmt!r}")
 
 
-def read_postings(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
-    """Postings under the fixed 33-column schema; every stored row, unfiltered."""
+def read_postings(spark: SparkSession, path: str, fmt: str = "parquet", infer: bool = False) -> DataFrame:
+    """Postings under the fixed 33-column schema; every stored row, unfiltered.
+
+    `infer=True` takes the types the file suggests instead (JSON turns
+    fractional-looking ids into doubles and dates into strings); the columns
+    are then cast to the fixed schema, so downstream types stay the same, and
+    a column absent from every record comes back as nulls.
+    """
+    if infer:
+        raw = spark.read.parquet(path) if fmt == "parquet" else spark.read.json(path)
+        present = set(raw.columns)
+        return raw.select(
+            *[
+                (F.col(f.name) if f.name in present else F.lit(None)).try_cast(f.dataType).alias(f.name)
+                for f in schemas.POSTINGS.fields
+            ]
+        )
     return _read(spark, path, schemas.POSTINGS, fmt, multiline=False)
 
 

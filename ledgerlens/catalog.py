@@ -19,7 +19,7 @@ from pyspark.sql.window import Window
 from ledgerlens import schemas
 from ledgerlens.functions.accounts import either_side_in, either_side_not_in, flag, side_in, side_is_template
 from ledgerlens.functions.periods import Period, parse_period, utc_date, utc_midnight
-from ledgerlens.functions.text import fold_text, matches_any
+from ledgerlens.functions.text import contains_any_regex, fold_text
 from ledgerlens.operators.linking import (
     attach_donors,
     donor_columns,
@@ -517,7 +517,8 @@ def purpose_case_near_misses(spark: SparkSession, data_dir: str) -> DataFrame:
         r[0]
         for r in in_scope.select(fold_text(F.coalesce(F.col(PATTERN), F.lit("null")))).distinct().limit(1000).collect()
     ]
-    near = matches_any(fold_text(PURPOSE), folded)
+    # Fold each purpose once and test every folded pattern with one regular expression.
+    near = fold_text(PURPOSE).rlike(contains_any_regex(folded)) if folded else F.lit(False)
     return scope.filter(~F.coalesce(exact.predicate(), F.lit(False)) & near).select("id_pk", PURPOSE)
 
 

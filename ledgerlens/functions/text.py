@@ -36,3 +36,34 @@ def fold_text(text: str | Column) -> Column:
     """Lower-case and collapse every run of white space (no-break space included) to one space."""
     col = F.col(text) if isinstance(text, str) else text
     return F.trim(F.regexp_replace(F.lower(col), r"[\s\u00A0\u2007\u202F]+", " "))
+
+
+def like_to_regex(pattern: str) -> str:
+    """A LIKE pattern ('_' any one character, '%' any run, backslash escapes) as an unanchored Java regex."""
+    out, literal, i = [], [], 0
+
+    def flush() -> None:
+        if literal:
+            out.append("\\Q" + "".join(literal).replace("\\E", "\\E\\\\E\\Q") + "\\E")
+            literal.clear()
+
+    while i < len(pattern):
+        ch = pattern[i]
+        if ch == "\\" and i + 1 < len(pattern):
+            literal.append(pattern[i + 1])
+            i += 2
+            continue
+        if ch in "_%":
+            flush()
+            out.append("." if ch == "_" else ".*?")
+        else:
+            literal.append(ch)
+        i += 1
+    flush()
+    return "".join(out)
+
+
+def contains_any_regex(patterns: Sequence[str | None]) -> str:
+    """One regex that finds any of the 'contains' patterns; null patterns read as 'null'."""
+    alternatives = [like_to_regex(NULL_PATTERN if p is None else p) for p in patterns]
+    return "(?s)(?:" + "|".join(alternatives) + ")"

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens import schemas
-from ledgerlens.functions.periods import Period, parse_period
+from ledgerlens.functions.periods import Period, parse_period, utc_date
 from ledgerlens.operators.assembly import combine, conform, flagged_side_has_agreement, stamp
 from ledgerlens.operators.offices import lookup_effective, lookup_one_office
 from ledgerlens.operators.rules import PurposeFilter, rules_for
@@ -192,7 +192,7 @@ def months_touched(postings: DataFrame, system: str, column: str = "report_month
     The result is a list of calendar months, bounded by the calendar, not by
     the data, so it is safe to bring to the driver.
     """
-    month = F.trunc(F.to_date(F.col("partition_dt")), "month")
+    month = F.trunc(utc_date("partition_dt"), "month")
     rows = postings.filter(F.col("asnu_code_fk") == system).select(month.alias(column)).distinct().collect()
     return sorted(r[0] for r in rows if r[0] is not None)
 

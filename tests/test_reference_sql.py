@@ -31,3 +31,16 @@ def test_query_matches_reference_sql(spark, data_root, name, folder):
 
 def test_every_reference_sql_has_a_query():
     assert all(hasattr(catalog, n) or hasattr(streams, n) for n in NAMES)
+
+
+@pytest.mark.parametrize("name", ["ekp_report", "eks_report", "scope_counts_by_day", "unmatched_office_postings"])
+def test_results_do_not_depend_on_the_session_time_zone(spark, data_root, name):
+    data_dir = os.path.join(data_root, "sf0.01")
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        _, got = spark_bag(getattr(catalog, name)(spark, data_dir))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
+    _, want = duckdb_bag(reference_sql(name), data_dir)
+    assert got == want, diff(got, want)

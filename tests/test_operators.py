@@ -200,3 +200,15 @@ def test_report_is_empty_with_all_columns_for_empty_scope(spark):
     out = build_report(postings(spark), offices(spark, office()), empty_rules, "2024-01-01", "2024-01-31", "9000")
     assert [(f.name, f.dataType) for f in out.schema] == [(f.name, f.dataType) for f in schemas.REPORT]
     assert out.count() == 0
+
+
+def test_report_plans_shuffle_by_keys_only(spark, data_root):
+    """No window over a whole collection and no cartesian product; the scalable report has no nested-loop join."""
+    from ledgerlens import catalog
+
+    data_dir = f"{data_root}/sf0.001"
+    for query in (catalog.ekp_report, catalog.eks_report, catalog.eks_report_scalable, catalog.report_backfill_monthly):
+        plan = query(spark, data_dir)._jdf.queryExecution().sparkPlan().toString()
+        assert "Window" not in plan and "CartesianProduct" not in plan
+    scalable = catalog.eks_report_scalable(spark, data_dir)._jdf.queryExecution().sparkPlan().toString()
+    assert "NestedLoopJoin" not in scalable

@@ -19,7 +19,7 @@ from pyspark.sql.window import Window
 from ledgerlens import schemas
 from ledgerlens.functions.accounts import either_side_in, either_side_not_in, flag, side_in, side_is_template
 from ledgerlens.functions.periods import Period, parse_period, utc_date, utc_midnight
-from ledgerlens.functions.text import contains_any_regex, fold_text
+from ledgerlens.functions.text import contains_any_regex, fold_text, matches_any
 from ledgerlens.operators.linking import (
     attach_donors,
     donor_columns,
@@ -618,3 +618,45 @@ def report_audit_sample(spark: SparkSession, data_dir: str) -> DataFrame:
 def posting_anomaly_detection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scoped 9000 postings with unusual amounts, account pairs or timing, with scores and reasons."""
     return audits.posting_anomalies(_scope(spark, data_dir, EKS))
+
+
+def eks_report_rule_validity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 9000 report where a purpose rule counts only on load days within its validity dates."""
+    return _report(spark, data_dir, EKS.system, rule_dates=True)
+
+
+def excluded_rule_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scoped postings of both systems that one of their system's EXCLUDE rules matches, once per rule.
+
+    Exclusion rules are kept in the rule table but not applied by the report;
+    this lists what applying them would remove, for rule maintenance.
+    """
+    rules_df = _rules(spark, data_dir)
+    parts = []
+    for p in (EKP, EKS):
+        excluded = (
+            rules_df.filter((F.col("asnu_code_fk") == p.system) & (F.col("use_type") == "EXCLUDE"))
+            .select("id_pk", "tax_doc_type_code", PATTERN)
+            .limit(257)
+            .collect()
+        )
+        if len(excluded) > 256:
+            raise ValueError("too many exclusion rules to match in one pass")
+        scope = _scope(spark, data_dir, p)
+        for rule in excluded:
+            hit = scope.filter(matches_any(PURPOSE, [rule[PATTERN]]))
+            parts.append(
+                hit.select(
+                    "asnu_code_fk",
+                    "id_pk",
+                    PURPOSE,
+                    F.lit(rule["id_pk"]).cast("long").alias("rule_id"),
+                    F.lit(rule["tax_doc_type_code"]).alias("tax_doc_type_code"),
+                )
+            )
+    if not parts:
+        empty = _scope(spark, data_dir, EKS).limit(0)
+        return empty.select(
+            "asnu_code_fk", "id_pk", PURPOSE, F.lit(None).cast("long").alias("rule_id"), F.lit(None).cast("string").alias("tax_doc_type_code")
+        )
+    return combine(*parts)

@@ -15,7 +15,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlens.functions.text import NULL_PATTERN, matches_any
+from ledgerlens.functions.accounts import sql_text
+from ledgerlens.functions.periods import utc_date
+from ledgerlens.functions.text import NULL_PATTERN, contains_pattern, matches_any
 from ledgerlens.profiles import INCLUDE, REPORT_CODE
 
 PATTERN = "payment_purpose_pattern"
@@ -69,7 +71,14 @@ class PurposeFilter:
         return _semi_join_in_chunks(df, self.rules, text)
 
 
-def _semi_join_in_chunks(df: DataFrame, patterns: DataFrame, text: str, chunk: int = MAX_LITERAL_PATTERNS) -> DataFrame:
+def _semi_join_in_chunks(
+    df: DataFrame,
+    patterns: DataFrame,
+    text: str,
+    chunk: int = MAX_LITERAL_PATTERNS,
+    extra: Column | None = None,
+    carry: list[str] | None = None,
+) -> DataFrame:
     """Rows matching any pattern, via broadcast semi-joins over bounded pattern chunks.
 
     A row is taken by the first chunk it matches and withheld from later ones,
@@ -78,18 +87,59 @@ def _semi_join_in_chunks(df: DataFrame, patterns: DataFrame, text: str, chunk: i
     total = patterns.count()
     chunks = max(1, math.ceil(total / chunk))
     like = F.concat(F.lit("%"), F.coalesce(F.col(PATTERN), F.lit(NULL_PATTERN)), F.lit("%"))
-    tagged = patterns.select(like.alias("__like"), F.pmod(F.xxhash64(PATTERN), F.lit(chunks)).alias("__chunk"))
+    carry = carry or []
+    tagged = patterns.select(like.alias("__like"), *carry, F.pmod(F.xxhash64(PATTERN), F.lit(chunks)).alias("__chunk"))
     matched = None
     remaining = df
     for i in range(chunks):
-        part = F.broadcast(tagged.filter(F.col("__chunk") == i).select("__like"))
+        part = F.broadcast(tagged.filter(F.col("__chunk") == i).select("__like", *carry))
         cond = F.like(F.col(text), F.col("__like"))
+        if extra is not None:
+            cond = cond & extra
         hit = remaining.join(part, cond, "left_semi")
         matched = hit if matched is None else matched.unionByName(hit)
         remaining = remaining.join(part, cond, "left_anti")
     return matched
 
 
+@dataclass(frozen=True)
+class DatedPurposeFilter:
+    """Keeps rows whose purpose contains a pattern of a rule valid on the row's UTC load day.
+
+    A rule is valid from its start_date to its end_date, inclusive; a row with
+    no load timestamp matches no dated rule.
+    """
+
+    rules: tuple[tuple[str | None, object, object], ...] | None
+    table: DataFrame | None = None
+
+    @classmethod
+    def from_rules(cls, rules_in_scope: DataFrame, limit: int = MAX_LITERAL_PATTERNS) -> DatedPurposeFilter:
+        dated = rules_in_scope.select(PATTERN, "start_date", "end_date").distinct()
+        rows = dated.limit(limit + 1).collect()
+        if len(rows) <= limit:
+            return cls(tuple((r[0], r[1], r[2]) for r in rows))
+        return cls(None, dated)
+
+    def predicate(self, text: str = PURPOSE, at: str = "partition_dt") -> Column:
+        if self.rules is None:
+            raise ValueError("rule set is too large for a single predicate; use apply()")
+        if not self.rules:
+            return F.lit(False)
+        day = f"date_from_unix_date(CAST(floor(unix_micros({at}) / 86400000000) AS INT))"
+        terms = [
+            f"({text} LIKE {sql_text(contains_pattern(p))} AND {day} BETWEEN DATE {sql_text(str(s))} AND DATE {sql_text(str(e))})"
+            for p, s, e in self.rules
+        ]
+        return F.expr(" OR ".join(terms))
+
+    def apply(self, df: DataFrame, text: str = PURPOSE, at: str = "partition_dt") -> DataFrame:
+        if self.rules is not None:
+            return df.filter(self.predicate(text, at))
+        valid = utc_date(at).between(F.col("start_date"), F.col("end_date"))
+        return _semi_join_in_chunks(df, self.table, text, extra=valid, carry=["start_date", "end_date"])
+
+
 def rule_hit_counts(postings: DataFrame, rules_in_scope: DataFrame, system_col: str = "asnu_code_fk") -> DataFrame:
     """Matches per rule: postings of the rule's system whose purpose contains its pattern.
 

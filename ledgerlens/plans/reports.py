@@ -18,7 +18,7 @@ from ledgerlens import schemas
 from ledgerlens.functions.periods import Period, parse_period, utc_date
 from ledgerlens.operators.assembly import combine, conform, flagged_side_has_agreement, stamp
 from ledgerlens.operators.offices import lookup_effective, lookup_one_office
-from ledgerlens.operators.rules import PurposeFilter, rules_for
+from ledgerlens.operators.rules import DatedPurposeFilter, PurposeFilter, rules_for
 from ledgerlens.operators.scope import scoped, scoped_by_month
 from ledgerlens.plans.branches import (
     check_paired_postings,
@@ -34,7 +34,15 @@ from ledgerlens.sources.writers import read_report, write_period_store, write_re
 OFFICE_MODES = ("all", "one")
 
 
-def purpose_filter(rules: DataFrame, system: str) -> PurposeFilter:
+def purpose_filter(rules: DataFrame, system: str, rule_dates: bool = False) -> PurposeFilter | DatedPurposeFilter:
+    """The system's included purpose rules; with `rule_dates`, each rule only on load days it is valid."""
+    in_scope = rules.filter(
+        (F.col("asnu_code_fk") == F.lit(system))
+        & (F.col("tax_doc_type_code") == F.lit(REPORT_CODE))
+        & (F.col("use_type") == F.lit("INCLUDE"))
+    )
+    if rule_dates:
+        return DatedPurposeFilter.from_rules(in_scope)
     return PurposeFilter.from_rules(rules_for(rules, system))
 
 
@@ -88,10 +96,11 @@ def ekp_report(
     profile: MaskProfile = EKP,
     office: str = "all",
     include_office_code: bool = False,
+    rule_dates: bool = False,
 ) -> DataFrame:
     """The system 6000 report for one period."""
     scope = scoped(postings, profile.system, period)
-    branches = ekp_branches(scope, purpose_filter(rules, profile.system), profile)
+    branches = ekp_branches(scope, purpose_filter(rules, profile.system, rule_dates), profile)
     return finish_report(branches, offices, profile.system, office, include_office_code)
 
 
@@ -104,10 +113,11 @@ def eks_report(
     check: str = "as_written",
     office: str = "all",
     include_office_code: bool = False,
+    rule_dates: bool = False,
 ) -> DataFrame:
     """The system 9000 report for one period. `check='anti'` gives the linear-size reading of the check pairing."""
     scope = scoped(postings, profile.system, period)
-    branches = eks_branches(scope, purpose_filter(rules, profile.system), profile, check)
+    branches = eks_branches(scope, purpose_filter(rules, profile.system, rule_dates), profile, check)
     return finish_report(branches, offices, profile.system, office, include_office_code)
 
 

@@ -212,3 +212,22 @@ def test_report_plans_shuffle_by_keys_only(spark, data_root):
         assert "Window" not in plan and "CartesianProduct" not in plan
     scalable = catalog.eks_report_scalable(spark, data_dir)._jdf.queryExecution().sparkPlan().toString()
     assert "NestedLoopJoin" not in scalable
+
+
+def test_dated_rules_apply_only_on_valid_load_days(spark):
+    from ledgerlens.operators.rules import DatedPurposeFilter
+
+    day = lambda m, d, h=0: dt.datetime(2024, m, d, h, tzinfo=UTC)
+    rows = postings(
+        spark,
+        posting(id_pk=1, payment_purpose="loan repayment 1", partition_dt=day(2, 5)),
+        posting(id_pk=2, payment_purpose="loan repayment 1", partition_dt=day(2, 5, 23)),
+        posting(id_pk=3, payment_purpose="loan repayment 1", partition_dt=day(2, 6)),
+        posting(id_pk=4, payment_purpose="loan repayment 1", partition_dt=None),
+    )
+    table = rules(spark, rule(1, "loan repayment 1"))
+    dated = rules_for(table, "6000").join(table.select("id_pk", "start_date", "end_date"), "id_pk")
+    limited = dated.withColumn("end_date", F.lit(dt.date(2024, 2, 5)))
+    for limit in (256, 0):
+        pf = DatedPurposeFilter.from_rules(limited, limit=limit)
+        assert sorted(r.id_pk for r in pf.apply(rows).collect()) == [1, 2]

@@ -418,18 +418,25 @@ def write_report_single_file(spark: SparkSession, data_dir: str) -> DataFrame:
     return report_job(spark, data_dir, EKP.system, single_file=True)
 
 
-def report_backfill_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+def report_backfill_monthly(spark: SparkSession, data_dir: str, check: str = "as_written") -> DataFrame:
     """Reports of both systems for every month of 2023 and 2024, each month its own period."""
     first, last = dt.date(2023, 1, 1), dt.date(2024, 12, 1)
     offices_df, rules_df = _offices(spark, data_dir), _rules(spark, data_dir)
     return combine(
         *[
-            rp.monthly_reports(_postings(spark, data_dir, p.system), offices_df, rules_df, p.system, first, last)
+            rp.monthly_reports(
+                _postings(spark, data_dir, p.system), offices_df, rules_df, p.system, first, last, check=check
+            )
             for p in (EKP, EKS)
         ]
     )
 
 
+def report_backfill_monthly_scalable(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The monthly backfill with the 9000 check pairing read as an existence test, so it grows linearly."""
+    return report_backfill_monthly(spark, data_dir, check="anti")
+
+
 PERIOD_STORE = StructType([*schemas.REPORT.fields, StructField("period_start", DateType()), StructField("period_end", DateType())])
 
 

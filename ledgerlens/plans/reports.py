@@ -173,6 +173,7 @@ def monthly_reports(
     last: dt.date,
     column: str = "report_month",
     months: list[dt.date] | None = None,
+    check: str = "as_written",
 ) -> DataFrame:
     """One report per calendar month from `first` to `last`, as one plan keyed by month.
 
@@ -186,7 +187,7 @@ def monthly_reports(
     if profile.system == EKP.system:
         branches = ekp_branches(scope, purpose, profile, by=by)
     else:
-        branches = eks_branches(scope, purpose, profile, by=by)
+        branches = eks_branches(scope, purpose, profile, check=check, by=by)
     return finish_report(branches, offices, system, extra=(column,))
 
 

@@ -75,3 +75,14 @@ def test_monthly_backfill_equals_separate_reports(spark, data_dir):
         one = build_report(postings, offices, rules, first, last, "9000")
         tagged = months.filter(F.col("report_month") == F.lit(dt.date.fromisoformat(first))).drop("report_month")
         assert _rows(tagged) == _rows(one)
+
+
+def test_scalable_monthly_backfill_equals_separate_scalable_reports(spark, data_dir):
+    postings = read_postings(spark, os.path.join(data_dir, "eks_postings.parquet"))
+    offices = read_offices(spark, os.path.join(data_dir, "filial_map.parquet"))
+    rules = read_rules(spark, os.path.join(data_dir, "purpose_rules.parquet"))
+    months = monthly_reports(postings, offices, rules, "9000", dt.date(2024, 2, 1), dt.date(2024, 3, 1), check="anti")
+    for first, last in [("2024-02-01", "2024-02-29"), ("2024-03-01", "2024-03-31")]:
+        one = build_report(postings, offices, rules, first, last, "9000", check="anti")
+        tagged = months.filter(F.col("report_month") == F.lit(dt.date.fromisoformat(first))).drop("report_month")
+        assert _rows(tagged) == _rows(one)

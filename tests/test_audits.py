@@ -126,3 +126,12 @@ def test_anomalies_name_their_reasons(spark):
     assert "timing" in found[101]
     assert "sides_differ" in found[102]
     assert not any(i in found for i in range(40))
+
+
+def test_bag_changes_count_copies_gained_and_lost(spark):
+    from ledgerlens.plans.audits import bag_changes
+
+    before = spark.createDataFrame([(1, "a"), (1, "a"), (2, None), (3, "c")], "k int, v string")
+    after = spark.createDataFrame([(1, "a"), (2, None), (2, None), (4, "d")], "k int, v string")
+    got = {(r.change, r.rows, r.k, r.v) for r in bag_changes(before, after).collect()}
+    assert got == {("removed", 1, 1, "a"), ("added", 1, 2, None), ("removed", 1, 3, "c"), ("added", 1, 4, "d")}

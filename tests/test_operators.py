@@ -115,7 +115,9 @@ def test_keep_first_ignores_input_order(spark):
 
 
 def _pairing_rows(spark):
-    day = lambda d: dt.datetime(2024, 1, d, tzinfo=UTC)
+    def day(d):
+        return dt.datetime(2024, 1, d, tzinfo=UTC)
+
     main = postings(
         spark,
         *[posting(id_pk=i, document_collection=Decimal(i % 3), partition_dt=day(1 + i % 4)) for i in range(12)],
@@ -132,7 +134,9 @@ def test_blocked_pairing_equals_broadcast_pairing(spark):
     main, checked = _pairing_rows(spark)
     wide = pair_with_unrelated(main, checked)
     blocked = pair_with_unrelated(main, checked, broadcast_limit=2)
-    key = lambda r: tuple(str(v) for v in r)
+    def key(r):
+        return tuple(str(v) for v in r)
+
     assert Counter(map(key, wide.collect())) == Counter(map(key, blocked.select(*wide.columns).collect()))
 
 
@@ -217,7 +221,9 @@ def test_report_plans_shuffle_by_keys_only(spark, data_root):
 def test_dated_rules_apply_only_on_valid_load_days(spark):
     from ledgerlens.operators.rules import DatedPurposeFilter
 
-    day = lambda m, d, h=0: dt.datetime(2024, m, d, h, tzinfo=UTC)
+    def day(m, d, h=0):
+        return dt.datetime(2024, m, d, h, tzinfo=UTC)
+
     rows = postings(
         spark,
         posting(id_pk=1, payment_purpose="loan repayment 1", partition_dt=day(2, 5)),

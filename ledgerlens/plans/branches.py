@@ -59,22 +59,36 @@ def collection_donors(scope: DataFrame, profile: MaskProfile, seed_main: bool, b
     return agreement_donors(with_collection(scope), maxima, by)
 
 
-def linked_postings(scope: DataFrame, profile: MaskProfile, seed_main: bool, by: Sequence[str] = ()) -> DataFrame:
+def linked_postings(
+    scope: DataFrame,
+    profile: MaskProfile,
+    seed_main: bool,
+    by: Sequence[str] = (),
+    candidates: DataFrame | None = None,
+) -> DataFrame:
     """Linked postings inheriting agreement details from their collection's donors.
 
     A linked posting takes the five agreement attributes of the donor of its
     collection and exact load timestamp on both sides; without a donor it is
     dropped. Sides outside the linked list are flagged, and one posting is kept
     per document (lowest id_pk; the donor is the one with the larger agreement
-    id, debit first, lowest donor id_pk).
+    id, debit first, lowest donor id_pk). `candidates`, if given, are the
+    postings to report on (a subset of `scope`, closed under documents);
+    donors always come from the whole scope.
     """
     donors = best_donors(collection_donors(scope, profile, seed_main, by), by)
-    paired = attach_donors(linked_candidates(scope, profile), donors, by)
+    paired = attach_donors(linked_candidates(scope if candidates is None else candidates, profile), donors, by)
     applied = flag_not_in(apply_donor(paired), profile.linked)
     return one_per_document(carried(applied, by), by)
 
 
-def purpose_postings(scope: DataFrame, profile: MaskProfile, purpose: PurposeFilter, by: Sequence[str] = ()) -> DataFrame:
+def purpose_postings(
+    scope: DataFrame,
+    profile: MaskProfile,
+    purpose: PurposeFilter,
+    by: Sequence[str] = (),
+    candidates: DataFrame | None = None,
+) -> DataFrame:
     """Main postings in a collection whose purpose matches a rule, one per document, main sides flagged.
 
     A main posting also needs a companion: a row of its collection and load
@@ -82,7 +96,7 @@ def purpose_postings(scope: DataFrame, profile: MaskProfile, purpose: PurposeFil
     lists are disjoint every main posting is its own companion, so the
     existence join is planned only for profiles whose lists overlap.
     """
-    main = purpose.apply(with_collection(scope).filter(either_side_in(profile.main)))
+    main = purpose.apply(with_collection(scope if candidates is None else candidates).filter(either_side_in(profile.main)))
     if profile.lists_overlap():
         companions = scope.filter(either_side_not_in(profile.linked))
         main = having_companion(main, companions, [*by, COLLECTION, LOAD_TS])

@@ -10,15 +10,18 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, IntegerType, LongType, StructField, StructType
 
 from ledgerlens import schemas
 from ledgerlens.functions.periods import Period, parse_period
 from ledgerlens.operators.rules import rules_for, PurposeFilter
-from ledgerlens.plans.reports import build_report
+from ledgerlens.operators.assembly import combine
+from ledgerlens.plans.branches import linked_postings, purpose_postings
+from ledgerlens.plans.reports import build_report, finish_report
 from ledgerlens.profiles import EKP, EKS, POSTINGS_TABLE, MaskProfile
 from ledgerlens.sources.readers import LedgerSources, read_offices, read_rules
-from ledgerlens.sources.writers import read_report, work_folder, write_report
+from ledgerlens.sources.writers import read_report, work_folder, write_period_store, write_report
 from ledgerlens.streaming import streams as st
 
 START, END = "2023-04-01", "2024-09-30"
@@ -114,10 +117,81 @@ def report_stream(
     return read_report(spark, target)
 
 
+BUCKET = "__bucket"
+MARKER = "__marker"
+BUCKETS = 64
+
+
+def _bucket(col: str = "docum_id", buckets: int = BUCKETS):
+    return F.pmod(F.xxhash64(F.col(col)), F.lit(buckets)).cast("int")
+
+
+def linked_report_stream(
+    stream: DataFrame,
+    offices: DataFrame,
+    rules: DataFrame,
+    profile: MaskProfile,
+    period: Period,
+    folder: str,
+    buckets: int = BUCKETS,
+) -> DataFrame:
+    """Keep a 6000-style report (linked and purpose branches) current, revising only what a batch touches.
+
+    A linked posting depends on the donors of its collection; de-duplication is
+    per document, and a document lies wholly in one hash bucket of docum_id.
+    Each micro-batch lands its scoped rows, then finds the buckets holding the
+    documents of its own rows and of every landed row in the collections it
+    touches. Only those buckets are rebuilt, with donors taken from all landed
+    rows of the collections involved, and only their folders in the report
+    store are replaced (a marker row per bucket makes an emptied bucket replace
+    its folder too). A replayed batch recomputes the same buckets.
+    """
+    spark = stream.sparkSession
+    landing = os.path.join(folder, "landing")
+    store = os.path.join(folder, "report")
+    purpose = PurposeFilter.from_rules(rules_for(rules, profile.system))
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(os.path.join(landing, f"{st.BATCH}={batch_id}"))
+        landed = spark.read.schema(LANDED).parquet(landing).drop(st.BATCH).withColumn(BUCKET, _bucket(buckets=buckets))
+        fresh = batch.select("docum_id", "document_collection")
+        touched_collections = fresh.select("document_collection").dropna().distinct()
+        in_touched = landed.join(touched_collections, "document_collection", "left_semi")
+        affected = (
+            fresh.select(_bucket(buckets=buckets).alias(BUCKET))
+            .unionByName(in_touched.select(BUCKET))
+            .distinct()
+        )
+        candidates = landed.join(affected, BUCKET, "left_semi")
+        collections = candidates.select("document_collection").dropna().distinct()
+        donor_scope = landed.join(collections, "document_collection", "left_semi")
+        branches = combine(
+            linked_postings(donor_scope, profile, seed_main=True, candidates=candidates).withColumn("branch", F.lit("linked")),
+            purpose_postings(donor_scope, profile, purpose, candidates=candidates).withColumn("branch", F.lit("purpose")),
+        )
+        rows = finish_report(branches, offices, profile.system).withColumn(BUCKET, _bucket(buckets=buckets))
+        markers = affected.select(
+            *[F.lit(None).cast(f.dataType).alias(f.name) for f in schemas.REPORT.fields], BUCKET
+        ).withColumn(MARKER, F.lit(True))
+        out = rows.withColumn(MARKER, F.lit(False)).unionByName(markers)
+        write_period_store(out, store, [BUCKET])
+
+    query = (
+        st.scope_rows(stream, profile, period)
+        .writeStream.foreachBatch(process)
+        .option("checkpointLocation", os.path.join(folder, "checkpoint"))
+        .trigger(availableNow=True)
+        .start()
+    )
+    st.run_to_completion(query)
+    stored = StructType([*schemas.REPORT.fields, StructField(MARKER, BooleanType()), StructField(BUCKET, IntegerType())])
+    return spark.read.schema(stored).parquet(store).filter(~F.col(MARKER)).select(*schemas.REPORT.fieldNames())
+
+
 def ekp_report_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 6000 report kept current while its postings stream in."""
+    """The 6000 report kept current while its postings stream in, revising only the documents a batch touches."""
     sources = LedgerSources.in_folder(data_dir)
-    return report_stream(
+    return linked_report_stream(
         _stream(spark, data_dir, EKP),
         read_offices(spark, sources.offices),
         read_rules(spark, sources.rules),

@@ -30,7 +30,16 @@ from ledgerlens.operators.linking import (
     unrelated_fanout,
 )
 from ledgerlens.operators.offices import lookup_effective, overlapping_versions, unmatched_offices
-from ledgerlens.operators.rules import PATTERN, PURPOSE, distinct_patterns, rule_hit_counts as count_rule_hits, rules_for
+from ledgerlens.operators.rules import (
+    MAX_LITERAL_PATTERNS,
+    PATTERN,
+    PURPOSE,
+    PurposeFilter,
+    distinct_patterns,
+    rule_matches,
+    rules_for,
+)
+from ledgerlens.operators.rules import rule_hit_counts as count_rule_hits
 from ledgerlens.operators.scope import for_system as keep_system
 from ledgerlens.operators.scope import in_period as keep_period
 from ledgerlens.operators.scope import scoped, split_on_collection as label_collection, with_collection
@@ -520,13 +529,19 @@ def purpose_case_near_misses(spark: SparkSession, data_dir: str) -> DataFrame:
     scope = _scope(spark, data_dir, EKS)
     in_scope = rules_for(_rules(spark, data_dir), EKS.system)
     exact = rp.purpose_filter(_rules(spark, data_dir), EKS.system)
-    folded = [
-        r[0]
-        for r in in_scope.select(fold_text(F.coalesce(F.col(PATTERN), F.lit("null")))).distinct().limit(1000).collect()
-    ]
-    # Fold each purpose once and test every folded pattern with one regular expression.
-    near = fold_text(PURPOSE).rlike(contains_any_regex(folded)) if folded else F.lit(False)
-    return scope.filter(~F.coalesce(exact.predicate(), F.lit(False)) & near).select("id_pk", PURPOSE)
+    folded_rules = in_scope.select(fold_text(F.coalesce(F.col(PATTERN), F.lit("null"))).alias(PATTERN)).distinct()
+    folded = [r[0] for r in folded_rules.limit(MAX_LITERAL_PATTERNS + 1).collect()]
+    if exact.is_literal:
+        not_exact = scope.filter(~F.coalesce(exact.predicate(), F.lit(False)))
+    else:
+        # Copies share their id_pk, so a posting matched exactly is removed with all its copies.
+        not_exact = scope.join(exact.apply(scope).select("id_pk").distinct(), "id_pk", "left_anti")
+    if len(folded) <= MAX_LITERAL_PATTERNS:
+        # Fold each purpose once and test every folded pattern with one regular expression.
+        near = fold_text(PURPOSE).rlike(contains_any_regex(folded)) if folded else F.lit(False)
+        return not_exact.filter(near).select("id_pk", PURPOSE)
+    with_folded = not_exact.withColumn("__folded", fold_text(PURPOSE))
+    return PurposeFilter(None, folded_rules).apply(with_folded, "__folded").select("id_pk", PURPOSE)
 
 
 def template_length_misses(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -638,32 +653,11 @@ def excluded_rule_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     Exclusion rules are kept in the rule table but not applied by the report;
     this lists what applying them would remove, for rule maintenance.
     """
-    rules_df = _rules(spark, data_dir)
-    parts = []
-    for p in (EKP, EKS):
-        excluded = (
-            rules_df.filter((F.col("asnu_code_fk") == p.system) & (F.col("use_type") == "EXCLUDE"))
-            .select("id_pk", "tax_doc_type_code", PATTERN)
-            .limit(257)
-            .collect()
-        )
-        if len(excluded) > 256:
-            raise ValueError("too many exclusion rules to match in one pass")
-        scope = _scope(spark, data_dir, p)
-        for rule in excluded:
-            hit = scope.filter(matches_any(PURPOSE, [rule[PATTERN]]))
-            parts.append(
-                hit.select(
-                    "asnu_code_fk",
-                    "id_pk",
-                    PURPOSE,
-                    F.lit(rule["id_pk"]).cast("long").alias("rule_id"),
-                    F.lit(rule["tax_doc_type_code"]).alias("tax_doc_type_code"),
-                )
-            )
-    if not parts:
-        empty = _scope(spark, data_dir, EKS).limit(0)
-        return empty.select(
-            "asnu_code_fk", "id_pk", PURPOSE, F.lit(None).cast("long").alias("rule_id"), F.lit(None).cast("string").alias("tax_doc_type_code")
-        )
-    return combine(*parts)
+    excluded = _rules(spark, data_dir).filter(
+        F.col("asnu_code_fk").isin(EKP.system, EKS.system) & (F.col("use_type") == "EXCLUDE")
+    ).select("id_pk", "asnu_code_fk", "tax_doc_type_code", PATTERN)
+    scope = _both_scopes(spark, data_dir).select("asnu_code_fk", "id_pk", PURPOSE)
+    matched = rule_matches(scope, excluded)
+    return matched.select(
+        "asnu_code_fk", "id_pk", PURPOSE, F.col("rule_id_pk").alias("rule_id"), F.col("rule_tax_doc_type_code").alias("tax_doc_type_code")
+    )

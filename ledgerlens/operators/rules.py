@@ -143,12 +143,17 @@ class DatedPurposeFilter:
 def rule_hit_counts(postings: DataFrame, rules_in_scope: DataFrame, system_col: str = "asnu_code_fk") -> DataFrame:
     """Matches per rule: postings of the rule's system whose purpose contains its pattern.
 
-    Patterns are folded in as literal predicates, one conditional count per rule,
-    so the postings are scanned once with no join.
+    Up to the bound, rules are folded in as literal predicates, one conditional
+    count per rule, so the postings are scanned once with no join. A larger
+    rule table is counted with broadcast joins over bounded chunks of rules.
     """
-    rules = rules_in_scope.select("id_pk", system_col, PATTERN).collect()
+    rules = rules_in_scope.select("id_pk", system_col, PATTERN).limit(MAX_LITERAL_PATTERNS + 1).collect()
     if len(rules) > MAX_LITERAL_PATTERNS:
-        raise ValueError("too many rules to count in one pass")
+        counted = rule_matches(postings.select(system_col, PURPOSE), rules_in_scope.select("id_pk", system_col, PATTERN), system_col)
+        hits = counted.groupBy(F.col("rule_id_pk").alias("id_pk")).agg(F.count(F.lit(1)).alias("matches"))
+        return rules_in_scope.join(hits, "id_pk", "left").select(
+            "id_pk", system_col, PATTERN, F.coalesce("matches", F.lit(0)).cast("long").alias("matches")
+        )
     if not rules:
         return rules_in_scope.select("id_pk", system_col, PATTERN, F.lit(0).cast("long").alias("matches"))
     aggs = [
@@ -171,3 +176,34 @@ def rule_hit_counts(postings: DataFrame, rules_in_scope: DataFrame, system_col:
     return rules_in_scope.join(stacked, "id_pk", "left").select(
         "id_pk", system_col, PATTERN, F.coalesce("matches", F.lit(0)).cast("long").alias("matches")
     )
+
+
+def rule_matches(
+    postings: DataFrame,
+    rules: DataFrame,
+    system_col: str = "asnu_code_fk",
+    text: str = PURPOSE,
+    chunk: int = MAX_LITERAL_PATTERNS,
+) -> DataFrame:
+    """One row per (posting, rule of its system whose pattern its text contains), rule columns attached.
+
+    Rules are broadcast in bounded chunks, each joined on the system code with
+    the pattern as a residual condition; the chunks' results are unioned.
+    """
+    total = rules.count()
+    chunks = max(1, math.ceil(total / chunk))
+    like = F.concat(F.lit("%"), F.coalesce(F.col(PATTERN), F.lit(NULL_PATTERN)), F.lit("%"))
+    renamed = rules.select(
+        *[F.col(c).alias(f"rule_{c}") for c in rules.columns],
+        like.alias("__like"),
+        F.pmod(F.xxhash64("id_pk"), F.lit(chunks)).alias("__chunk"),
+    )
+    parts = []
+    for i in range(chunks):
+        part = F.broadcast(renamed.filter(F.col("__chunk") == i).drop("__chunk"))
+        cond = (F.col(system_col) == F.col(f"rule_{system_col}")) & F.like(F.col(text), F.col("__like"))
+        parts.append(postings.join(part, cond, "inner").drop("__like"))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out

@@ -237,3 +237,17 @@ def test_dated_rules_apply_only_on_valid_load_days(spark):
     for limit in (256, 0):
         pf = DatedPurposeFilter.from_rules(limited, limit=limit)
         assert sorted(r.id_pk for r in pf.apply(rows).collect()) == [1, 2]
+
+
+def test_large_rule_tables_fall_back_to_chunked_joins(spark, data_root, monkeypatch):
+    import ledgerlens.catalog as catalog_module
+    import ledgerlens.operators.rules as rules_module
+    from bags import spark_bag
+
+    data_dir = f"{data_root}/sf0.01"
+    names = ["rule_hit_counts", "purpose_case_near_misses", "excluded_rule_matches"]
+    normal = {n: spark_bag(getattr(catalog_module, n)(spark, data_dir))[1] for n in names}
+    monkeypatch.setattr(rules_module, "MAX_LITERAL_PATTERNS", 1)
+    monkeypatch.setattr(catalog_module, "MAX_LITERAL_PATTERNS", 1)
+    for n in names:
+        assert spark_bag(getattr(catalog_module, n)(spark, data_dir))[1] == normal[n], n

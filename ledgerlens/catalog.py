@@ -17,9 +17,9 @@ from pyspark.sql.types import DateType, StructField, StructType
 from pyspark.sql.window import Window
 
 from ledgerlens import schemas
-from ledgerlens.functions.accounts import either_side_in, either_side_not_in, flag, side_in, side_is_template
-from ledgerlens.functions.periods import Period, parse_period, utc_date, utc_midnight
-from ledgerlens.functions.text import contains_any_regex, fold_text, matches_any
+from ledgerlens.functions.accounts import either_side_in, either_side_not_in, side_in, side_is_template
+from ledgerlens.functions.periods import Period, parse_period, utc_date
+from ledgerlens.functions.text import contains_any_regex, fold_text
 from ledgerlens.operators.linking import (
     attach_donors,
     donor_columns,
@@ -51,7 +51,7 @@ from ledgerlens.plans import reports as rp
 from ledgerlens.profiles import EKP, EKS, INCLUDE, REPORT_CODE, TEMPLATE, TEMPLATE_PREFIX, MaskProfile, profile_for
 from ledgerlens.sources import readers
 from ledgerlens.sources.readers import LedgerSources, read_postings
-from ledgerlens.sources.writers import read_report, work_folder, write_period_store, read_period_store
+from ledgerlens.sources.writers import read_period_store, work_folder, write_period_store
 
 START = "2023-04-01"
 END = "2024-09-30"

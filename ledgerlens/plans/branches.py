@@ -123,6 +123,7 @@ def check_paired_postings(
     purpose: PurposeFilter,
     mode: str = "as_written",
     by: Sequence[str] = (),
+    candidates: DataFrame | None = None,
 ) -> DataFrame:
     """Main postings with a collection and a matching purpose, read against the checked postings.
 
@@ -133,10 +134,13 @@ def check_paired_postings(
     - `own_keys`: the same rows, keeping the posting's own collection and load timestamp.
     - `anti`: each posting once unless a checked posting shares its collection
       and load timestamp; linear in the data.
+
+    `candidates`, if given, are the main postings to report on; checked
+    postings always come from the whole scope.
     """
     if mode not in CHECK_MODES:
         raise ValueError(f"unknown check mode {mode!r}; expected one of {CHECK_MODES}")
-    main = main_purpose_rows(with_collection(scope), profile, purpose)
+    main = main_purpose_rows(with_collection(scope if candidates is None else candidates), profile, purpose)
     checks = checked_rows(scope, profile).select(*by, COLLECTION, LOAD_TS)
     if mode == "anti":
         out = main.join(checks, [*by, COLLECTION, LOAD_TS], "left_anti")

@@ -8,6 +8,7 @@ resumes from the checkpoint without losing or repeating rows.
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,8 +17,15 @@ from pyspark.sql.types import BooleanType, IntegerType, LongType, StructField, S
 from ledgerlens import schemas
 from ledgerlens.functions.periods import Period, parse_period
 from ledgerlens.operators.rules import rules_for, PurposeFilter
-from ledgerlens.operators.assembly import combine
-from ledgerlens.plans.branches import linked_postings, purpose_postings
+from ledgerlens.operators.assembly import combine, flagged_side_has_agreement
+from ledgerlens.operators.scope import with_collection
+from ledgerlens.plans.branches import (
+    check_paired_postings,
+    corresponding_postings,
+    linked_postings,
+    purpose_postings,
+    ungrouped_postings,
+)
 from ledgerlens.plans.reports import build_report, finish_report
 from ledgerlens.profiles import EKP, EKS, POSTINGS_TABLE, MaskProfile
 from ledgerlens.sources.readers import LedgerSources, read_offices, read_rules
@@ -126,6 +134,28 @@ def _bucket(col: str = "docum_id", buckets: int = BUCKETS):
     return F.pmod(F.xxhash64(F.col(col)), F.lit(buckets)).cast("int")
 
 
+def ekp_stream_branches(scope: DataFrame, candidates: DataFrame, profile: MaskProfile, purpose: PurposeFilter) -> DataFrame:
+    return combine(
+        linked_postings(scope, profile, seed_main=True, candidates=candidates).withColumn("branch", F.lit("linked")),
+        purpose_postings(scope, profile, purpose, candidates=candidates).withColumn("branch", F.lit("purpose")),
+    )
+
+
+def eks_scalable_stream_branches(scope: DataFrame, candidates: DataFrame, profile: MaskProfile, purpose: PurposeFilter) -> DataFrame:
+    return flagged_side_has_agreement(
+        combine(
+            corresponding_postings(candidates, profile).withColumn("branch", F.lit("corresponding")),
+            linked_postings(scope, profile, seed_main=False, candidates=with_collection(candidates)).withColumn(
+                "branch", F.lit("linked")
+            ),
+            check_paired_postings(scope, profile, purpose, mode="anti", candidates=candidates).withColumn(
+                "branch", F.lit("check_paired")
+            ),
+            ungrouped_postings(candidates, profile, purpose).withColumn("branch", F.lit("ungrouped")),
+        )
+    )
+
+
 def linked_report_stream(
     stream: DataFrame,
     offices: DataFrame,
@@ -134,11 +164,14 @@ def linked_report_stream(
     period: Period,
     folder: str,
     buckets: int = BUCKETS,
+    branches: Callable[[DataFrame, DataFrame, MaskProfile, PurposeFilter], DataFrame] = ekp_stream_branches,
 ) -> DataFrame:
-    """Keep a 6000-style report (linked and purpose branches) current, revising only what a batch touches.
+    """Keep a report current, revising only what a batch touches.
 
-    A linked posting depends on the donors of its collection; de-duplication is
-    per document, and a document lies wholly in one hash bucket of docum_id.
+    Works for reports whose rows depend on other postings only through their
+    collection (donors, same-day checks) and through per-document
+    de-duplication: the 6000 report and the scalable 9000 report. A document
+    lies wholly in one hash bucket of docum_id.
     Each micro-batch lands its scoped rows, then finds the buckets holding the
     documents of its own rows and of every landed row in the collections it
     touches. Only those buckets are rebuilt, with donors taken from all landed
@@ -165,11 +198,8 @@ def linked_report_stream(
         candidates = landed.join(affected, BUCKET, "left_semi")
         collections = candidates.select("document_collection").dropna().distinct()
         donor_scope = landed.join(collections, "document_collection", "left_semi")
-        branches = combine(
-            linked_postings(donor_scope, profile, seed_main=True, candidates=candidates).withColumn("branch", F.lit("linked")),
-            purpose_postings(donor_scope, profile, purpose, candidates=candidates).withColumn("branch", F.lit("purpose")),
-        )
-        rows = finish_report(branches, offices, profile.system).withColumn(BUCKET, _bucket(buckets=buckets))
+        built = branches(donor_scope, candidates, profile, purpose)
+        rows = finish_report(built, offices, profile.system).withColumn(BUCKET, _bucket(buckets=buckets))
         markers = affected.select(
             *[F.lit(None).cast(f.dataType).alias(f.name) for f in schemas.REPORT.fields], BUCKET
         ).withColumn(MARKER, F.lit(True))
@@ -188,6 +218,20 @@ def linked_report_stream(
     return spark.read.schema(stored).parquet(store).filter(~F.col(MARKER)).select(*schemas.REPORT.fieldNames())
 
 
+def eks_report_scalable_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The scalable 9000 report kept current while its postings stream in, revising only the documents a batch touches."""
+    sources = LedgerSources.in_folder(data_dir)
+    return linked_report_stream(
+        _stream(spark, data_dir, EKS),
+        read_offices(spark, sources.offices),
+        read_rules(spark, sources.rules),
+        EKS,
+        PERIOD,
+        work_folder(spark, "eks-report-scalable-stream"),
+        branches=eks_scalable_stream_branches,
+    )
+
+
 def ekp_report_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 6000 report kept current while its postings stream in, revising only the documents a batch touches."""
     sources = LedgerSources.in_folder(data_dir)

@@ -113,3 +113,29 @@ def test_incremental_report_stream_equals_batch_report_across_deliveries(spark,
     stamps = {os.path.getmtime(os.path.join(store, d)) for d in os.listdir(store) if d.startswith("__bucket=")}
     assert len(stamps) > 1
     assert bag(map(tuple, out.collect())) == bag(map(tuple, want.collect()))
+
+
+def test_incremental_scalable_9000_report_across_deliveries(spark, data_root):
+    from ledgerlens.sources.readers import read_offices
+
+    data_dir = os.path.join(data_root, "sf0.01")
+    table = read_postings(spark, os.path.join(data_dir, "eks_postings.parquet"))
+    staged = tempfile.mkdtemp(prefix="landing-")
+    files = []
+    for i, piece in enumerate(table.randomSplit([90.0, 9.0, 1.0], seed=9)):
+        part_dir = os.path.join(staged, f"tmp{i}")
+        piece.coalesce(1).write.mode("overwrite").parquet(part_dir)
+        files += [os.path.join(part_dir, f) for f in sorted(os.listdir(part_dir)) if f.endswith(".parquet")]
+    incoming = tempfile.mkdtemp(prefix="incoming-")
+    folder = tempfile.mkdtemp(prefix="report-stream-")
+    offices = read_offices(spark, os.path.join(data_dir, "filial_map.parquet"))
+    rules = read_rules(spark, os.path.join(data_dir, "purpose_rules.parquet"))
+    out = None
+    for i, path in enumerate(files):
+        os.link(path, os.path.join(incoming, f"part-{i:05d}.parquet"))
+        stream = st.postings_stream(spark, incoming, files_per_batch=1)
+        out = jobs.linked_report_stream(
+            stream, offices, rules, EKS, PERIOD, folder, buckets=256, branches=jobs.eks_scalable_stream_branches
+        )
+    want = catalog.eks_report_scalable(spark, data_dir)
+    assert bag(map(tuple, out.collect())) == bag(map(tuple, want.collect()))

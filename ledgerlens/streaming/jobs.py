@@ -135,13 +135,17 @@ def _bucket(col: str = "docum_id", buckets: int = BUCKETS):
 
 
 def ekp_stream_branches(scope: DataFrame, candidates: DataFrame, profile: MaskProfile, purpose: PurposeFilter) -> DataFrame:
+    """The 6000 branches for `candidates`, with donors from `scope`."""
     return combine(
         linked_postings(scope, profile, seed_main=True, candidates=candidates).withColumn("branch", F.lit("linked")),
         purpose_postings(scope, profile, purpose, candidates=candidates).withColumn("branch", F.lit("purpose")),
     )
 
 
-def eks_scalable_stream_branches(scope: DataFrame, candidates: DataFrame, profile: MaskProfile, purpose: PurposeFilter) -> DataFrame:
+def eks_scalable_stream_branches(
+    scope: DataFrame, candidates: DataFrame, profile: MaskProfile, purpose: PurposeFilter
+) -> DataFrame:
+    """The scalable 9000 branches for `candidates`, with donors and checked postings from `scope`."""
     return flagged_side_has_agreement(
         combine(
             corresponding_postings(candidates, profile).withColumn("branch", F.lit("corresponding")),

@@ -9,7 +9,8 @@ Sinks:
   output exactly-once across restarts;
 - kept-current aggregates emit changed keys per micro-batch; each batch is
   written to its own `batch_id=<n>` folder (a replayed batch overwrites its
-  folder), and the current table is the latest version of every key.
+  folder), and the current table is the latest version of every key, read
+  from the newest compaction and the batches after it.
 """
 
 from __future__ import annotations
@@ -68,17 +69,75 @@ def append_stream(stream: DataFrame, target: str, checkpoint: str) -> DataFrame:
     return stream.sparkSession.read.schema(stream.schema).parquet(target)
 
 
-def _write_batch(store: str) -> Callable[[DataFrame, int], None]:
+UPTO = "upto"
+COMPACT_EVERY = 16
+
+
+def _folder_numbers(spark: SparkSession, folder: str, prefix: str, committed: bool) -> list[int]:
+    """Numbers N of `<folder>/<prefix>=N` subfolders (with `committed`, only those holding a _SUCCESS marker)."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(folder)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(path):
+        return []
+    numbers = []
+    for status in fs.listStatus(path):
+        name = status.getPath().getName()
+        if not name.startswith(f"{prefix}="):
+            continue
+        if committed and not fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+            continue
+        numbers.append(int(name.split("=", 1)[1]))
+    return sorted(numbers)
+
+
+def _compacted_root(store: str) -> str:
+    """Compactions live beside the store, so reading the store's batch folders never sees them."""
+    return store.rstrip("/") + "_compacted"
+
+
+def _latest(rows: DataFrame, schema: StructType, keys: Sequence[str]) -> DataFrame:
+    payload = [c for c in schema.fieldNames() if c not in keys]
+    latest = rows.groupBy(*keys).agg(F.max_by(F.struct(*payload), F.col(BATCH)).alias("__row"))
+    return latest.select(*keys, "__row.*").select(*schema.fieldNames())
+
+
+def _versions_since_compaction(spark: SparkSession, store: str, schema: StructType, upto: int | None = None) -> DataFrame:
+    """The newest committed compaction (as of batch `upto` at most) plus every later batch, with batch ids."""
+    with_batch = StructType([*schema.fields, StructField(BATCH, LongType())])
+    compactions = [n for n in _folder_numbers(spark, _compacted_root(store), UPTO, True) if upto is None or n <= upto]
+    batches = spark.read.schema(with_batch).parquet(store)
+    if upto is not None:
+        batches = batches.filter(F.col(BATCH) <= upto)
+    if not compactions:
+        return batches
+    newest = compactions[-1]
+    compacted = spark.read.schema(schema).parquet(os.path.join(_compacted_root(store), f"{UPTO}={newest}"))
+    return compacted.withColumn(BATCH, F.lit(newest).cast("long")).unionByName(batches.filter(F.col(BATCH) > newest))
+
+
+def _write_batch(store: str, schema: StructType, keys: Sequence[str], compact_every: int) -> Callable[[DataFrame, int], None]:
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(os.path.join(store, f"{BATCH}={batch_id}"))
+        if compact_every and (batch_id + 1) % compact_every == 0:
+            spark = batch.sparkSession
+            current = _latest(_versions_since_compaction(spark, store, schema, upto=batch_id), schema, keys)
+            current.write.mode("overwrite").parquet(os.path.join(_compacted_root(store), f"{UPTO}={batch_id}"))
 
     return write
 
 
-def update_stream(stream: DataFrame, store: str, checkpoint: str) -> None:
-    """Run an aggregating stream in update mode, keeping every batch's changed keys in the store."""
+def update_stream(
+    stream: DataFrame, store: str, checkpoint: str, keys: Sequence[str] = (), compact_every: int = COMPACT_EVERY
+) -> None:
+    """Run an aggregating stream in update mode, keeping every batch's changed keys in the store.
+
+    Every `compact_every` batches the current table is also written as a
+    compaction, so readers start from it instead of from the first batch. A
+    replayed batch rewrites its own folder and compaction.
+    """
     query = (
-        stream.writeStream.foreachBatch(_write_batch(store))
+        stream.writeStream.foreachBatch(_write_batch(store, stream.schema, keys, compact_every))
         .option("checkpointLocation", checkpoint)
         .outputMode("update")
         .trigger(availableNow=True)
@@ -89,17 +148,13 @@ def update_stream(stream: DataFrame, store: str, checkpoint: str) -> None:
 
 def current_versions(spark: SparkSession, store: str, schema: StructType, keys: Sequence[str]) -> DataFrame:
     """The latest emitted row of every key in an update store."""
-    with_batch = StructType([*schema.fields, StructField(BATCH, LongType())])
-    rows = spark.read.schema(with_batch).parquet(store)
-    payload = [c for c in schema.fieldNames() if c not in keys]
-    latest = rows.groupBy(*keys).agg(F.max_by(F.struct(*payload), F.col(BATCH)).alias("__row"))
-    return latest.select(*keys, "__row.*").select(*schema.fieldNames())
+    return _latest(_versions_since_compaction(spark, store, schema), schema, keys)
 
 
-def kept_current(stream: DataFrame, keys: Sequence[str], folder: str) -> DataFrame:
+def kept_current(stream: DataFrame, keys: Sequence[str], folder: str, compact_every: int = COMPACT_EVERY) -> DataFrame:
     """Maintain an aggregate keyed by `keys` and return its current table."""
     store = os.path.join(folder, "store")
-    update_stream(stream, store, os.path.join(folder, "checkpoint"))
+    update_stream(stream, store, os.path.join(folder, "checkpoint"), keys, compact_every)
     return current_versions(stream.sparkSession, store, stream.schema, keys)
 
 

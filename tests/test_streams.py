@@ -20,7 +20,7 @@ from ledgerlens.streaming import streams as st
 PERIOD = parse_period("2023-04-01", "2024-09-30")
 
 
-def _stage(spark, data_root, parts=3):
+def _stage(spark, data_root, parts=4):
     src = os.path.join(data_root, "sf0.01", "eks_postings.parquet")
     staged = tempfile.mkdtemp(prefix="landing-")
     table = read_postings(spark, src)
@@ -43,14 +43,15 @@ def test_kept_current_aggregates_survive_restart_and_late_rows(spark, data_root)
         os.link(path, os.path.join(incoming, f"part-{i:05d}.parquet"))
         stream = st.postings_stream(spark, incoming, files_per_batch=1)
         first = st.first_per_document(stream, EKS, PERIOD)
-        results["dedup"] = st.kept_current(first, ["docum_id"], os.path.join(folder, "dedup"))
+        results["dedup"] = st.kept_current(first, ["docum_id"], os.path.join(folder, "dedup"), compact_every=2)
         counts = st.daily_counts(st.postings_stream(spark, incoming, files_per_batch=1), EKS, PERIOD)
-        results["counts"] = st.kept_current(counts, ["load_day"], os.path.join(folder, "counts"))
+        results["counts"] = st.kept_current(counts, ["load_day"], os.path.join(folder, "counts"), compact_every=2)
     want_dedup = bag(map(tuple, catalog.one_posting_per_document(spark, os.path.join(data_root, "sf0.01")).collect()))
     assert bag(map(tuple, results["dedup"].collect())) == want_dedup
     scope = table.filter((F.col("asnu_code_fk") == "9000") & PERIOD.contains("partition_dt"))
     want_counts = Counter({r.load_day: r.n for r in scope.groupBy(F.to_date("partition_dt").alias("load_day")).agg(F.count("*").alias("n")).collect()})
     assert Counter({r.load_day: r.postings for r in results["counts"].collect()}) == want_counts
+    assert os.listdir(os.path.join(folder, "dedup", "store_compacted"))
 
 
 def test_append_stream_restarts_without_loss_or_repeats(spark, data_root):

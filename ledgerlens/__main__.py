@@ -1,8 +1,10 @@
-"""Run the sheet 30.2 report job from the command line, e.g. with spark-submit.
+"""Run the sheet 30.2 report job from the command line.
 
-    spark-submit -m ledgerlens --system 9000 --start 2024-09-01 --end 2024-09-30 \\
-        --postings /data/eks_postings --offices /data/filial_map --rules /data/purpose_rules \\
-        --target /reports/sheet302/9000/2024-09
+    spark-submit --py-files ledgerlens.zip ledgerlens/__main__.py --system 9000 \\
+        --start 2024-09-01 --end 2024-09-30 --postings /data/eks_postings \\
+        --offices /data/filial_map --rules /data/purpose_rules --target /reports/sheet302/9000/2024-09
+
+or locally `python -m ledgerlens` with the same arguments.
 """
 
 from __future__ import annotations

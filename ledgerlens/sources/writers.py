@@ -1,10 +1,10 @@
 """Report sinks.
 
-Writes go through Spark's Parquet writer in overwrite mode: the target is
-replaced as a whole when the job commits, and files of an attempt that was
-stopped before committing are never visible to readers (they stay under the
-writer's `_temporary` folder, which readers skip, and the next overwrite
-replaces everything).
+Writes go through Spark's Parquet writer in overwrite mode: the target's old
+contents are cleared when the write starts and the new files are published
+when the job commits. Files of an attempt that was stopped before committing
+are never visible to readers (they stay under the writer's `_temporary`
+folder, which readers skip), and the next overwrite replaces everything.
 """
 
 from __future__ import annotations

@@ -29,6 +29,7 @@ def parse_args(argv: list[str] | None = None) -> argparse.Namespace:
     parser.add_argument("--target", required=True, help="output folder, replaced as a whole")
     parser.add_argument("--format", default="parquet", choices=["parquet", "json"], help="input format")
     parser.add_argument("--single-file", action="store_true", help="deliver exactly one Parquet file")
+    parser.add_argument("--share-scope", action="store_true", help="keep the scoped postings once for all branches")
     parser.add_argument("--check", default="as_written", choices=["as_written", "own_keys", "anti"])
     parser.add_argument("--office", default="all", choices=["all", "one"])
     return parser.parse_args(argv)
@@ -41,7 +42,10 @@ def main(argv: list[str] | None = None) -> None:
     options = {"office": args.office}
     if args.system == "9000":
         options["check"] = args.check
-    run_report(spark, sources, args.target, args.start, args.end, args.system, single_file=args.single_file, **options)
+    run_report(
+        spark, sources, args.target, args.start, args.end, args.system,
+        single_file=args.single_file, share_scope=args.share_scope, **options,
+    )
 
 
 if __name__ == "__main__":

@@ -29,7 +29,7 @@ from ledgerlens.plans.branches import (
 )
 from ledgerlens.profiles import EKP, EKS, REPORT_CODE, MaskProfile, profile_for
 from ledgerlens.sources.readers import LedgerSources, read_offices, read_rules, read_system_postings
-from ledgerlens.sources.writers import read_report, write_period_store, write_report
+from ledgerlens.sources.writers import read_report, shared, write_period_store, write_report
 
 OFFICE_MODES = ("all", "one")
 
@@ -146,21 +146,31 @@ def run_report(
     end: str,
     system: str,
     single_file: bool = False,
+    share_scope: bool = False,
     **options,
 ) -> DataFrame:
     """End-to-end job: validate arguments, read the three inputs, build the report, write Parquet.
 
     The system code and period are checked before anything is read or written.
     The target is replaced as a whole; a rerun after a stopped attempt leaves
-    exactly one complete copy. Returns the report as a reader of the target sees it.
+    exactly one complete copy. `share_scope=True` keeps the scoped postings
+    once (memory, then disk) for all branches and releases them after the
+    write; by default each branch reads its pruned columns from the source.
+    Returns the report as a reader of the target sees it.
     """
     profile_for(system)
-    parse_period(start, end)
+    period = parse_period(start, end)
     postings = read_system_postings(spark, sources, system)
+    if share_scope:
+        postings = shared(scoped(postings, system, period))
     offices = read_offices(spark, sources.offices, sources.fmt)
     rules = read_rules(spark, sources.rules, sources.fmt)
-    report = build_report(postings, offices, rules, start, end, system, **options)
-    write_report(report, target, single_file=single_file)
+    try:
+        report = build_report(postings, offices, rules, start, end, system, **options)
+        write_report(report, target, single_file=single_file)
+    finally:
+        if share_scope:
+            postings.unpersist()
     return read_report(spark, target)
 
 

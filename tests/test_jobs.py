@@ -86,3 +86,11 @@ def test_scalable_monthly_backfill_equals_separate_scalable_reports(spark, data_
         one = build_report(postings, offices, rules, first, last, "9000", check="anti")
         tagged = months.filter(F.col("report_month") == F.lit(dt.date.fromisoformat(first))).drop("report_month")
         assert _rows(tagged) == _rows(one)
+
+
+def test_shared_scope_gives_the_same_report(spark, data_dir):
+    target = os.path.join(tempfile.mkdtemp(prefix="job-"), "report")
+    sources = LedgerSources.in_folder(data_dir)
+    out = run_report(spark, sources, target, "2023-04-01", "2024-09-30", "9000", share_scope=True)
+    assert _rows(out) == _rows(catalog.eks_report(spark, data_dir))
+    assert not spark.sparkContext._jsc.getPersistentRDDs()

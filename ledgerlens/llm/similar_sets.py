@@ -50,7 +50,7 @@ def similar_groups(documents: DataFrame, words: int = 5, similarity: int = 80) -
     signed = stored(
         documents.select("doc_id", "text").mapInArrow(
             _signatures(words, similarity),
-            "doc_id long, set_id long, n int, variant long, room int, keys array<long>, parity array<long>",
+            "doc_id long, set_id long, n int, variant long, spare int, keys array<long>, parity array<long>",
         ),
         "shingle-signatures",
     )
@@ -97,7 +97,7 @@ def _segment_keys(shingles: np.ndarray, size_class: int, difference: int) -> np.
     The order is cut into more fragments than similar sets can differ in. A set with so few segments that
     all might differ gets one more key, which it shares with its like.
     """
-    count = _U(difference + difference // 5 + 6)
+    count = _U(difference + difference // 16 + 6)
     fragment = ((shingles >> _U(32)) * count) >> _U(32)
     starts = np.flatnonzero(np.concatenate(([True], fragment[1:] != fragment[:-1])))
     keys = mix(np.add.reduceat(mix(shingles), starts) + fragment[starts] * _STEP + _U(size_class))
@@ -143,12 +143,12 @@ def _signatures(words: int, similarity: int) -> Callable[[Iterator[pa.RecordBatc
                         continue
                     most = _difference(int(starts[own - below + 1]) - 1, similarity)
                     keys = _segment_keys(shingles, own - below, most)
-                    rows.append((doc_id, set_id, n, set_id + below, room, keys, _parity(shingles, most)))
+                    rows.append((doc_id, set_id, n, set_id + below, room - len(keys), keys, _parity(shingles, most)))
             columns = list(zip(*rows, strict=True)) if rows else [[]] * 7
             kinds = [pa.int64(), pa.int64(), pa.int32(), pa.int64(), pa.int32()]
             yield pa.RecordBatch.from_arrays(
                 [*(pa.array(c, k) for c, k in zip(columns[:5], kinds, strict=True)), _arrays(columns[5]), _arrays(columns[6])],
-                ["doc_id", "set_id", "n", "variant", "room", "keys", "parity"],
+                ["doc_id", "set_id", "n", "variant", "spare", "keys", "parity"],
             )
 
     return run
@@ -177,11 +177,11 @@ def _fragments(words: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.R
 
 def _rare_segments(signed: DataFrame) -> DataFrame:
     """The segments by which a set must be compared: among its room rarest ones, those that other sets have too."""
-    variants = signed.where("n > 0").dropDuplicates(["variant"])
-    segments = variants.select(F.explode("keys").alias("key"), "variant")
+    variants = signed.where("n > 0")
+    segments = variants.select("variant", "keys").dropDuplicates(["variant"]).select(F.explode("keys").alias("key"), "variant")
     shared = segments.groupBy("key").agg(F.count("*").alias("holders")).where("holders > 1")
     each = Window.partitionBy("variant")
-    about = variants.select("variant", "set_id", "n", "parity", (F.col("room") - F.size("keys")).alias("spare"))
+    about = variants.select("variant", "set_id", "n", "parity", "spare").dropDuplicates(["variant"])
     return (
         segments.join(shared, "key")
         .withColumn("place", F.row_number().over(each.orderBy("holders", "key")))

@@ -168,7 +168,7 @@ def encode_documents(documents: DataFrame, tokenizer_file: str, keep_ids: bool =
     the cluster can read will do.
     """
     definition = documents.sparkSession.read.text(tokenizer_file, wholetext=True).first()[0]
-    kept = "ids array<long>, decoded string, " if keep_ids else ""
+    kept = "ids array<int>, decoded string, " if keep_ids else ""
     return documents.select("doc_id", "text").mapInArrow(
         _encoder(definition, keep_ids), f"doc_id long, n_tokens long, {kept}ids_sha256 string, decoded_sha256 string"
     )
@@ -184,7 +184,7 @@ def _encoder(definition: str, keep_ids: bool) -> Callable[[Iterator[pa.RecordBat
                 decoded = [pairs.decode(e) for e in encoded]
                 columns = {"doc_id": part.column(0), "n_tokens": pa.array([len(e) // 4 for e in encoded], pa.int64())}
                 if keep_ids:
-                    columns["ids"] = pa.array([np.frombuffer(e, "<u4").astype(np.int64) for e in encoded], pa.list_(pa.int64()))
+                    columns["ids"] = pa.array([np.frombuffer(e, "<i4") for e in encoded], pa.list_(pa.int32()))
                     columns["decoded"] = pa.array(decoded, pa.string())
                 columns["ids_sha256"] = pa.array([hashlib.sha256(e).hexdigest() for e in encoded], pa.string())
                 columns["decoded_sha256"] = pa.array([hashlib.sha256(t.encode()).hexdigest() for t in decoded], pa.string())

@@ -7,8 +7,12 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerlens.llm.additive_quality import score_quality, train_quality
 from ledgerlens.llm.byte_pairs import encode_documents
 from ledgerlens.llm.chat_format import maximal_chats
+from ledgerlens.llm.contamination import contained_items
+from ledgerlens.llm.nearest_vectors import nearest_vectors
+from ledgerlens.llm.repeated_lines import without_repeated_runs
 from ledgerlens.llm.secret_scan import scan_secrets
 from ledgerlens.llm.sharding import shuffled_shards
 from ledgerlens.llm.similar_sets import similar_groups
@@ -68,3 +72,26 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select(
         "doc_id", of_kind("assign"), of_kind("access"), of_kind("hex"), F.sha2(listed(base), 256).alias("base_sha256"), listed(F.col("found")).alias("spans")
     )
+
+
+def scored_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score the quality of every document; labels of a third of all ids, picked by hash, are held out of training."""
+    documents = _table(spark, data_dir, "documents")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 3 == 1, F.lit(False))
+    model = train_quality(documents, _table(spark, data_dir, "labels").where(~held_out))
+    return score_quality(documents, model).select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def documents_without_repeated_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cut runs of lines of fifty words or more out of every document but the first that has them."""
+    return without_repeated_runs(_table(spark, data_dir, "documents")).select("doc_id", "text", "removed_lines")
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the twenty nearest of all `embeddings` for each one whose vec_id is divisible by twenty."""
+    return nearest_vectors(_table(spark, data_dir, "embeddings"), "vec_id % 20 = 0", k=20)
+
+
+def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the documents that hold four fifths or more of a `benchmark` item's five-word shingles."""
+    return contained_items(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))

@@ -23,7 +23,7 @@ SPLIT = regex.compile(
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+"
 )
 #: Words whose ids a worker remembers before it starts afresh.
-REMEMBERED = 300_000
+REMEMBERED = 150_000
 #: Tree leaves merged at once.
 LEAVES_AT_ONCE = 1 << 18
 _NO_PAIR = np.iinfo(np.int64).max
@@ -178,8 +178,8 @@ def _encoder(definition: str, keep_ids: bool) -> Callable[[Iterator[pa.RecordBat
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pairs = _vocabulary(definition)
         for batch in batches:
-            for start in range(0, batch.num_rows, 500):
-                part = batch.slice(start, 500)
+            for start in range(0, batch.num_rows, 200):
+                part = batch.slice(start, 200)
                 encoded = pairs.encode([t or "" for t in part.column(1).to_pylist()])
                 decoded = [pairs.decode(e) for e in encoded]
                 columns = {"doc_id": part.column(0), "n_tokens": pa.array([len(e) // 4 for e in encoded], pa.int64())}

@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 
 WHITE_SPACE = b"\x20\x09\x0a\x0b\x0c\x0d"
-CHUNK_BYTES = 1 << 21
+CHUNK_BYTES = 1 << 20
 _BASE = 0x9E3779B97F4A7C15
 _U = np.uint64
 

@@ -463,13 +463,18 @@ def report_period_replace(spark: SparkSession, data_dir: str, store: str | None
     return read_period_store(spark, store, PERIOD_STORE).select(*PERIOD_STORE.fieldNames())
 
 
-def store_report(spark: SparkSession, data_dir: str, store: str, system: str, start: str, end: str) -> None:
-    """Build one system and period's report and replace that key in the store."""
+def store_report(
+    spark: SparkSession, data_dir: str, store: str, system: str, start: str, end: str, postings: DataFrame | None = None
+) -> None:
+    """Build one system and period's report and replace that key in the store, even if the report is empty.
+
+    `postings`, if given, stand in for the system's stored extract.
+    """
     period = parse_period(start, end)
     report = rp.build_report(
-        _postings(spark, data_dir, system), _offices(spark, data_dir), _rules(spark, data_dir), start, end, system
+        postings if postings is not None else _postings(spark, data_dir, system), _offices(spark, data_dir), _rules(spark, data_dir), start, end, system
     ).withColumns({"period_start": F.lit(period.start), "period_end": F.lit(period.end)})
-    write_period_store(report, store, ["asnu_code_fk", "period_start", "period_end"])
+    write_period_store(report, store, ["asnu_code_fk", "period_start", "period_end"], replaced=[(system, period.start, period.end)])
 
 
 # --- audits ------------------------------------------------------------------

@@ -33,9 +33,9 @@ def matches_any(text: str | Column, patterns: Sequence[str | None]) -> Column:
 
 
 def fold_text(text: str | Column) -> Column:
-    """Lower-case and collapse every run of white space (no-break space included) to one space."""
+    """Lower-case and collapse every run of white space (as Unicode defines it) to one space."""
     col = F.col(text) if isinstance(text, str) else text
-    return F.trim(F.regexp_replace(F.lower(col), r"[\s\u00A0\u2007\u202F]+", " "))
+    return F.trim(F.regexp_replace(F.lower(col), r"(?U)\s+", " "))
 
 
 def like_to_regex(pattern: str) -> str:

@@ -229,12 +229,12 @@ def store_monthly_reports(
     """Build the monthly reports of `months` and replace exactly those months in the store.
 
     The store is partitioned by (asnu_code_fk, report_month); months not
-    rebuilt are left untouched.
+    rebuilt are left untouched, and a month whose report is now empty is cleared.
     """
     if not months:
         return
     report = monthly_reports(postings, offices, rules, system, min(months), max(months), months=months)
-    write_period_store(report, store, MONTH_STORE_KEYS)
+    write_period_store(report, store, MONTH_STORE_KEYS, replaced=[(system, month) for month in months])
 
 
 def reload_late_postings(

@@ -36,10 +36,18 @@ def read_report(spark: SparkSession, path: str, schema: StructType = schemas.REP
     return spark.read.schema(schema).parquet(path)
 
 
-def write_period_store(df: DataFrame, store: str, keys: Sequence[str]) -> None:
-    """Write report rows into a store partitioned by `keys`, replacing only the key values present in `df`."""
+def write_period_store(df: DataFrame, store: str, keys: Sequence[str], replaced: Sequence[Sequence[object]] = ()) -> None:
+    """Write report rows into a store partitioned by `keys`, replacing only the key values present in `df`.
+
+    `replaced` lists key values, in the order of `keys`, whose stored rows go even if `df` has none for them.
+    """
+    nothing = df.sparkSession.createDataFrame([], df.drop(*keys).schema)
+    for values in replaced:
+        folder = "/".join(f"{key}={value}" for key, value in zip(keys, values, strict=True))
+        nothing.write.mode("overwrite").parquet(f"{store}/{folder}")
     (
-        df.write.mode("overwrite")
+        df.hint("rebalance", *keys)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*keys)
         .parquet(store)

@@ -8,7 +8,7 @@ from decimal import Decimal
 from ledgerlens import schemas
 
 UTC = dt.timezone.utc
-DAY = dt.datetime(2021, 1, 2, tzinfo=UTC)
+DAY = dt.datetime(2024, 3, 5, tzinfo=UTC)
 
 
 def account(prefix: str, width: int = 20) -> str:
@@ -20,18 +20,14 @@ def posting(**values) -> tuple:
     """One posting with neutral defaults; keyword arguments override columns."""
     row = {
         "id_pk": 1,
-        "docum_id": Decimal(1),
-        "dt_subject_name": "1",
-        "kt_subject_name": "1",
-        "dt_agreement_id_ek": Decimal(1),
-        "kt_agreement_id_ek": Decimal(1),
-        "kt_agreement_number": "1",
-        "kt_agreement_date": dt.date(2021, 1, 2),
-        "kt_agreement_date_close": dt.date(2021, 1, 2),
-        "docum_filial_ek": Decimal(55),
-        "docum_filial_dp_code": "1",
-        "document_collection": Decimal(1),
-        "is_check": True,
+        "docum_id": Decimal(40),
+        "dt_subject_name": "Birch",
+        "kt_subject_name": "Cedar",
+        "dt_agreement_id_ek": Decimal(7),
+        "kt_agreement_id_ek": Decimal(7),
+        "docum_filial_ek": Decimal(310),
+        "docum_filial_dp_code": "ekp_gl",
+        "document_collection": Decimal(5),
         "partition_dt": DAY,
         "asnu_code_fk": "6000",
     }
@@ -46,7 +42,7 @@ def postings(spark, *rows):
     return spark.createDataFrame(list(rows), schemas.POSTINGS)
 
 
-def office(sk=55, dp="1", code="55", start=dt.date(1900, 1, 1), end=dt.date(9999, 12, 31), name="office"):
+def office(sk=310, dp="ekp_gl", code="3100", start=dt.date(1900, 1, 1), end=dt.date(9999, 12, 31), name="office"):
     return (dp, sk, "0001", name, start, end, code)
 
 

@@ -128,6 +128,19 @@ def test_anomalies_name_their_reasons(spark):
     assert not any(i in found for i in range(40))
 
 
+def test_anomalies_without_currency_and_of_replicated_postings(spark):
+    day = dt.datetime(2024, 5, 2, tzinfo=UTC)
+
+    def row(i, debit, credit, amount=100):
+        return posting(id_pk=i, dt_account=account(debit), kt_account=account(credit), dt_amount=Decimal(amount), kt_amount=Decimal(amount), partition_dt=day, value_date=day)
+
+    # made-up postings without a currency: one far too large, and one rare pair of accounts delivered twice
+    rows = [row(i, "40702", "30102") for i in range(60)] + [row(i, "40817", "30301") for i in range(100, 160)]
+    rows += [row(200, "40702", "30102", 10**8), row(201, "40702", "30301"), row(201, "40702", "30301")]
+    found = {r.id_pk: r.reasons for r in posting_anomalies(postings(spark, *rows)).collect()}
+    assert found == {200: "amount", 201: "rare_accounts"}
+
+
 def test_bag_changes_count_copies_gained_and_lost(spark):
     from ledgerlens.plans.audits import bag_changes
 

@@ -94,3 +94,15 @@ def test_shared_scope_gives_the_same_report(spark, data_dir):
     out = run_report(spark, sources, target, "2023-04-01", "2024-09-30", "9000", share_scope=True)
     assert _rows(out) == _rows(catalog.eks_report(spark, data_dir))
     assert not spark.sparkContext._jsc.getPersistentRDDs()
+
+
+def test_an_empty_rerun_clears_its_stored_period_only(spark, data_dir):
+    store = os.path.join(tempfile.mkdtemp(prefix="store-"), "store")
+    read = lambda: catalog.read_period_store(spark, store, catalog.PERIOD_STORE)
+    catalog.store_report(spark, data_dir, store, "6000", "2023-07-01", "2023-12-31")
+    others = _rows(read())
+    catalog.store_report(spark, data_dir, store, "6000", "2023-01-01", "2023-06-30")
+    assert read().count() > sum(others.values()) > 0
+    nothing = read_postings(spark, os.path.join(data_dir, "ekp_postings.parquet")).limit(0)
+    catalog.store_report(spark, data_dir, store, "6000", "2023-01-01", "2023-06-30", postings=nothing)
+    assert _rows(read()) == others

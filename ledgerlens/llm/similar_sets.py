@@ -177,9 +177,10 @@ def _fragments(words: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.R
 
 def _rare_segments(signed: DataFrame) -> DataFrame:
     """The segments by which a set must be compared: among its room rarest ones, those that other sets have too."""
-    variants = signed.where("n > 0")
-    segments = variants.select("variant", "keys").dropDuplicates(["variant"]).select(F.explode("keys").alias("key"), "variant")
-    shared = segments.groupBy("key").agg(F.count("*").alias("holders")).where("holders > 1")
+    variants = signed.where("n > 0 AND variant IS NOT NULL")
+    # The count and the join read one shuffle, since both need the same columns and null checks of it.
+    segments = variants.select("variant", "keys").distinct().select(F.explode("keys").alias("key"), "variant").repartition("key")
+    shared = segments.groupBy("key").agg(F.count("variant").alias("holders")).where("holders > 1")
     each = Window.partitionBy("variant")
     about = variants.select("variant", "set_id", "n", "parity", "spare").dropDuplicates(["variant"])
     return (

@@ -48,6 +48,7 @@ from ledgerlens.operators.assembly import combine, conform, stamp
 from ledgerlens.plans import audits
 from ledgerlens.plans import branches as br
 from ledgerlens.plans import reports as rp
+from ledgerlens.plans import statements
 from ledgerlens.profiles import EKP, EKS, INCLUDE, REPORT_CODE, TEMPLATE, TEMPLATE_PREFIX, MaskProfile, profile_for
 from ledgerlens.sources import readers
 from ledgerlens.sources.readers import LedgerSources, read_postings
@@ -666,3 +667,40 @@ def excluded_rule_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     return matched.select(
         "asnu_code_fk", "id_pk", PURPOSE, F.col("rule_id_pk").alias("rule_id"), F.col("rule_tax_doc_type_code").alias("tax_doc_type_code")
     )
+
+
+# --- statements over the whole ledger ----------------------------------------
+
+
+def _own_postings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Postings of both extracts that carry their extract's own system code, whatever their load day."""
+    return combine(*[keep_system(_postings(spark, data_dir, p.system), p.system) for p in (EKP, EKS)])
+
+
+def ledger_turnover_statement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly opening balance, turnovers and closing balance per account and currency."""
+    return statements.turnover_statement(_own_postings(spark, data_dir))
+
+
+def month_completeness_by_arrival(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How complete each load month was on each delivery day, to choose when its report can run."""
+    arrivals = combine(
+        *[
+            spark.read.parquet(f"{data_dir}/{table}.parquet").select("id_pk", "arrived_at", F.lit(p.system).alias("asnu_code_fk"))
+            for table, p in (("ekp_arrivals", EKP), ("eks_arrivals", EKS))
+        ]
+    )
+    return statements.arrival_completeness(_own_postings(spark, data_dir), arrivals)
+
+
+def purpose_rule_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Phrases in the purposes of main postings that no included rule matches, as candidates for new rules."""
+    unmatched = []
+    for p in (EKP, EKS):
+        main = _scope(spark, data_dir, p).filter(either_side_in(p.main))
+        rules = _purpose(spark, data_dir, p.system)
+        if rules.is_literal:
+            unmatched.append(main.filter(~rules.predicate()))
+        else:
+            unmatched.append(main.join(rules.apply(main).select("id_pk").distinct(), "id_pk", "left_anti"))
+    return statements.purpose_phrases(combine(*unmatched))

@@ -9,7 +9,7 @@ from collections import Counter
 import duckdb
 import pandas as pd
 
-TABLES = ("ekp_postings", "eks_postings", "filial_map", "purpose_rules")
+TABLES = ("ekp_postings", "eks_postings", "filial_map", "purpose_rules", "ekp_arrivals", "eks_arrivals")
 
 
 def _norm(v):

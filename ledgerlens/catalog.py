@@ -52,7 +52,7 @@ from ledgerlens.plans import statements
 from ledgerlens.profiles import EKP, EKS, INCLUDE, REPORT_CODE, TEMPLATE, TEMPLATE_PREFIX, MaskProfile, profile_for
 from ledgerlens.sources import readers
 from ledgerlens.sources.readers import LedgerSources, read_postings
-from ledgerlens.sources.writers import read_period_store, work_folder, write_period_store
+from ledgerlens.sources.writers import load_ledger, read_period_store, work_folder, write_period_store
 
 START = "2023-04-01"
 END = "2024-09-30"
@@ -649,8 +649,8 @@ def posting_anomaly_detection(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def eks_report_rule_validity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 9000 report where a purpose rule counts only on load days within its validity dates."""
-    return _report(spark, data_dir, EKS.system, rule_dates=True)
+    """The scalable 9000 report where a purpose rule counts only on load days within its validity dates."""
+    return _report(spark, data_dir, EKS.system, check="anti", rule_dates=True)
 
 
 def excluded_rule_matches(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -677,6 +677,17 @@ def _own_postings(spark: SparkSession, data_dir: str) -> DataFrame:
     return combine(*[keep_system(_postings(spark, data_dir, p.system), p.system) for p in (EKP, EKS)])
 
 
+LEDGER_STORE = StructType([*schemas.POSTINGS.fields, StructField("load_day", DateType())])
+
+
+def ledger_store_load(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Load both extracts into one clean ledger store under `folder` and read it; misdirected rows are set aside."""
+    folder = folder or work_folder(spark, "ledger")
+    extracts = [(name, p.system, df) for (name, df), p in zip(_tables(spark, data_dir), (EKP, EKS), strict=True)]
+    load_ledger(extracts, f"{folder}/store", f"{folder}/quarantine")
+    return read_period_store(spark, f"{folder}/store", LEDGER_STORE).select(*LEDGER_STORE.fieldNames())
+
+
 def ledger_turnover_statement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly opening balance, turnovers and closing balance per account and currency."""
     return statements.turnover_statement(_own_postings(spark, data_dir))

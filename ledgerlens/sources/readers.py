@@ -28,13 +28,12 @@ def _read(spark: SparkSession, path: str, schema, fmt: str, multiline: bool) ->
 def read_postings(spark: SparkSession, path: str, fmt: str = "parquet", infer: bool = False) -> DataFrame:
     """Postings under the fixed 33-column schema; every stored row, unfiltered.
 
-    `infer=True` takes the types the file suggests instead (JSON turns
-    fractional-looking ids into doubles and dates into strings); the columns
-    are then cast to the fixed schema, so downstream types stay the same, and
-    a column absent from every record comes back as nulls.
+    `infer=True` takes the columns that the file has (JSON values as text, so
+    that long ids keep all digits) and casts them to the fixed schema; a value
+    that does not fit, or a column absent from every record, comes back as null.
     """
     if infer:
-        raw = spark.read.parquet(path) if fmt == "parquet" else spark.read.json(path)
+        raw = spark.read.parquet(path) if fmt == "parquet" else spark.read.option("primitivesAsString", True).json(path)
         present = set(raw.columns)
         return raw.select(
             *[

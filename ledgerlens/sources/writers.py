@@ -13,12 +13,15 @@ import os
 import tempfile
 import uuid
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ledgerlens import schemas
+from ledgerlens.functions.periods import utc_date
 
 
 def write_report(df: DataFrame, path: str, single_file: bool = False) -> None:
@@ -59,6 +62,28 @@ def read_period_store(spark: SparkSession, store: str, schema: StructType) -> Da
     return spark.read.schema(schema).parquet(store)
 
 
+def load_ledger(extracts: Sequence[tuple[str, str, DataFrame]], store: str, quarantine: str) -> None:
+    """Load extracts, given as (table name, system, postings), into one ledger store.
+
+    Postings whose system code is exactly their extract's go to `store`, laid out by asnu_code_fk and load_day
+    (the UTC date of partition_dt), so that a report reads only its own system and days. All others go to
+    `quarantine`, laid out by table_name. Copies (equal id_pk within a table) are kept once. Both targets are
+    replaced, so loading the same extracts again leaves the same rows.
+    """
+    once = [
+        df.dropDuplicates(["id_pk"]).withColumns(
+            {"table_name": F.lit(table), "own": F.col("asnu_code_fk").eqNullSafe(system), "load_day": utc_date("partition_dt")}
+        )
+        for table, system, df in extracts
+    ]
+    rows = reduce(DataFrame.unionByName, once)
+    for part, keys, target in (
+        (rows.where("own").drop("own", "table_name"), ["asnu_code_fk", "load_day"], store),
+        (rows.where("NOT own").drop("own", "load_day"), ["table_name"], quarantine),
+    ):
+        part.hint("rebalance", *keys).write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*keys).parquet(target)
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in `spark.checkpoint.dir`.
 

@@ -12,6 +12,7 @@ from bags import bag
 from ledgerlens import schemas
 from ledgerlens.__main__ import main
 from ledgerlens.sources.readers import LedgerSources, read_offices, read_postings, read_rules, read_system_postings
+from ledgerlens.sources.writers import load_ledger
 from rows import UTC, account, posting, postings
 
 
@@ -75,3 +76,19 @@ def test_command_line_job_writes_the_report(spark, data_root):
     ])
     assert len([f for f in os.listdir(target) if f.endswith(".parquet")]) == 1
     assert spark.read.parquet(target).columns == schemas.REPORT.fieldNames()
+
+
+def test_inferred_json_keeps_all_digits_of_long_ids(spark, tmp_path):
+    path = tmp_path / "postings.json"
+    path.write_text('{"id_pk": 5, "docum_id": 12345678901234567, "dt_amount": 1.5}\n{"id_pk": 6, "docum_id": 1.25}\n')
+    rows = read_postings(spark, str(path), fmt="json", infer=True).select("id_pk", "docum_id", "dt_amount").orderBy("id_pk").collect()
+    assert [(r.id_pk, str(r.docum_id.normalize())) for r in rows] == [(5, "12345678901234567"), (6, "1.25")]
+
+
+def test_loading_the_ledger_again_leaves_the_same_store_and_quarantine(spark, tmp_path):
+    mine = postings(spark, posting(id_pk=1), posting(id_pk=1), posting(id_pk=2, asnu_code_fk=" 6000"), posting(id_pk=3, asnu_code_fk=None))
+    for _ in range(2):
+        load_ledger([("ekp_postings", "6000", mine)], str(tmp_path / "store"), str(tmp_path / "aside"))
+        assert [r.id_pk for r in spark.read.parquet(str(tmp_path / "store")).collect()] == [1]
+        aside = spark.read.parquet(str(tmp_path / "aside"))
+        assert sorted((r.table_name, r.id_pk) for r in aside.collect()) == [("ekp_postings", 2), ("ekp_postings", 3)]

@@ -1,35 +1,40 @@
 """Streamed ledger jobs over a folder of tables, each run until all available postings are processed.
 
-Every job keeps its checkpoint and output in a fresh work folder under the
-session's checkpoint folder; rerunning a job's query against the same folder
-resumes from the checkpoint without losing or repeating rows.
+Every job keeps its checkpoint and output in `folder`, by default a fresh work folder under the
+session's checkpoint folder. Called again with the same folder, a job resumes where its last run
+ended: it takes only postings that no earlier run took, and neither loses nor repeats rows.
 """
 
 from __future__ import annotations
 
 import os
-from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, IntegerType, LongType, StructField, StructType
+from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 
 from ledgerlens import schemas
+from ledgerlens.functions.accounts import either_side_in, either_side_not_in
 from ledgerlens.functions.periods import Period, parse_period
-from ledgerlens.operators.rules import rules_for, PurposeFilter
 from ledgerlens.operators.assembly import combine, flagged_side_has_agreement
-from ledgerlens.operators.scope import with_collection
+from ledgerlens.operators.linking import best_donors
+from ledgerlens.operators.rules import PurposeFilter, rules_for
+from ledgerlens.operators.scope import COLLECTION, LOAD_TS, with_collection
+from ledgerlens.plans.audits import bag_changes
 from ledgerlens.plans.branches import (
     check_paired_postings,
+    checked_rows,
+    collection_donors,
     corresponding_postings,
+    linked_candidates,
     linked_postings,
     purpose_postings,
     ungrouped_postings,
 )
-from ledgerlens.plans.reports import build_report, finish_report
-from ledgerlens.profiles import EKP, EKS, POSTINGS_TABLE, MaskProfile
+from ledgerlens.plans.reports import finish_report
+from ledgerlens.profiles import EKP, EKS, MaskProfile
 from ledgerlens.sources.readers import LedgerSources, read_offices, read_rules
-from ledgerlens.sources.writers import read_report, work_folder, write_period_store, write_report
+from ledgerlens.sources.writers import ensure_checkpoint_dir, work_folder
 from ledgerlens.streaming import streams as st
 
 START, END = "2023-04-01", "2024-09-30"
@@ -40,124 +45,104 @@ def _stream(spark: SparkSession, data_dir: str, profile: MaskProfile = EKS) -> D
     return st.postings_stream(spark, LedgerSources.in_folder(data_dir).postings[profile.system])
 
 
-def _append(spark: SparkSession, stream: DataFrame, name: str) -> DataFrame:
-    folder = work_folder(spark, name)
+def _append(spark: SparkSession, stream: DataFrame, name: str, folder: str | None) -> DataFrame:
+    folder = folder or work_folder(spark, name)
     return st.append_stream(stream, os.path.join(folder, "out"), os.path.join(folder, "checkpoint"))
 
 
-def scope_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def scope_stream(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Scoped 9000 postings, emitted as they arrive."""
-    return _append(spark, st.scope_rows(_stream(spark, data_dir), EKS, PERIOD), "scope-stream")
+    return _append(spark, st.scope_rows(_stream(spark, data_dir), EKS, PERIOD), "scope-stream", folder)
 
 
-def main_postings_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def main_postings_stream(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Scoped 9000 postings touching a main account, main sides flagged, as they arrive."""
-    return _append(spark, st.main_rows(_stream(spark, data_dir), EKS, PERIOD), "main-stream")
+    return _append(spark, st.main_rows(_stream(spark, data_dir), EKS, PERIOD), "main-stream", folder)
 
 
-def rule_match_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def rule_match_stream(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Scoped 9000 postings matching an included rule, as they arrive."""
     rules = read_rules(spark, LedgerSources.in_folder(data_dir).rules)
     purpose = PurposeFilter.from_rules(rules_for(rules, EKS.system))
-    return _append(spark, st.rule_rows(_stream(spark, data_dir), EKS, PERIOD, purpose), "rule-stream")
+    return _append(spark, st.rule_rows(_stream(spark, data_dir), EKS, PERIOD, purpose), "rule-stream", folder)
 
 
-def office_lookup_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def office_lookup_stream(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Scoped 9000 postings with their valid office versions, as they arrive."""
     offices = read_offices(spark, LedgerSources.in_folder(data_dir).offices)
-    return _append(spark, st.office_rows(_stream(spark, data_dir), offices, EKS, PERIOD), "office-stream")
+    return _append(spark, st.office_rows(_stream(spark, data_dir), offices, EKS, PERIOD), "office-stream", folder)
 
 
-def daily_scope_counts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_scope_counts_stream(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Scoped 9000 postings per load day, kept current as rows (late ones included) arrive."""
     counts = st.daily_counts(_stream(spark, data_dir), EKS, PERIOD)
-    return st.kept_current(counts, ["load_day"], work_folder(spark, "daily-counts"))
+    return st.kept_current(counts, ["load_day"], folder or work_folder(spark, "daily-counts"))
 
 
-def collection_maxima_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def collection_maxima_stream(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Per-collection largest agreement ids, kept current as postings arrive."""
     maxima = st.collection_maxima(_stream(spark, data_dir), EKS, PERIOD)
-    return st.kept_current(maxima, ["document_collection"], work_folder(spark, "collection-maxima"))
+    return st.kept_current(maxima, ["document_collection"], folder or work_folder(spark, "collection-maxima"))
 
 
-def document_dedup_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def document_dedup_stream(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """One posting per document, the lowest id_pk seen, kept current whatever the arrival order."""
     first = st.first_per_document(_stream(spark, data_dir), EKS, PERIOD)
-    return st.kept_current(first, ["docum_id"], work_folder(spark, "document-dedup"))
+    return st.kept_current(first, ["docum_id"], folder or work_folder(spark, "document-dedup"))
 
 
 LANDED = StructType([*schemas.POSTINGS.fields, StructField(st.BATCH, LongType())])
 
 
-def report_stream(
-    stream: DataFrame,
-    offices: DataFrame,
-    rules: DataFrame,
-    profile: MaskProfile,
-    period: Period,
-    folder: str,
-) -> DataFrame:
-    """Keep a period's report current as postings arrive.
-
-    Each micro-batch lands its scoped rows in its own folder (a replayed batch
-    overwrites its own), then the report is rebuilt from everything landed and
-    replaces the previous version, so rows superseded by a larger agreement id
-    or a lower id_pk disappear and nothing is appended twice.
-    """
-    spark = stream.sparkSession
-    landing = os.path.join(folder, "landing")
-    target = os.path.join(folder, "report")
-    start, end = period.start.isoformat(), period.end.isoformat()
+MARKER = "__marker"
+#: Stored report rows, and one marker row for each revised document, so that a document without rows replaces its old ones.
+STORED = StructType([*schemas.REPORT.fields, StructField(MARKER, BooleanType())])
 
-    def process(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(os.path.join(landing, f"{st.BATCH}={batch_id}"))
-        landed = spark.read.schema(LANDED).parquet(landing).drop(st.BATCH)
-        write_report(build_report(landed, offices, rules, start, end, profile.system), target)
 
-    scoped_rows = st.scope_rows(stream, profile, period)
-    query = (
-        scoped_rows.writeStream.foreachBatch(process)
-        .option("checkpointLocation", os.path.join(folder, "checkpoint"))
-        .trigger(availableNow=True)
-        .start()
+def report_branches(scope: DataFrame, candidates: DataFrame, profile: MaskProfile, purpose: PurposeFilter) -> DataFrame:
+    """The branches of the 6000 or the scalable 9000 report for `candidates`, with donors and checks from `scope`."""
+    if profile.system == EKP.system:
+        return combine(
+            linked_postings(scope, profile, seed_main=True, candidates=candidates),
+            purpose_postings(scope, profile, purpose, candidates=candidates),
+        )
+    return flagged_side_has_agreement(
+        combine(
+            corresponding_postings(candidates, profile),
+            linked_postings(scope, profile, seed_main=False, candidates=candidates),
+            check_paired_postings(scope, profile, purpose, mode="anti", candidates=candidates),
+            ungrouped_postings(candidates, profile, purpose),
+        )
     )
-    st.run_to_completion(query)
-    return read_report(spark, target)
 
 
-BUCKET = "__bucket"
-MARKER = "__marker"
-BUCKETS = 64
-
+def documents_to_revise(earlier: DataFrame, fresh: DataFrame, profile: MaskProfile) -> DataFrame:
+    """The documents whose report rows can differ once `fresh` postings join the `earlier` ones.
 
-def _bucket(col: str = "docum_id", buckets: int = BUCKETS):
-    return F.pmod(F.xxhash64(F.col(col)), F.lit(buckets)).cast("int")
-
-
-def ekp_stream_branches(scope: DataFrame, candidates: DataFrame, profile: MaskProfile, purpose: PurposeFilter) -> DataFrame:
-    """The 6000 branches for `candidates`, with donors from `scope`."""
-    return combine(
-        linked_postings(scope, profile, seed_main=True, candidates=candidates).withColumn("branch", F.lit("linked")),
-        purpose_postings(scope, profile, purpose, candidates=candidates).withColumn("branch", F.lit("purpose")),
+    These are the fresh postings' own documents, those of linked postings whose donor changed, and those of
+    main postings that share a collection and load timestamp with a fresh posting that decides on them (a
+    check in the 9000 report; a companion where a profile's main and linked lists overlap).
+    """
+    keys = [COLLECTION, LOAD_TS]
+    before = earlier.join(fresh.select(COLLECTION).dropna().distinct(), COLLECTION, "left_semi")
+    old, new = (
+        best_donors(collection_donors(rows, profile, seed_main=profile.system == EKP.system))
+        for rows in (before, before.unionByName(fresh))
     )
+    revised = [fresh, linked_candidates(before, profile).join(bag_changes(old, new), keys, "left_semi")]
+    if profile.system == EKS.system:
+        deciding = checked_rows(fresh, profile)
+    else:
+        deciding = fresh.filter(either_side_not_in(profile.linked)) if profile.lists_overlap() else None
+    if deciding is not None:
+        revised.append(before.filter(either_side_in(profile.main)).join(deciding, keys, "left_semi"))
+    return combine(*[rows.select("docum_id") for rows in revised]).distinct()
 
 
-def eks_scalable_stream_branches(
-    scope: DataFrame, candidates: DataFrame, profile: MaskProfile, purpose: PurposeFilter
-) -> DataFrame:
-    """The scalable 9000 branches for `candidates`, with donors and checked postings from `scope`."""
-    return flagged_side_has_agreement(
-        combine(
-            corresponding_postings(candidates, profile).withColumn("branch", F.lit("corresponding")),
-            linked_postings(scope, profile, seed_main=False, candidates=with_collection(candidates)).withColumn(
-                "branch", F.lit("linked")
-            ),
-            check_paired_postings(scope, profile, purpose, mode="anti", candidates=candidates).withColumn(
-                "branch", F.lit("check_paired")
-            ),
-            ungrouped_postings(candidates, profile, purpose).withColumn("branch", F.lit("ungrouped")),
-        )
-    )
+def _newest_documents(versions: DataFrame) -> DataFrame:
+    """Of every document (a null docum_id is one), the rows of the last batch that revised it."""
+    newest = versions.filter(MARKER).groupBy("docum_id").agg(F.max(st.BATCH)).toDF("__document", "__newest")
+    return versions.join(newest, F.expr(f"docum_id <=> __document AND {st.BATCH} = __newest"), "left_semi").select(*STORED.fieldNames())
 
 
 def linked_report_stream(
@@ -167,86 +152,57 @@ def linked_report_stream(
     profile: MaskProfile,
     period: Period,
     folder: str,
-    buckets: int = BUCKETS,
-    branches: Callable[[DataFrame, DataFrame, MaskProfile, PurposeFilter], DataFrame] = ekp_stream_branches,
+    compact_every: int = st.COMPACT_EVERY,
 ) -> DataFrame:
-    """Keep a report current, revising only what a batch touches.
-
-    Works for reports whose rows depend on other postings only through their
-    collection (donors, same-day checks) and through per-document
-    de-duplication: the 6000 report and the scalable 9000 report. A document
-    lies wholly in one hash bucket of docum_id.
-    Each micro-batch lands its scoped rows, then finds the buckets holding the
-    documents of its own rows and of every landed row in the collections it
-    touches. Only those buckets are rebuilt, with donors taken from all landed
-    rows of the collections involved, and only their folders in the report
-    store are replaced (a marker row per bucket makes an emptied bucket replace
-    its folder too). A replayed batch recomputes the same buckets.
+    """Keep the 6000 or the scalable 9000 report current, revising only the documents a batch changes.
+
+    Each micro-batch lands its scoped rows, finds the documents to revise and rebuilds their report rows,
+    with donors and checks from all landed rows of their collections. Revised documents are appended to the
+    store as new versions; readers take the newest of each. A replayed batch overwrites its own folders.
     """
     spark = stream.sparkSession
-    landing = os.path.join(folder, "landing")
-    store = os.path.join(folder, "report")
+    landing, store = os.path.join(folder, "landing"), os.path.join(folder, "report")
     purpose = PurposeFilter.from_rules(rules_for(rules, profile.system))
+    ensure_checkpoint_dir(spark)
+    write = st.write_versions(store, STORED, _newest_documents, compact_every)
 
-    def process(batch: DataFrame, batch_id: int) -> None:
+    def revise(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(os.path.join(landing, f"{st.BATCH}={batch_id}"))
-        landed = spark.read.schema(LANDED).parquet(landing).drop(st.BATCH).withColumn(BUCKET, _bucket(buckets=buckets))
-        fresh = batch.select("docum_id", "document_collection")
-        touched_collections = fresh.select("document_collection").dropna().distinct()
-        in_touched = landed.join(touched_collections, "document_collection", "left_semi")
-        affected = (
-            fresh.select(_bucket(buckets=buckets).alias(BUCKET))
-            .unionByName(in_touched.select(BUCKET))
-            .distinct()
+        landed = spark.read.schema(LANDED).parquet(landing)
+        documents = documents_to_revise(
+            landed.filter(F.col(st.BATCH) < batch_id), landed.filter(F.col(st.BATCH) == batch_id), profile
+        ).checkpoint()
+        named = documents.withColumnRenamed("docum_id", "__document")
+        candidates = landed.join(named, F.expr("docum_id <=> __document"), "left_semi")
+        around = landed.join(with_collection(candidates).select(COLLECTION).distinct(), COLLECTION, "left_semi")
+        rows = finish_report(report_branches(around, candidates, profile, purpose), offices, profile.system)
+        markers = documents.select(
+            *[F.col(f.name) if f.name == "docum_id" else F.lit(None).cast(f.dataType).alias(f.name) for f in schemas.REPORT.fields]
         )
-        candidates = landed.join(affected, BUCKET, "left_semi")
-        collections = candidates.select("document_collection").dropna().distinct()
-        donor_scope = landed.join(collections, "document_collection", "left_semi")
-        built = branches(donor_scope, candidates, profile, purpose)
-        rows = finish_report(built, offices, profile.system).withColumn(BUCKET, _bucket(buckets=buckets))
-        markers = affected.select(
-            *[F.lit(None).cast(f.dataType).alias(f.name) for f in schemas.REPORT.fields], BUCKET
-        ).withColumn(MARKER, F.lit(True))
-        out = rows.withColumn(MARKER, F.lit(False)).unionByName(markers)
-        write_period_store(out, store, [BUCKET])
+        write(rows.withColumn(MARKER, F.lit(False)).unionByName(markers.withColumn(MARKER, F.lit(True))), batch_id)
 
     query = (
         st.scope_rows(stream, profile, period)
-        .writeStream.foreachBatch(process)
+        .writeStream.foreachBatch(revise)
         .option("checkpointLocation", os.path.join(folder, "checkpoint"))
         .trigger(availableNow=True)
         .start()
     )
     st.run_to_completion(query)
-    stored = StructType([*schemas.REPORT.fields, StructField(MARKER, BooleanType()), StructField(BUCKET, IntegerType())])
-    return spark.read.schema(stored).parquet(store).filter(~F.col(MARKER)).select(*schemas.REPORT.fieldNames())
+    return st.read_versions(spark, store, STORED, _newest_documents).filter(~F.col(MARKER)).drop(MARKER)
 
 
-def eks_report_scalable_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The scalable 9000 report kept current while its postings stream in, revising only the documents a batch touches."""
+def _report_stream(spark: SparkSession, data_dir: str, profile: MaskProfile, folder: str) -> DataFrame:
     sources = LedgerSources.in_folder(data_dir)
-    return linked_report_stream(
-        _stream(spark, data_dir, EKS),
-        read_offices(spark, sources.offices),
-        read_rules(spark, sources.rules),
-        EKS,
-        PERIOD,
-        work_folder(spark, "eks-report-scalable-stream"),
-        branches=eks_scalable_stream_branches,
-    )
+    offices, rules = read_offices(spark, sources.offices), read_rules(spark, sources.rules)
+    return linked_report_stream(_stream(spark, data_dir, profile), offices, rules, profile, PERIOD, folder)
 
 
-def ekp_report_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 6000 report kept current while its postings stream in, revising only the documents a batch touches."""
-    sources = LedgerSources.in_folder(data_dir)
-    return linked_report_stream(
-        _stream(spark, data_dir, EKP),
-        read_offices(spark, sources.offices),
-        read_rules(spark, sources.rules),
-        EKP,
-        PERIOD,
-        work_folder(spark, "ekp-report-stream"),
-    )
+def eks_report_scalable_stream(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """The scalable 9000 report kept current while its postings stream in, revising only the documents a batch changes."""
+    return _report_stream(spark, data_dir, EKS, folder or work_folder(spark, "eks-report-scalable-stream"))
 
 
-__all__ = [name for name in dir() if name.endswith("_stream")] + ["POSTINGS_TABLE"]
+def ekp_report_stream(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """The 6000 report kept current while its postings stream in, revising only the documents a batch changes."""
+    return _report_stream(spark, data_dir, EKP, folder or work_folder(spark, "ekp-report-stream"))

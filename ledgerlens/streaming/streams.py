@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -116,46 +117,44 @@ def _versions_since_compaction(spark: SparkSession, store: str, schema: StructTy
     return compacted.withColumn(BATCH, F.lit(newest).cast("long")).unionByName(batches.filter(F.col(BATCH) > newest))
 
 
-def _write_batch(store: str, schema: StructType, keys: Sequence[str], compact_every: int) -> Callable[[DataFrame, int], None]:
+def write_versions(
+    store: str, schema: StructType, newest: Callable[[DataFrame], DataFrame], compact_every: int = COMPACT_EVERY
+) -> Callable[[DataFrame, int], None]:
+    """A batch writer that adds each batch to the store as new versions of what it holds.
+
+    `newest` picks the current rows out of rows with batch ids. Every `compact_every` batches they are also
+    written as a compaction, so readers start from it instead of from the first batch. A replayed batch
+    rewrites its own folder and compaction.
+    """
+
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(os.path.join(store, f"{BATCH}={batch_id}"))
         if compact_every and (batch_id + 1) % compact_every == 0:
             spark = batch.sparkSession
-            current = _latest(_versions_since_compaction(spark, store, schema, upto=batch_id), schema, keys)
+            current = newest(_versions_since_compaction(spark, store, schema, upto=batch_id))
             current.write.mode("overwrite").parquet(os.path.join(_compacted_root(store), f"{UPTO}={batch_id}"))
 
     return write
 
 
-def update_stream(
-    stream: DataFrame, store: str, checkpoint: str, keys: Sequence[str] = (), compact_every: int = COMPACT_EVERY
-) -> None:
-    """Run an aggregating stream in update mode, keeping every batch's changed keys in the store.
+def read_versions(spark: SparkSession, store: str, schema: StructType, newest: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The current rows of a store of versions, as `newest` picks them."""
+    return newest(_versions_since_compaction(spark, store, schema))
 
-    Every `compact_every` batches the current table is also written as a
-    compaction, so readers start from it instead of from the first batch. A
-    replayed batch rewrites its own folder and compaction.
-    """
+
+def kept_current(stream: DataFrame, keys: Sequence[str], folder: str, compact_every: int = COMPACT_EVERY) -> DataFrame:
+    """Maintain an aggregate keyed by `keys`, storing each batch's changed keys, and return its current table."""
+    store = os.path.join(folder, "store")
+    newest = partial(_latest, schema=stream.schema, keys=keys)
     query = (
-        stream.writeStream.foreachBatch(_write_batch(store, stream.schema, keys, compact_every))
-        .option("checkpointLocation", checkpoint)
+        stream.writeStream.foreachBatch(write_versions(store, stream.schema, newest, compact_every))
+        .option("checkpointLocation", os.path.join(folder, "checkpoint"))
         .outputMode("update")
         .trigger(availableNow=True)
         .start()
     )
     run_to_completion(query)
-
-
-def current_versions(spark: SparkSession, store: str, schema: StructType, keys: Sequence[str]) -> DataFrame:
-    """The latest emitted row of every key in an update store."""
-    return _latest(_versions_since_compaction(spark, store, schema), schema, keys)
-
-
-def kept_current(stream: DataFrame, keys: Sequence[str], folder: str, compact_every: int = COMPACT_EVERY) -> DataFrame:
-    """Maintain an aggregate keyed by `keys` and return its current table."""
-    store = os.path.join(folder, "store")
-    update_stream(stream, store, os.path.join(folder, "checkpoint"), keys, compact_every)
-    return current_versions(stream.sparkSession, store, stream.schema, keys)
+    return read_versions(stream.sparkSession, store, stream.schema, newest)
 
 
 # --- the streamed jobs ---------------------------------------------------------

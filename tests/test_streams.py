@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import tempfile
 from collections import Counter
+from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
 from bags import bag
@@ -16,6 +19,7 @@ from ledgerlens.profiles import EKS
 from ledgerlens.sources.readers import read_postings, read_rules
 from ledgerlens.streaming import jobs
 from ledgerlens.streaming import streams as st
+from rows import DAY, account, posting, postings
 
 PERIOD = parse_period("2023-04-01", "2024-09-30")
 
@@ -86,57 +90,43 @@ def test_office_and_maxima_streams_equal_batch(spark, data_root):
         assert bag(map(tuple, streamed(spark, data_dir).collect())) == bag(map(tuple, batch(spark, data_dir).collect()))
 
 
-def test_incremental_report_stream_equals_batch_report_across_deliveries(spark, data_root):
-    from ledgerlens.profiles import EKP
-    from ledgerlens.sources.readers import read_offices
-
-    data_dir = os.path.join(data_root, "sf0.01")
-    table = read_postings(spark, os.path.join(data_dir, "ekp_postings.parquet"))
-    staged = tempfile.mkdtemp(prefix="landing-")
-    files = []
-    for i, piece in enumerate(table.randomSplit([90.0, 9.0, 1.0], seed=5)):
-        part_dir = os.path.join(staged, f"tmp{i}")
-        piece.coalesce(1).write.mode("overwrite").parquet(part_dir)
-        files += [os.path.join(part_dir, f) for f in sorted(os.listdir(part_dir)) if f.endswith(".parquet")]
-    incoming = tempfile.mkdtemp(prefix="incoming-")
-    folder = tempfile.mkdtemp(prefix="report-stream-")
-    offices = read_offices(spark, os.path.join(data_dir, "filial_map.parquet"))
-    rules = read_rules(spark, os.path.join(data_dir, "purpose_rules.parquet"))
-    out = None
-    # Deliver the files one run at a time; each run resumes from the same checkpoint and store.
-    for i, path in enumerate(files):
-        os.link(path, os.path.join(incoming, f"part-{i:05d}.parquet"))
-        stream = st.postings_stream(spark, incoming, files_per_batch=1)
-        out = jobs.linked_report_stream(stream, offices, rules, EKP, PERIOD, folder, buckets=256)
-    want = catalog.ekp_report(spark, data_dir)
-    # The small last delivery rewrote only some buckets: older bucket folders were left in place.
-    store = os.path.join(folder, "report")
-    stamps = {os.path.getmtime(os.path.join(store, d)) for d in os.listdir(store) if d.startswith("__bucket=")}
-    assert len(stamps) > 1
-    assert bag(map(tuple, out.collect())) == bag(map(tuple, want.collect()))
-
-
-def test_incremental_scalable_9000_report_across_deliveries(spark, data_root):
-    from ledgerlens.sources.readers import read_offices
-
+@pytest.mark.parametrize(
+    ("table", "streamed", "batch"),
+    [
+        ("ekp_postings", jobs.ekp_report_stream, catalog.ekp_report),
+        ("eks_postings", jobs.eks_report_scalable_stream, catalog.eks_report_scalable),
+    ],
+)
+def test_report_streams_resume_and_revise_only_changed_documents(spark, data_root, table, streamed, batch):
     data_dir = os.path.join(data_root, "sf0.01")
-    table = read_postings(spark, os.path.join(data_dir, "eks_postings.parquet"))
-    staged = tempfile.mkdtemp(prefix="landing-")
-    files = []
-    for i, piece in enumerate(table.randomSplit([90.0, 9.0, 1.0], seed=9)):
-        part_dir = os.path.join(staged, f"tmp{i}")
-        piece.coalesce(1).write.mode("overwrite").parquet(part_dir)
-        files += [os.path.join(part_dir, f) for f in sorted(os.listdir(part_dir)) if f.endswith(".parquet")]
-    incoming = tempfile.mkdtemp(prefix="incoming-")
-    folder = tempfile.mkdtemp(prefix="report-stream-")
-    offices = read_offices(spark, os.path.join(data_dir, "filial_map.parquet"))
-    rules = read_rules(spark, os.path.join(data_dir, "purpose_rules.parquet"))
-    out = None
-    for i, path in enumerate(files):
-        os.link(path, os.path.join(incoming, f"part-{i:05d}.parquet"))
-        stream = st.postings_stream(spark, incoming, files_per_batch=1)
-        out = jobs.linked_report_stream(
-            stream, offices, rules, EKS, PERIOD, folder, buckets=256, branches=jobs.eks_scalable_stream_branches
-        )
-    want = catalog.eks_report_scalable(spark, data_dir)
-    assert bag(map(tuple, out.collect())) == bag(map(tuple, want.collect()))
+    ledger, folder = tempfile.mkdtemp(prefix="ledger-"), tempfile.mkdtemp(prefix="report-stream-")
+    for name in ("filial_map", "purpose_rules"):
+        os.symlink(os.path.join(data_dir, f"{name}.parquet"), os.path.join(ledger, f"{name}.parquet"))
+    whole = read_postings(spark, os.path.join(data_dir, f"{table}.parquet"))
+    for part in whole.randomSplit([90.0, 9.9, 0.1], seed=5):
+        part.coalesce(1).write.mode("append").parquet(os.path.join(ledger, f"{table}.parquet"))
+        got = streamed(spark, ledger, folder)
+        assert bag(map(tuple, got.collect())) == bag(map(tuple, batch(spark, ledger).collect()))
+    revised = spark.read.parquet(os.path.join(folder, "report")).where("__marker").groupBy("batch_id").count()
+    first, _, last = (n for _, n in sorted(revised.collect()))
+    assert last < first / 20
+
+
+def test_a_new_donor_check_or_copy_revises_the_documents_it_concerns(spark):
+    old = [
+        posting(id_pk=1, docum_id=Decimal(1), dt_account=account("45918")),
+        posting(id_pk=2, docum_id=Decimal(2), dt_account=account("45918"), partition_dt=DAY + dt.timedelta(days=1)),
+        posting(id_pk=3, docum_id=Decimal(3), dt_account=account("91704")),
+        posting(id_pk=4, docum_id=None, dt_account=account("45918"), document_collection=Decimal(6)),
+    ]
+
+    def revised(**values):
+        fresh = posting(id_pk=9, docum_id=Decimal(9), **values)
+        found = jobs.documents_to_revise(postings(spark, *old), postings(spark, fresh), EKS)
+        return {None if r.docum_id is None else int(r.docum_id) for r in found.collect()}
+
+    assert revised(dt_agreement_id_ek=Decimal(1), kt_agreement_id_ek=Decimal(1)) == {9}
+    assert revised(dt_agreement_id_ek=Decimal(1), kt_agreement_id_ek=Decimal(1), dt_account=account("91704"), is_check=True) == {9, 3}
+    # A larger agreement id takes the donors away from every load day of the collection.
+    assert revised(dt_agreement_id_ek=Decimal(8), kt_agreement_id_ek=Decimal(8)) == {9, 1, 2}
+    assert revised(dt_agreement_id_ek=Decimal(8), document_collection=Decimal(6)) == {9, None}

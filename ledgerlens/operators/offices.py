@@ -69,12 +69,11 @@ def lookup_one_office(df: DataFrame, offices: DataFrame, at: str = "partition_dt
 def unmatched_offices(df: DataFrame, offices: DataFrame, at: str = "partition_dt") -> DataFrame:
     """Rows with no valid office version, with reason 'no_key' (key pair unknown) or 'not_valid'."""
     versions = office_versions(offices, "__code")
-    keyed = versions.select("__office_sk", "__office_dp").distinct()
-    unmatched = df.join(versions, _matches(at), "left_anti")
-    known = (F.col("docum_filial_ek") == F.col("__office_sk")) & (F.col("docum_filial_dp_code") == F.col("__office_dp"))
-    with_key = unmatched.join(F.broadcast(keyed), known, "left_semi").withColumn("reason", F.lit("not_valid"))
-    without_key = unmatched.join(F.broadcast(keyed), known, "left_anti").withColumn("reason", F.lit("no_key"))
-    return with_key.unionByName(without_key)
+    known = versions.select(F.col("__office_sk").alias("__known_sk"), F.col("__office_dp").alias("__known_dp")).distinct()
+    same_key = (F.col("docum_filial_ek") == F.col("__known_sk")) & (F.col("docum_filial_dp_code") == F.col("__known_dp"))
+    unmatched = df.join(versions, _matches(at), "left_anti").join(known, same_key, "left")
+    reason = F.when(F.col("__known_sk").isNull(), F.lit("no_key")).otherwise(F.lit("not_valid"))
+    return unmatched.withColumn("reason", reason).drop("__known_sk", "__known_dp")
 
 
 def overlapping_versions(offices: DataFrame) -> DataFrame:

@@ -3,13 +3,11 @@
 Rules are a small configuration table. Their patterns are read once (after a
 bounded check of how many there are) and compiled into literal LIKE predicates,
 which Catalyst turns into cheap `Contains` tests where a pattern has no inner
-wildcard. A rule table beyond the bound is matched with broadcast semi-joins,
-one bounded chunk of patterns at a time.
+wildcard. A rule table beyond the bound is matched by one semi-join.
 """
 
 from __future__ import annotations
 
-import math
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -23,7 +21,7 @@ from ledgerlens.profiles import INCLUDE, REPORT_CODE
 PATTERN = "payment_purpose_pattern"
 PURPOSE = "payment_purpose"
 
-# Patterns compiled into one predicate at most; more are matched by chunked joins.
+# Patterns compiled into one predicate at most; more are matched by a join.
 MAX_LITERAL_PATTERNS = 256
 
 
@@ -68,38 +66,12 @@ class PurposeFilter:
     def apply(self, df: DataFrame, text: str = PURPOSE) -> DataFrame:
         if self.patterns is not None:
             return df.filter(self.predicate(text))
-        return _semi_join_in_chunks(df, self.rules, text)
+        return df.join(self.rules, _like(text), "left_semi")
 
 
-def _semi_join_in_chunks(
-    df: DataFrame,
-    patterns: DataFrame,
-    text: str,
-    chunk: int = MAX_LITERAL_PATTERNS,
-    extra: Column | None = None,
-    carry: list[str] | None = None,
-) -> DataFrame:
-    """Rows matching any pattern, via broadcast semi-joins over bounded pattern chunks.
-
-    A row is taken by the first chunk it matches and withheld from later ones,
-    so it comes out once however many patterns it matches.
-    """
-    total = patterns.count()
-    chunks = max(1, math.ceil(total / chunk))
-    like = F.concat(F.lit("%"), F.coalesce(F.col(PATTERN), F.lit(NULL_PATTERN)), F.lit("%"))
-    carry = carry or []
-    tagged = patterns.select(like.alias("__like"), *carry, F.pmod(F.xxhash64(PATTERN), F.lit(chunks)).alias("__chunk"))
-    matched = None
-    remaining = df
-    for i in range(chunks):
-        part = F.broadcast(tagged.filter(F.col("__chunk") == i).select("__like", *carry))
-        cond = F.like(F.col(text), F.col("__like"))
-        if extra is not None:
-            cond = cond & extra
-        hit = remaining.join(part, cond, "left_semi")
-        matched = hit if matched is None else matched.unionByName(hit)
-        remaining = remaining.join(part, cond, "left_anti")
-    return matched
+def _like(text: str) -> Column:
+    """The text contains the pattern that the joined rule row holds."""
+    return F.like(F.col(text), F.concat(F.lit("%"), F.coalesce(F.col(PATTERN), F.lit(NULL_PATTERN)), F.lit("%")))
 
 
 @dataclass(frozen=True)
@@ -137,7 +109,7 @@ class DatedPurposeFilter:
         if self.rules is not None:
             return df.filter(self.predicate(text, at))
         valid = utc_date(at).between(F.col("start_date"), F.col("end_date"))
-        return _semi_join_in_chunks(df, self.table, text, extra=valid, carry=["start_date", "end_date"])
+        return df.join(self.table, _like(text) & valid, "left_semi")
 
 
 def rule_hit_counts(postings: DataFrame, rules_in_scope: DataFrame, system_col: str = "asnu_code_fk") -> DataFrame:
@@ -145,7 +117,7 @@ def rule_hit_counts(postings: DataFrame, rules_in_scope: DataFrame, system_col:
 
     Up to the bound, rules are folded in as literal predicates, one conditional
     count per rule, so the postings are scanned once with no join. A larger
-    rule table is counted with broadcast joins over bounded chunks of rules.
+    rule table is joined.
     """
     rules = rules_in_scope.select("id_pk", system_col, PATTERN).limit(MAX_LITERAL_PATTERNS + 1).collect()
     if len(rules) > MAX_LITERAL_PATTERNS:
@@ -178,32 +150,20 @@ def rule_hit_counts(postings: DataFrame, rules_in_scope: DataFrame, system_col:
     )
 
 
-def rule_matches(
-    postings: DataFrame,
-    rules: DataFrame,
-    system_col: str = "asnu_code_fk",
-    text: str = PURPOSE,
-    chunk: int = MAX_LITERAL_PATTERNS,
-) -> DataFrame:
-    """One row per (posting, rule of its system whose pattern its text contains), rule columns attached.
+def rule_matches(postings: DataFrame, rules: DataFrame, system_col: str = "asnu_code_fk", text: str = PURPOSE) -> DataFrame:
+    """One row per (posting, rule of its system whose pattern its text contains), rule columns attached as `rule_<name>`.
 
-    Rules are broadcast in bounded chunks, each joined on the system code with
-    the pattern as a residual condition; the chunks' results are unioned.
+    Up to the bound, each rule is a literal predicate and the matched rules are inlined. A larger rule table is joined.
     """
-    total = rules.count()
-    chunks = max(1, math.ceil(total / chunk))
-    like = F.concat(F.lit("%"), F.coalesce(F.col(PATTERN), F.lit(NULL_PATTERN)), F.lit("%"))
-    renamed = rules.select(
-        *[F.col(c).alias(f"rule_{c}") for c in rules.columns],
-        like.alias("__like"),
-        F.pmod(F.xxhash64("id_pk"), F.lit(chunks)).alias("__chunk"),
-    )
-    parts = []
-    for i in range(chunks):
-        part = F.broadcast(renamed.filter(F.col("__chunk") == i).drop("__chunk"))
-        cond = (F.col(system_col) == F.col(f"rule_{system_col}")) & F.like(F.col(text), F.col("__like"))
-        parts.append(postings.join(part, cond, "inner").drop("__like"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    found = rules.limit(MAX_LITERAL_PATTERNS + 1).collect()
+    if not 0 < len(found) <= MAX_LITERAL_PATTERNS:
+        named = rules.select(*[F.col(c).alias(f"rule_{c}") for c in rules.columns], PATTERN)
+        return postings.join(named, (F.col(system_col) == F.col(f"rule_{system_col}")) & _like(text)).drop(PATTERN)
+    matched = [
+        F.when(
+            (F.col(system_col) == F.lit(rule[system_col])) & matches_any(text, [rule[PATTERN]]),
+            F.struct(*[F.lit(rule[f.name]).cast(f.dataType).alias(f"rule_{f.name}") for f in rules.schema.fields]),
+        )
+        for rule in found
+    ]
+    return postings.select("*", F.inline(F.array_compact(F.array(*matched))))

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import math
 import os
+from collections import Counter
 from decimal import Decimal
 
 import numpy as np
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 
 from bags import bag
 from ledgerlens import catalog
-from ledgerlens.plans.audits import posting_anomalies
+from ledgerlens.plans.audits import bernoulli_sample, posting_anomalies
 from rows import UTC, account, posting, postings
 
 
@@ -94,6 +95,13 @@ def test_audit_sample_is_a_repeatable_subset_of_the_report(spark, data_dir):
     assert abs(sum(one.values()) - n / 100) <= 4 * math.sqrt(n / 100)
 
 
+def test_copies_of_a_row_are_drawn_apart(spark):
+    rows = spark.range(4000).selectExpr("id % 4 AS k", "CAST(NULL AS string) AS v")
+    kept = Counter(r.k for r in bernoulli_sample(rows, 0.25, 7).collect())
+    assert set(kept) == {0, 1, 2, 3}
+    assert all(180 < n < 320 for n in kept.values())
+
+
 def test_top_purposes_are_the_most_frequent(spark, data_dir):
     counts = {}
     for (purpose,) in _scope_rows(spark, data_dir, "payment_purpose"):

@@ -95,14 +95,14 @@ def test_purpose_patterns_are_case_sensitive_substrings_with_wildcards(spark):
     assert got == [0, 1, 3, 4, 5]
 
 
-def test_chunked_rule_join_matches_literal_predicates(spark):
+def test_rule_join_matches_literal_predicates(spark):
     in_scope = rules_for(_rule_table(spark), "6000")
     literal = PurposeFilter.from_rules(in_scope)
-    chunked = PurposeFilter.from_rules(in_scope, limit=1)
-    assert not chunked.is_literal
+    joined = PurposeFilter.from_rules(in_scope, limit=1)
+    assert not joined.is_literal
     rows = _purpose_rows(spark)
     doubled = rows.unionByName(rows)
-    assert Counter(map(tuple, literal.apply(doubled).collect())) == Counter(map(tuple, chunked.apply(doubled).collect()))
+    assert Counter(map(tuple, literal.apply(doubled).collect())) == Counter(map(tuple, joined.apply(doubled).collect()))
 
 
 def test_keep_first_ignores_input_order(spark):
@@ -239,7 +239,7 @@ def test_dated_rules_apply_only_on_valid_load_days(spark):
         assert sorted(r.id_pk for r in pf.apply(rows).collect()) == [1, 2]
 
 
-def test_large_rule_tables_fall_back_to_chunked_joins(spark, data_root, monkeypatch):
+def test_large_rule_tables_are_joined(spark, data_root, monkeypatch):
     import ledgerlens.catalog as catalog_module
     import ledgerlens.operators.rules as rules_module
     from bags import spark_bag

@@ -11,6 +11,7 @@ from decimal import Decimal
 from bags import bag
 from ledgerlens import schemas
 from ledgerlens.__main__ import main
+from ledgerlens.sources.intake import take_in_json
 from ledgerlens.sources.readers import LedgerSources, read_offices, read_postings, read_rules, read_system_postings
 from ledgerlens.sources.writers import load_ledger
 from rows import UTC, account, posting, postings
@@ -92,3 +93,22 @@ def test_loading_the_ledger_again_leaves_the_same_store_and_quarantine(spark, tm
         assert [r.id_pk for r in spark.read.parquet(str(tmp_path / "store")).collect()] == [1]
         aside = spark.read.parquet(str(tmp_path / "aside"))
         assert sorted((r.table_name, r.id_pk) for r in aside.collect()) == [("ekp_postings", 2), ("ekp_postings", 3)]
+
+
+def test_json_intake_keeps_digits_and_sets_faulty_lines_aside(spark, tmp_path):
+    good = [
+        '{"id_pk":9007199254740993,"docum_id":12345678901234567890123456.123456789012,"dt_account":"","payment_purpose":" Оплата  \\n","is_check":true}',
+        '{"id_pk":2,"dt_amount":0E-18,"partition_dt":"2024-03-05T10:11:12.123456Z","dt_agreement_date":"2024-03-05","unknown":[1]}',
+        "{}",
+    ]
+    # Deliberately damaged lines, made up for this test.
+    bad = ['{"id_pk":3,"docum_', '{"id_pk":4,"docum_id":"n/a"}', '{"id_pk":1.5}', '{"docum_id":0.1234567890123}', "[1]", "", '{"value_date":"soon"}']
+    lines = spark.createDataFrame([(line,) for line in good + bad], "value string")
+    rows = take_in_json(lines, str(tmp_path / "rows"), str(tmp_path / "aside")).orderBy("id_pk").collect()
+    assert [r.id_pk for r in rows] == [None, 2, 9007199254740993]
+    assert rows[2].docum_id == Decimal("12345678901234567890123456.123456789012")
+    assert (rows[2].dt_account, rows[2].payment_purpose, rows[2].is_check, rows[2].kt_account) == ("", " Оплата  \n", True, None)
+    assert (rows[1].dt_amount, rows[1].partition_dt.microsecond, rows[1].dt_agreement_date.day) == (0, 123456, 5)
+    aside = {r.line: r.reason for r in spark.read.parquet(str(tmp_path / "aside")).collect()}
+    assert set(aside) == set(bad)
+    assert "docum_id" in aside[bad[1]]

@@ -669,6 +669,15 @@ def excluded_rule_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def posting_report_trace(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every posting of both extracts, whether its report lists it and, if not, which condition kept it out."""
+    traces = [
+        audits.report_trace(df, p, _purpose(spark, data_dir, p.system), PERIOD).select(F.lit(name).alias("table_name"), "*")
+        for (name, df), p in zip(_tables(spark, data_dir), (EKP, EKS), strict=True)
+    ]
+    return combine(*traces)
+
+
 # --- statements over the whole ledger ----------------------------------------
 
 

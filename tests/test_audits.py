@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 
 from bags import bag
 from ledgerlens import catalog
-from ledgerlens.plans.audits import bernoulli_sample, posting_anomalies
+from ledgerlens.operators.rules import PurposeFilter
+from ledgerlens.plans.audits import bernoulli_sample, posting_anomalies, report_trace
+from ledgerlens.profiles import EKP, EKS
 from rows import UTC, account, posting, postings
 
 
@@ -156,3 +158,32 @@ def test_bag_changes_count_copies_gained_and_lost(spark):
     after = spark.createDataFrame([(1, "a"), (2, None), (2, None), (4, "d")], "k int, v string")
     got = {(r.change, r.rows, r.k, r.v) for r in bag_changes(before, after).collect()}
     assert got == {("removed", 1, 1, "a"), ("added", 1, 2, None), ("removed", 1, 3, "c"), ("added", 1, 4, "d")}
+
+
+def test_trace_reports_exactly_the_postings_of_the_reports(spark, data_dir):
+    traced = catalog.posting_report_trace(spark, data_dir).collect()
+    assert len({(r.table_name, r.id_pk) for r in traced}) == len(traced)
+    for table, report in (("ekp_postings", catalog.ekp_report), ("eks_postings", catalog.eks_report_scalable)):
+        want = {r.id_pk for r in report(spark, data_dir).select("id_pk").distinct().collect()}
+        got = {r.id_pk for r in traced if r.table_name == table and r.outcome == "reported"}
+        assert want == got if table == "ekp_postings" else want <= got
+
+
+def test_trace_names_what_kept_each_posting_out(spark):
+    main, linked, other = account("91704"), account("45918"), account("40702")
+    rent = {"payment_purpose": "rent for May"}
+    cases = {
+        "other_system": {"asnu_code_fk": None},
+        "other_period": {"partition_dt": None},
+        "reported": {"dt_account": linked, "docum_id": Decimal(1)},
+        "other_posting_kept": {"dt_account": linked, "docum_id": Decimal(1)},
+        "no_donor": {"dt_account": linked, "document_collection": None},
+        "no_collection": {"dt_account": main, "document_collection": None, **rent},
+        "no_rule": {"dt_account": main, "docum_id": Decimal(2)},
+        "other_accounts": {"dt_account": other},
+    }
+    rows = [posting(id_pk=i, **values) for i, values in enumerate(cases.values())]
+    found = report_trace(postings(spark, *rows), EKP, PurposeFilter(("rent",)), catalog.PERIOD)
+    assert [r.outcome for r in found.orderBy("id_pk").collect()] == list(cases)
+    bare = posting(id_pk=1, asnu_code_fk="9000", dt_account=main, dt_agreement_id_ek=None, **rent)
+    assert report_trace(postings(spark, bare), EKS, PurposeFilter(("rent",)), catalog.PERIOD).first().outcome == "no_agreement"

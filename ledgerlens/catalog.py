@@ -49,6 +49,7 @@ from ledgerlens.plans import audits
 from ledgerlens.plans import branches as br
 from ledgerlens.plans import reports as rp
 from ledgerlens.plans import statements
+from ledgerlens.plans.suggestions import suggest_agreements
 from ledgerlens.profiles import EKP, EKS, INCLUDE, REPORT_CODE, TEMPLATE, TEMPLATE_PREFIX, MaskProfile, profile_for
 from ledgerlens.sources import readers
 from ledgerlens.sources.readers import LedgerSources, read_postings
@@ -678,6 +679,14 @@ def posting_report_trace(spark: SparkSession, data_dir: str) -> DataFrame:
     return combine(*traces)
 
 
+def missing_agreement_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Likely agreements for the 9000 postings that the report drops for lack of one."""
+    postings = _postings(spark, data_dir, EKS.system)
+    dropped = audits.report_trace(postings, EKS, _purpose(spark, data_dir, EKS.system), PERIOD).filter("outcome = 'no_agreement'")
+    scope = _scope(spark, data_dir, EKS)
+    return suggest_agreements(scope, scope.join(dropped, "id_pk", "left_semi"))
+
+
 # --- statements over the whole ledger ----------------------------------------
 
 

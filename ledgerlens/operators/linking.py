@@ -23,6 +23,8 @@ LOAD_TS = "partition_dt"
 # Checked rows broadcast to the pairing join at most; beyond it the pairing is
 # spread over hash blocks of the checked rows.
 MAX_BROADCAST_CHECKS = 200_000
+# Parts the main rows are dealt into when the checked rows are too many to broadcast.
+MAIN_PARTS = 64
 
 
 def keep_first(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
@@ -163,8 +165,8 @@ def pair_with_unrelated(
     out with `prefix`. The output size is quadratic in the worst case, as the
     pairing demands. Up to `broadcast_limit` checked rows are broadcast to a
     nested-loop join. Beyond that the checked rows are hashed into blocks of
-    about that size, every main row is replicated once per block, and the blocks
-    are joined by equality with the same residual; main rows without any
+    about that size and the main rows into MAIN_PARTS parts; every part meets every
+    block in a task of its own, with the same residual. Main rows without any
     partner are added back from the fan-out counts.
     """
     renamed = checked.select(*[F.col(c).alias(f"{prefix}{c}") for c in checked.columns])
@@ -173,10 +175,14 @@ def pair_with_unrelated(
     if n <= broadcast_limit:
         return main.join(F.broadcast(renamed), cond, "left")
     blocks = math.ceil(n / broadcast_limit)
-    blocked = renamed.withColumn("__check_block", F.pmod(F.xxhash64(*renamed.columns), F.lit(blocks)))
-    spread = main.withColumn("__block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
-    paired = spread.join(blocked, (F.col("__block") == F.col("__check_block")) & cond, "inner")
-    paired = paired.drop("__block", "__check_block")
+    blocked = renamed.withColumn("__check_block", F.pmod(F.xxhash64(*renamed.columns), F.lit(blocks))).withColumn(
+        "__check_part", F.explode(F.sequence(F.lit(0), F.lit(MAIN_PARTS - 1)))
+    )
+    spread = main.withColumn("__part", F.pmod(F.xxhash64("id_pk"), F.lit(MAIN_PARTS))).withColumn(
+        "__block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
+    )
+    same_cell = (F.col("__block") == F.col("__check_block")) & (F.col("__part") == F.col("__check_part"))
+    paired = spread.join(blocked, same_cell & cond, "inner").drop("__block", "__part", "__check_block", "__check_part")
     lonely = (
         unrelated_fanout(main, checked, keys, by, total=n)
         .filter(F.col("__pairs") == 0)

@@ -3,7 +3,8 @@
 A report is a bag union of branches, looked up against the office dimension,
 stamped with its codes and conformed to the 30-column schema. Building a report
 runs no Spark job except two tiny bounded reads of the rule and office tables
-(to plan literal predicates and a broadcast); the caller's action runs the rest.
+(to plan literal predicates and a broadcast) and, where 9000 postings are paired
+with checks, a count of the checks; the caller's action runs the rest.
 """
 
 from __future__ import annotations

@@ -35,9 +35,10 @@ from ledgerlens.profiles import MaskProfile
 BATCH = "batch_id"
 
 
-def stream_path(path: str) -> str:
-    """A path the file stream source accepts: a folder as is, a single local file as a one-file glob."""
-    if os.path.isfile(path):
+def stream_path(spark: SparkSession, path: str) -> str:
+    """A path the file stream source accepts: a folder as is, a single file as a one-file glob."""
+    file = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    if file.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(file).isFile():
         return f"{path[:-1]}[{path[-1]}]"
     return path
 
@@ -47,7 +48,7 @@ def postings_stream(spark: SparkSession, path: str, files_per_batch: int | None
     reader = spark.readStream.schema(schemas.POSTINGS)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(stream_path(path))
+    return reader.parquet(stream_path(spark, path))
 
 
 def run_to_completion(query) -> None:

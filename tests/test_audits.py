@@ -16,6 +16,7 @@ from bags import bag
 from ledgerlens import catalog
 from ledgerlens.operators.rules import PurposeFilter
 from ledgerlens.plans.audits import bernoulli_sample, posting_anomalies, report_trace
+from ledgerlens.plans.suggestions import suggest_agreements
 from ledgerlens.profiles import EKP, EKS
 from rows import UTC, account, posting, postings
 
@@ -163,10 +164,10 @@ def test_bag_changes_count_copies_gained_and_lost(spark):
 def test_trace_reports_exactly_the_postings_of_the_reports(spark, data_dir):
     traced = catalog.posting_report_trace(spark, data_dir).collect()
     assert len({(r.table_name, r.id_pk) for r in traced}) == len(traced)
-    for table, report in (("ekp_postings", catalog.ekp_report), ("eks_postings", catalog.eks_report_scalable)):
+    for table, report in (("ekp_postings", catalog.ekp_report), ("eks_postings", catalog.eks_report)):
         want = {r.id_pk for r in report(spark, data_dir).select("id_pk").distinct().collect()}
         got = {r.id_pk for r in traced if r.table_name == table and r.outcome == "reported"}
-        assert want == got if table == "ekp_postings" else want <= got
+        assert want == got
 
 
 def test_trace_names_what_kept_each_posting_out(spark):
@@ -187,3 +188,22 @@ def test_trace_names_what_kept_each_posting_out(spark):
     assert [r.outcome for r in found.orderBy("id_pk").collect()] == list(cases)
     bare = posting(id_pk=1, asnu_code_fk="9000", dt_account=main, dt_agreement_id_ek=None, **rent)
     assert report_trace(postings(spark, bare), EKS, PurposeFilter(("rent",)), catalog.PERIOD).first().outcome == "no_agreement"
+
+
+def test_suggested_agreements_come_from_the_best_evidence(spark):
+    def side(i, agreement, collection, party):
+        ids = {"dt_agreement_id_ek": agreement, "kt_agreement_id_ek": Decimal(99), "kt_subject_name": None}
+        return posting(id_pk=i, document_collection=collection, dt_subject_name=party, **ids)
+
+    known = [side(i, Decimal(5), Decimal(1), "Alder") for i in range(8)] + [side(9, Decimal(6), None, "Rowan")] * 2
+    lacking = [side(20, None, None, "Alder"), side(21, None, None, "Rowan"), side(22, None, None, "Hazel")]
+    found = suggest_agreements(postings(spark, *known), postings(spark, *lacking)).collect()
+    assert {r.id_pk: (int(r.agreement_id), r.matches, r.share) for r in found} == {20: (5, 8, 0.8889), 21: (6, 1, 0.5)}
+
+
+def test_suggestions_cover_only_postings_dropped_for_lack_of_an_agreement(spark, data_dir):
+    dropped = {r.id_pk for r in catalog.posting_report_trace(spark, data_dir).filter("table_name = 'eks_postings' AND outcome = 'no_agreement'").collect()}
+    suggested = [r.id_pk for r in catalog.missing_agreement_suggestions(spark, data_dir).collect()]
+    assert suggested
+    assert len(set(suggested)) == len(suggested)
+    assert set(suggested) <= dropped

@@ -1,10 +1,11 @@
 """Delete runs of lines that an earlier document has already.
 
 Each document is a sequence of line hashes. A window holds the fewest successive lines
-that have enough words to count as a run; winnowing selects the smallest hash of every
-window as its fingerprint. Equal windows have equal fingerprints, so any repeated run
-shares one. Where a fingerprint occurs again, the windows around it are compared, which
-extends the match both ways, and all lines of later copies go.
+that have enough words to count as a run, counted from its first line on or from its last
+line back; winnowing selects the smallest hash of every window as its fingerprint. Equal
+windows have equal fingerprints, so any repeated run shares one. Where a fingerprint
+occurs again, the windows around it are compared. Every line of a longer run lies in a
+window that starts or ends inside the run, so all lines of later copies go.
 """
 
 from __future__ import annotations
@@ -37,12 +38,14 @@ def without_repeated_runs(documents: DataFrame, least_words: int = 50) -> DataFr
     named = documents.withColumn("__text_id", F.xxhash64("text"))
     windows = stored(
         named.select("doc_id", "__text_id", "text").mapInArrow(
-            _windows(least_words), "doc_id long, text_id long, mark long, content long, first int, last int"
+            _windows(least_words), "doc_id long, text_id long, mark long, place int, content long, first int, last int"
         ),
         "line-windows",
-    ).distinct()
-    again = windows.groupBy("mark").agg(F.count("*").alias("times")).where("times > 1").select("mark")
-    matched = windows.join(again, "mark", "left_semi")
+    )
+    # Neighbouring windows often share a fingerprint; only one that occurs at another place too can mean a copy.
+    places = windows.select("mark", F.xxhash64("doc_id", "text_id", "place").alias("spot"))
+    again = places.groupBy("mark").agg((F.min("spot") < F.max("spot")).alias("again")).where("again").select("mark")
+    matched = windows.join(again, "mark", "left_semi").select("doc_id", "text_id", "content", "first", "last").distinct()
     origins = (
         matched.groupBy("content")
         .agg(F.min(F.struct("doc_id", "text_id", "first", "last")).alias("origin"), F.count("*").alias("times"))
@@ -89,30 +92,32 @@ def _cut() -> Callable:
 
 
 def _windows(least_words: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    names = ["doc_id", "text_id", "mark", "content", "first", "last"]
+    names = ["doc_id", "text_id", "mark", "place", "content", "first", "last"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start, data, offsets in utf8_chunks(batch.column(2)):
-                doc, mark, content, first, last = line_windows(data, offsets, least_words)
+                doc, mark, content, *numbers = line_windows(data, offsets, least_words)
                 at = pa.array(doc + start)
-                values = [pa.array(mark.view(np.int64)), pa.array(content.view(np.int64)), pa.array(first, pa.int32()), pa.array(last, pa.int32())]
+                place, first, last = (pa.array(n, pa.int32()) for n in numbers)
+                values = [pa.array(mark.view(np.int64)), place, pa.array(content.view(np.int64)), first, last]
                 yield pa.RecordBatch.from_arrays([batch.column(0).take(at), batch.column(1).take(at), *values], names)
 
     return run
 
 
 def line_windows(data: np.ndarray, offsets: np.ndarray, least_words: int) -> tuple[np.ndarray, ...]:
-    """Text, fingerprint, content hash, first and last line of each window of the texts in a chunk.
+    """Text, fingerprint, content hash, the fingerprint's line, first and last line of each window of the texts in a chunk.
 
-    One window starts at each line that has words, if enough words follow in the text.
+    The shortest window from each line that has words on, and the shortest one up to it, if the text has
+    enough words there. A window that is both is given once.
     """
     breaks = np.flatnonzero(data == ord("\n")) + 1
     starts = np.union1d(offsets[:-1][np.diff(offsets) > 0], breaks[breaks < len(data)]).astype(np.int64)
     hashes, word = word_hashes(data, np.append(starts, len(data)))
     kept = np.flatnonzero(np.diff(word) > 0)
     if not len(kept):
-        return tuple(np.zeros(0, t) for t in (np.int64, np.uint64, np.uint64, np.int64, np.int64))
+        return tuple(np.zeros(0, t) for t in (np.int64, np.uint64, np.uint64, np.int64, np.int64, np.int64))
     counts = np.diff(word)[kept]
     place = np.arange(len(hashes)) - np.repeat(word[:-1][kept], counts)
     lines = mix(np.add.reduceat(mix(hashes + place.astype(np.uint64) * _U(_STEP)), word[:-1][kept]))
@@ -125,16 +130,21 @@ def line_windows(data: np.ndarray, offsets: np.ndarray, least_words: int) -> tup
     begin = np.arange(len(kept))
     end = np.searchsorted(total, total[:-1] + least_words)
     full = end < len(total)
-    begin, end = begin[full], end[full]
+    up_to = begin + 1
+    back = np.searchsorted(total, total[1:] - least_words, "right") - 1
+    # One that has too few words without its last line is the shortest from its first line on as well.
+    longer = (back >= 0) & (total[:-1] - total[back] >= least_words)
+    begin, end = np.append(begin[full], back[longer]), np.append(end[full], up_to[longer])
     same = doc[begin] == doc[end - 1]
     begin, end = begin[same], end[same]
 
-    mark, content = lines[begin].copy(), mix(lines[begin])
+    mark, place, content = lines[begin], begin.copy(), mix(lines[begin])
     step, open_ = 1, begin + 1 < end
     while open_.any():
         line = lines[begin[open_] + step]
+        place[open_] = np.where(line < mark[open_], begin[open_] + step, place[open_])
         mark[open_] = np.minimum(mark[open_], line)
         content[open_] = mix(content[open_] * _U(3) + line)
         step += 1
         open_ = begin + step < end
-    return doc[begin], mark, content, number[begin], number[end - 1]
+    return doc[begin], mark, content, number[place], number[begin], number[end - 1]

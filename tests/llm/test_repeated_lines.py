@@ -22,7 +22,6 @@ def brute(rows, least):
                     if origin[:2] != (doc, kept[i][0]):
                         start = kept[i][0] if origin[0] != doc else max(kept[i][0], origin[2] + 1)
                         gone |= set(range(start, kept[j][0] + 1))
-                    break
         left = "\n".join(line for n, line in enumerate(lines) if n not in gone)
         out[doc] = (left if left.split() else "" if gone else text, len(gone))
     return out
@@ -45,6 +44,14 @@ def test_later_runs_go(spark):
     assert got == brute(rows, 20)
 
 
+def test_short_lines_at_both_ends_of_a_run_go(spark):
+    words = lambda name, n: " ".join(f"{name}{i}" for i in range(n))
+    run = "\n".join((words("a", 10), words("b", 60), words("c", 40)))
+    rows = [(1, f"{run}\nfirst"), (2, f"second\n{run}\nlast"), (3, run)]
+    got = without_repeated_runs(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: (r.text, r.removed_lines) for r in got} == {1: (rows[0][1], 0), 2: ("second\nlast", 3), 3: ("", 3)}
+
+
 def test_nulls_and_repeated_rows(spark):
     run = " ".join(f"w{i}" for i in range(60))
     rows = [(None, run), (1, run), (1, run), (1, f"{run}\nmore"), (2, None)]

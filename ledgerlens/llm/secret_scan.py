@@ -2,7 +2,7 @@
 
 Three rules find assignments of secrets, access key ids and long hexadecimal strings.
 Beside them, two character Markov models, one of random strings and one of ordinary
-words, score every long token: where the random model is far likelier, the token is a
+words and identifiers, score every long token: where the random model is far likelier, the token is a
 finding too. Both models are trained on labelled samples. All of it runs as SQL.
 """
 
@@ -25,10 +25,8 @@ RULES = (
 #: Characters of a token that the models know.
 ALPHABET = "abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789+/_=-"
 TOKEN = r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{20,}"
-WORD = r"[A-Za-z]{8,}"
-#: Documents whose words serve as samples of ordinary strings, and findings that serve as random ones, at most.
-SAMPLE_DOCUMENTS = 1_000
-SAMPLE_SECRETS = 20_000
+#: Ordinary strings: words, numbers and words with a number, alone or joined by separators, as in dates, paths and rules of dashes.
+ORDINARY = r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z0-9+/_=-]{8})[A-Za-z]*+[0-9]*+(?:[+/_=-]++[A-Za-z]*+[0-9]*+)*+(?![A-Za-z0-9+/_=-])"
 #: Pairs of each first character that count as seen beforehand.
 PRIOR_PAIRS = 20
 #: Natural logarithm of how many times likelier a token must be as a random string.
@@ -43,7 +41,7 @@ def scan_secrets(documents: DataFrame, samples: DataFrame | None = None) -> Data
     matches that are too short are dropped. `random` tokens are those the models find, unless a rule's match
     overlaps them. A null or empty text has no findings; rows with repeated ids are scanned each.
     `samples` has (value string, random boolean) to train on; without it, what the rules found counts as
-    random, and the words of some documents as ordinary, within the bounds named above.
+    random, and the strings of all documents that match ORDINARY as ordinary.
     """
     # Control characters mark the matches, so those of the text give way; no pattern holds any.
     text = F.translate(F.coalesce("text", F.lit("")), "\x01\x02\x03", "\x04\x04\x04")
@@ -51,9 +49,8 @@ def scan_secrets(documents: DataFrame, samples: DataFrame | None = None) -> Data
     rules = [_matches(kind, rank, pattern, group, least) for rank, (kind, pattern, group, least) in enumerate(RULES)]
     scanned = stored(plain.select("doc_id", F.array_sort(F.concat(*rules)).alias("base"), _matches("random", len(RULES), TOKEN, 0, 20).alias("tokens")), "secret-findings")
     if samples is None:
-        secrets = scanned.select(F.explode("base.value").alias("value")).distinct().orderBy(F.xxhash64("value"), "value").limit(SAMPLE_SECRETS)
-        texts = plain.orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE_DOCUMENTS)
-        words = texts.select(F.explode(F.regexp_extract_all("text", F.lit(f"({WORD})"))).alias("value"))
+        secrets = scanned.select(F.explode("base.value").alias("value")).distinct()
+        words = plain.select(F.explode(F.regexp_extract_all("text", F.lit(ORDINARY), F.lit(0))).alias("value"))
         samples = secrets.withColumn("random", F.lit(True)).union(words.withColumn("random", F.lit(False)))
     ratios = log_ratios(samples)
     extra = F.filter("tokens", lambda t: (log_ratio(t["value"], ratios) >= LEAST_LOG_RATIO) & ~F.exists("base", lambda b: (b["start"] < t["stop"]) & (t["start"] < b["stop"])))

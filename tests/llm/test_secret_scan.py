@@ -44,5 +44,16 @@ def test_models_tell_random_strings_from_words(spark):
     assert all((r.score > 0) == r.random for r in rows)
 
 
+def test_identifiers_anywhere_are_ordinary(spark):
+    rng = random.Random(6)
+    noise = lambda n: "".join(rng.choice("abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789+/_=-") for _ in range(n))
+    clean = ["-" * 26, "2024-01-15-release-notes", "2023-11-02-meeting-minutes", "environment/application/management_2024", "understandinginternational"]
+    words = ["configuration", "documentation", "management", "application", "environment", "international", "understanding"]
+    texts = [" ".join(rng.choices(words, k=5)) for _ in range(3000)] + [f"secret={noise(30)}" for _ in range(200)] + [f"{c} of the documentation" for c in clean] + [f"see {noise(40)} now"]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: [f.kind for f in r.found] for r in scan_secrets(df).where("doc_id >= 3200").collect()}
+    assert found == {3200 + i: [] for i in range(len(clean))} | {3200 + len(clean): ["random"]}
+
+
 def test_no_documents(spark):
     assert scan_secrets(spark.createDataFrame([], "doc_id long, text string")).collect() == []

@@ -31,15 +31,29 @@ def first_runs(spark: SparkSession, documents: DataFrame, data_dir: str) -> Data
 
 
 def one_of_each_group(spark: SparkSession, documents: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near copies; documents without an id stay."""
-    others = similar_groups(documents, words=5, similarity=80).where("doc_id != component_id").select("doc_id")
-    return documents.join(others, "doc_id", "left_anti").select(documents.columns)
+    """Keep one document of each group of near copies, and one of rows that agree in doc_id and text.
+
+    The smallest doc_id stays, a null only if the group has no other; then the hash of doc_id and text decides.
+    """
+    keyed = documents.withColumn("__row", F.xxhash64("doc_id", "text"))
+    groups = similar_groups(keyed.select(F.col("__row").alias("doc_id"), "text"), words=5, similarity=80)
+    rows = keyed.groupBy("__row").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("times"))
+    members = rows.join(groups.select(F.col("doc_id").alias("__row"), "component_id").distinct(), "__row")
+    first = F.min(F.struct(F.isnull("doc_id"), "doc_id", "__row"))["__row"].alias("first")
+    firsts = members.groupBy("component_id").agg(first, F.count("*").alias("size")).where("size > 1")
+    stays = F.coalesce(F.col("__row") == F.col("first"), F.lit(True)).alias("stays")
+    # Only rows that go or that are repeated are looked up; all others pass as they are.
+    special = stored(members.join(firsts, "component_id", "left").select("__row", "times", stays).where("NOT stays OR times > 1"), "copied-rows")
+    once = keyed.join(special.where("stays"), "__row", "left_semi").dropDuplicates(["__row"])
+    return keyed.join(special, "__row", "left_anti").unionByName(once).select(documents.columns)
 
 
 def clean_documents(spark: SparkSession, documents: DataFrame, data_dir: str) -> DataFrame:
-    """Drop the documents that hold an item of `benchmark`."""
-    leaks = contained_items(documents, spark.read.parquet(f"{data_dir}/benchmark.parquet")).select("doc_id").distinct()
-    return documents.join(leaks, "doc_id", "left_anti").select(documents.columns)
+    """Drop the documents whose text holds an item of `benchmark`, whatever their ids."""
+    keyed = documents.withColumn("__text_id", F.xxhash64("text"))
+    texts = keyed.select(F.col("__text_id").alias("doc_id"), "text")
+    leaks = contained_items(texts, spark.read.parquet(f"{data_dir}/benchmark.parquet")).select(F.col("doc_id").alias("__text_id")).distinct()
+    return keyed.join(leaks, "__text_id", "left_anti").select(documents.columns)
 
 
 def tokens(spark: SparkSession, documents: DataFrame, data_dir: str) -> DataFrame:

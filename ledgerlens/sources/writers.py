@@ -16,7 +16,7 @@ from collections.abc import Sequence
 from functools import reduce
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -43,11 +43,12 @@ def write_period_store(df: DataFrame, store: str, keys: Sequence[str], replaced:
     """Write report rows into a store partitioned by `keys`, replacing only the key values present in `df`.
 
     `replaced` lists key values, in the order of `keys`, whose stored rows go even if `df` has none for them.
+    Stored rows are replaced when the new ones are complete, so a run that fails leaves the store as it was.
     """
-    nothing = df.sparkSession.createDataFrame([], df.drop(*keys).schema)
-    for values in replaced:
-        folder = "/".join(f"{key}={value}" for key, value in zip(keys, values, strict=True))
-        nothing.write.mode("overwrite").parquet(f"{store}/{folder}")
+    new_rows = Observation()
+    if replaced:
+        hits = [F.count_if(reduce(Column.__and__, [F.col(k) == F.lit(v) for k, v in zip(keys, values, strict=True)])) for values in replaced]
+        df = df.observe(new_rows, *(hit.alias(str(i)) for i, hit in enumerate(hits)))
     (
         df.hint("rebalance", *keys)
         .write.mode("overwrite")
@@ -55,6 +56,10 @@ def write_period_store(df: DataFrame, store: str, keys: Sequence[str], replaced:
         .partitionBy(*keys)
         .parquet(store)
     )
+    for i, values in enumerate(replaced):
+        if not new_rows.get[str(i)]:
+            folder = "/".join(f"{key}={value}" for key, value in zip(keys, values, strict=True))
+            df.sparkSession.createDataFrame([], df.drop(*keys).schema).write.mode("overwrite").parquet(f"{store}/{folder}")
 
 
 def read_period_store(spark: SparkSession, store: str, schema: StructType) -> DataFrame:

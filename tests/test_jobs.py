@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 import tempfile
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -54,16 +55,15 @@ def test_single_file_delivery(spark, data_dir):
 def test_period_store_replaces_only_its_own_key(spark, data_dir):
     store = os.path.join(tempfile.mkdtemp(prefix="store-"), "store")
     out = catalog.report_period_replace(spark, data_dir, store=store)
-    keys = {(r.asnu_code_fk, r.period_start, r.period_end): r.n for r in out.groupBy("asnu_code_fk", "period_start", "period_end").agg(F.count("*").alias("n")).collect()}
-    postings = {s: read_postings(spark, os.path.join(data_dir, f"{t}.parquet")) for s, t in (("6000", "ekp_postings"), ("9000", "eks_postings"))}
     offices = read_offices(spark, os.path.join(data_dir, "filial_map.parquet"))
     rules = read_rules(spark, os.path.join(data_dir, "purpose_rules.parquet"))
-    expected = {}
+    expected = Counter()
     for system, start, end in [("6000", "2023-01-01", "2023-06-30"), ("9000", "2023-01-01", "2023-06-30"), ("6000", "2023-07-01", "2023-12-31")]:
-        n = build_report(postings[system], offices, rules, start, end, system).count()
-        if n:
-            expected[(system, dt.date.fromisoformat(start), dt.date.fromisoformat(end))] = n
-    assert keys == expected
+        table = {"6000": "ekp_postings", "9000": "eks_postings"}[system]
+        report = build_report(read_postings(spark, os.path.join(data_dir, f"{table}.parquet")), offices, rules, start, end, system)
+        period = {"period_start": F.lit(dt.date.fromisoformat(start)), "period_end": F.lit(dt.date.fromisoformat(end))}
+        expected += _rows(report.withColumns(period).select(out.columns))
+    assert _rows(out) == expected
 
 
 def test_monthly_backfill_equals_separate_reports(spark, data_dir):
@@ -106,3 +106,16 @@ def test_an_empty_rerun_clears_its_stored_period_only(spark, data_dir):
     nothing = read_postings(spark, os.path.join(data_dir, "ekp_postings.parquet")).limit(0)
     catalog.store_report(spark, data_dir, store, "6000", "2023-01-01", "2023-06-30", postings=nothing)
     assert _rows(read()) == others
+
+
+def test_a_failed_rerun_leaves_the_stored_period_as_it_was(spark, data_dir):
+    store = os.path.join(tempfile.mkdtemp(prefix="store-"), "store")
+    catalog.store_report(spark, data_dir, store, "6000", "2023-01-01", "2023-06-30")
+    read = lambda: _rows(catalog.read_period_store(spark, store, catalog.PERIOD_STORE))
+    before = read()
+    broken = read_postings(spark, os.path.join(data_dir, "ekp_postings.parquet")).withColumn(
+        "dt_amount", F.raise_error(F.lit("made-up fault")).cast("decimal(38,18)")
+    )
+    with pytest.raises(Exception, match="made-up fault"):
+        catalog.store_report(spark, data_dir, store, "6000", "2023-01-01", "2023-06-30", postings=broken)
+    assert read() == before and before

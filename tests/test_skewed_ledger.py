@@ -77,12 +77,26 @@ def _ledger(rng, system, n):
     return rows
 
 
+def _arrivals(rng, rows):
+    """Most rows arrive within a day; some late, some twice, some never, and some before they were loaded."""
+    ids, days = schemas.POSTING_COLUMNS.index("id_pk"), schemas.POSTING_COLUMNS.index("partition_dt")
+    arrived = [
+        (row[ids], row[days] + dt.timedelta(hours=rng.choice([-5, 2, 8, 20, 72, 73, 300]), minutes=rng.choice([0, 1])))
+        for row in rows
+        for _ in range(rng.choice([0, 1, 1, 1, 1, 2]))
+    ]
+    return [(i, *row) for i, row in enumerate(arrived)]
+
+
 @pytest.fixture(scope="module")
 def skewed_dir(spark):
     rng = random.Random(7)
     folder = tempfile.mkdtemp(prefix="skewed-ledger-")
-    for name, system in (("ekp_postings", "6000"), ("eks_postings", "9000")):
-        spark.createDataFrame(_ledger(rng, system, 1500), schemas.POSTINGS).repartition(3).write.parquet(f"{folder}/{name}.parquet")
+    for name, system in (("ekp", "6000"), ("eks", "9000")):
+        rows = _ledger(rng, system, 1500)
+        spark.createDataFrame(rows, schemas.POSTINGS).repartition(3).write.parquet(f"{folder}/{name}_postings.parquet")
+        arrivals = "arrival_id long, id_pk long, arrived_at timestamp"
+        spark.createDataFrame(_arrivals(rng, rows), arrivals).write.parquet(f"{folder}/{name}_arrivals.parquet")
     offices = [
         ("ekp_gl", 6100000018327728, "0001", "Офис", dt.date(1900, 1, 1), dt.date(9999, 12, 31), "1"),
         ("ekp_gl", 6100000018327728, "0001", "Офис (реорг.)", dt.date(2024, 2, 1), dt.date(9999, 12, 31), "2"),

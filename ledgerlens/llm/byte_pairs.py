@@ -29,7 +29,7 @@ LEAVES_AT_ONCE = 1 << 18
 _NO_PAIR = np.iinfo(np.int64).max
 
 
-def _letters() -> dict[str, int]:
+def byte_letters() -> dict[str, int]:
     """The printable character that stands for each byte in a byte-level vocabulary file."""
     plain = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
     others = [b for b in range(256) if b not in plain]
@@ -42,7 +42,7 @@ class BytePairs:
     def __init__(self, definition: str) -> None:
         """`definition` is the JSON text of a tokenizer file with a byte-level BPE model."""
         parts = json.loads(definition)
-        letters, vocabulary = _letters(), parts["model"]["vocab"]
+        letters, vocabulary = byte_letters(), parts["model"]["vocab"]
         spell = lambda token: bytes(letters[c] for c in token)
         self.special = {t["content"]: t["id"] for t in parts["added_tokens"]}
         self.bytes_of: dict[int, bytes] = {i: spell(t) for t, i in vocabulary.items() if t not in self.special}

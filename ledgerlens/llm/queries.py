@@ -16,6 +16,7 @@ from ledgerlens.llm.repeated_lines import without_repeated_runs
 from ledgerlens.llm.secret_scan import scan_secrets
 from ledgerlens.llm.sharding import shuffled_shards
 from ledgerlens.llm.similar_sets import similar_groups
+from ledgerlens.llm.token_alignment import align_tokenizers
 from ledgerlens.llm.web_archive import read_archives, write_archives
 from ledgerlens.sources.writers import work_folder
 
@@ -31,6 +32,11 @@ def tokenizer_file() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
+def piece_file() -> str:
+    """The piece model in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+
+
 def rendered_chats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Render every logged conversation that is no earlier snapshot of another one."""
     return maximal_chats(_table(spark, data_dir, "conversations"))
@@ -95,3 +101,8 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the documents that hold four fifths or more of a `benchmark` item's five-word shingles."""
     return contained_items(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+
+
+def aligned_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Line up the tokens of a byte-level and a piece vocabulary in every document."""
+    return align_tokenizers(_table(spark, data_dir, "documents"), tokenizer_file(), piece_file(), keep_groups=False)

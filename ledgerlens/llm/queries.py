@@ -12,6 +12,7 @@ from ledgerlens.llm.byte_pairs import encode_documents
 from ledgerlens.llm.chat_format import maximal_chats
 from ledgerlens.llm.contamination import contained_items
 from ledgerlens.llm.nearest_vectors import nearest_vectors
+from ledgerlens.llm.phrase_mining import mine_phrases
 from ledgerlens.llm.repeated_lines import without_repeated_runs
 from ledgerlens.llm.secret_scan import scan_secrets
 from ledgerlens.llm.sharding import shuffled_shards
@@ -106,3 +107,8 @@ def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def aligned_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Line up the tokens of a byte-level and a piece vocabulary in every document."""
     return align_tokenizers(_table(spark, data_dir, "documents"), tokenizer_file(), piece_file(), keep_groups=False)
+
+
+def document_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the set phrases of each language in `documents`."""
+    return mine_phrases(_table(spark, data_dir, "documents"))

@@ -70,10 +70,8 @@ def utf8_chunks(texts: pa.Array, chunk_bytes: int = CHUNK_BYTES) -> Iterator[tup
         first = last
 
 
-def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hash of every word, and for each text the index of its first word (n + 1 entries)."""
-    if not len(data):
-        return np.zeros(0, np.uint64), np.zeros(len(offsets), np.int64)
+def word_bounds(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """First and last byte of every word; no word reaches from one text into the next."""
     inside = ~_is_space[data]
     cut = np.zeros(len(data) + 1, bool)
     cut[offsets] = True
@@ -81,11 +79,23 @@ def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
     begins[1:] &= ~inside[:-1] | cut[1:-1]
     ends = inside.copy()
     ends[:-1] &= ~inside[1:] | cut[1:-1]
-    begin, end = np.flatnonzero(begins), np.flatnonzero(ends)
+    return np.flatnonzero(begins), np.flatnonzero(ends)
+
+
+def hash_spans(data: np.ndarray, begin: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """Hash of each run of bytes from `begin` to `end`, with A-Z lower-cased."""
     up, down = _power_tables(len(data))
     sums = np.cumsum(_byte_codes[data] * up[: len(data)], dtype=np.uint64)
     before = np.where(begin > 0, sums[begin - 1], _U(0))
-    return mix((sums[end] - before) * down[begin] + (end - begin).astype(np.uint64)), np.searchsorted(begin, offsets)
+    return mix((sums[end] - before) * down[begin] + (end - begin).astype(np.uint64))
+
+
+def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Hash of every word, and for each text the index of its first word (n + 1 entries)."""
+    if not len(data):
+        return np.zeros(0, np.uint64), np.zeros(len(offsets), np.int64)
+    begin, end = word_bounds(data, offsets)
+    return hash_spans(data, begin, end), np.searchsorted(begin, offsets)
 
 
 def shingle_sets(texts: pa.Array, words: int) -> Iterator[np.ndarray]:

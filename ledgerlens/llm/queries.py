@@ -11,6 +11,7 @@ from ledgerlens.llm.additive_quality import score_quality, train_quality
 from ledgerlens.llm.byte_pairs import encode_documents
 from ledgerlens.llm.chat_format import maximal_chats
 from ledgerlens.llm.contamination import contained_items
+from ledgerlens.llm.hyper_minhash import near_copies
 from ledgerlens.llm.nearest_vectors import nearest_vectors
 from ledgerlens.llm.phrase_mining import mine_phrases
 from ledgerlens.llm.repeated_lines import without_repeated_runs
@@ -112,3 +113,8 @@ def aligned_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the set phrases of each language in `documents`."""
     return mine_phrases(_table(spark, data_dir, "documents"))
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group `documents` whose sets of four-word shingles overlap by 80 per cent or more and keep one of each group."""
+    return near_copies(_table(spark, data_dir, "documents"), words=4, similarity=80)

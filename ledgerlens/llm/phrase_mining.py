@@ -1,9 +1,10 @@
 """Phrases whose words occur together far more often than apart.
 
-1. Words, then pairs of words, are counted by their hashes. A phrase can only be frequent
-   if all its words and pairs are, so everything else is passed over from here on. The
-   hashes of what is frequent are marked in a bit table of limited size; a false mark only
-   costs work, since all counts below are exact.
+1. Words, then pairs of frequent words, and so on up to one word less than the longest
+   phrases have, are counted by their hashes. A phrase can only be frequent if all its parts
+   are, so everything else is passed over from here on. The hashes of what is frequent are
+   marked in a bit table of limited size; a false mark only costs work, since all counts
+   below are exact.
 2. Each shard of the texts takes the phrase that starts at each word, as long as it can be
    frequent, and builds a count automaton of the sorted phrases for each range of prefixes.
 3. The automata of a range are united and their weights summed, a few shards at a time. The
@@ -25,15 +26,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.llm.count_automata import COLUMNS, CountAutomaton, union
+from ledgerlens.llm.marked_hashes import MarkedHashes
 from ledgerlens.llm.shingles import hash_spans, mix, utf8_chunks, word_bounds
 from ledgerlens.llm.storage import stored
 
-#: Bits of a table of frequent hashes, at most (16 MB).
-MOST_BITS = 1 << 27
-#: Frequent words and pairs for each range of prefixes, about.
-PER_RANGE = 8_000
-#: Different phrases that a shard holds before it writes them out.
-HELD = 500_000
+#: Frequent words and word sequences for each range of prefixes, about.
+PER_RANGE = 4_000
+#: Different phrases that a shard holds before it writes them out, about.
+HELD = 600_000
 #: Automata united at once.
 AT_ONCE = 64
 _U = np.uint64
@@ -47,29 +47,6 @@ _spaced = np.arange(256, dtype=np.uint8)
 _spaced[_ends_piece] = ord(" ")
 
 
-@dataclass
-class FrequentHashes:
-    """A bit for the leading bits of every frequent hash; no frequent one is missed."""
-
-    table: np.ndarray
-    shift: int
-
-    @classmethod
-    def of(cls, hashes: DataFrame) -> FrequentHashes:
-        """Mark the values of the long column `gram`; eight bits for each, up to MOST_BITS."""
-        bits = min(MOST_BITS, max(64, 1 << (8 * hashes.count()).bit_length()))
-        shift = 65 - bits.bit_length()
-        marked = hashes.select(F.shiftrightunsigned("gram", shift).alias("slot")).groupBy(F.shiftright("slot", 6).alias("place"))
-        words = marked.agg(F.expr("bit_or(shiftleft(1L, CAST(slot & 63 AS INT)))").alias("bits")).toArrow()
-        table = np.zeros(bits // 64, np.uint64)
-        table[words["place"].to_numpy()] = words["bits"].to_numpy().view(np.uint64)
-        return cls(table, shift)
-
-    def has(self, hashes: np.ndarray) -> np.ndarray:
-        slot = hashes >> _U(self.shift)
-        return (self.table[(slot >> _U(6)).astype(np.int64)] >> (slot & _U(63)) & _U(1)).astype(bool)
-
-
 @dataclass
 class Words:
     """The words of some texts: their bytes, hashes that differ by language, whether the next word continues the piece, and the text of each."""
@@ -81,9 +58,19 @@ class Words:
     goes_on: np.ndarray
     text: np.ndarray
 
-    def pairs(self) -> np.ndarray:
-        """Hash of each word and its successor."""
-        return mix(self.hashes[:-1] * _U(3) + self.hashes[1:])
+    def sequences(self, known: list[MarkedHashes]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Places and hashes of all words, then of all pairs that consist of frequent words, and so on.
+
+        `known` marks the frequent sequences of one word, of two, and so on; there is one step more than that.
+        """
+        places, keys = np.arange(len(self.hashes)), self.hashes.copy()
+        yield places, keys
+        for size, marked in enumerate(known, 1):
+            frequent = np.zeros(len(keys), bool)
+            frequent[places] = marked.has(keys[places])
+            places = np.flatnonzero(frequent[:-1] & frequent[1:] & self.goes_on[:-1])
+            keys[places] = mix(keys[places] * _U(3) + self.hashes[places + size])
+            yield places, keys[places]
 
 
 def mine_phrases(documents: DataFrame, least: int = 30, most_words: int = 4, covered: int = 80, top: int = 2000) -> DataFrame:
@@ -98,15 +85,16 @@ def mine_phrases(documents: DataFrame, least: int = 30, most_words: int = 4, cov
     words; repeated rows count each time, and other columns are ignored.
     """
     texts = documents.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text").withColumn("lang_hash", F.xxhash64("lang"))
-    words = _frequent(texts, least, None)
-    sizes = words.where("lang IS NOT NULL").select("lang", "n")
-    words = words.where("lang IS NULL")
-    known = [FrequentHashes.of(words)]
-    pairs = _frequent(texts, least, known[0])
-    known.append(FrequentHashes.of(pairs))
-    ranges = 1 + (words.count() + pairs.count()) // PER_RANGE
-
-    automata = _united(stored(texts.mapInArrow(_shard_automata(known, most_words, ranges), f"range int, part int, {COLUMNS}"), "shard-automata"))
+    counted = _frequent(texts, least, [])
+    sizes = counted.where("lang IS NOT NULL").select("lang", "n")
+    known, frequent = [], 0
+    while len(known) < most_words - 1:
+        counted = _frequent(texts, least, known) if known else counted.where("lang IS NULL")
+        known.append(MarkedHashes.of(counted, "gram"))
+        frequent += counted.count()
+    ranges = 1 + frequent // PER_RANGE
+
+    automata = _united(stored(texts.mapInArrow(_shard_automata(known, ranges), f"range int, part int, {COLUMNS}"), "shard-automata"))
     phrases = stored(automata.mapInArrow(_phrases(least), "lang string, words array<string>, a long, firsts array<long>"), "frequent-phrases")
 
     cuts = phrases.select("lang", "words", "a", F.posexplode("firsts").alias("k", "l")).withColumn("rest", F.expr("slice(words, k + 2, size(words))"))
@@ -125,9 +113,9 @@ def mine_phrases(documents: DataFrame, least: int = 30, most_words: int = 4, cov
     return ranked.where(F.col("rank") <= top).join(sizes, "lang").select("lang", "rank", "phrase", "a", "l", "r", "n", "score")
 
 
-def _frequent(texts: DataFrame, least: int, words: FrequentHashes | None) -> DataFrame:
-    """The hashes of frequent words, or of frequent pairs of the given words, and the number of words in each language."""
-    counted = texts.mapInArrow(_count_hashes(words), "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
+def _frequent(texts: DataFrame, least: int, known: list[MarkedHashes]) -> DataFrame:
+    """The hashes of frequent word sequences, one word longer than the known ones; without any, also the number of words in each language."""
+    counted = texts.mapInArrow(_count_hashes(known), "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
     return stored(counted.where(f"lang IS NOT NULL OR n >= {least}"), "frequent-hashes")
 
 
@@ -144,8 +132,8 @@ def _words(batch: pa.RecordBatch) -> Iterator[Words]:
             yield Words(data, begin, end, mix(hash_spans(spaced, begin, end) ^ languages[start + text]), goes_on, start + text)
 
 
-def _count_hashes(known: FrequentHashes | None) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Counts of word hashes and of each language's words or, with frequent words given, of the pairs that these form."""
+def _count_hashes(known: list[MarkedHashes]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Counts of the hashes of word sequences, one word longer than the known ones, and of each language's words."""
 
     def rows(langs: list, grams: np.ndarray | None, counts: np.ndarray) -> pa.RecordBatch:
         grams = pa.nulls(len(counts), pa.int64()) if grams is None else pa.array(grams.view(np.int64))
@@ -157,12 +145,9 @@ def _count_hashes(known: FrequentHashes | None) -> Callable[[Iterator[pa.RecordB
             of_text = np.zeros(batch.num_rows, np.int64)
             for words in _words(batch):
                 of_text += np.bincount(words.text, minlength=batch.num_rows)
-                if known is None:
-                    held.append(words.hashes)
-                else:
-                    frequent = known.has(words.hashes)
-                    held.append(words.pairs()[frequent[:-1] & frequent[1:] & words.goes_on[:-1]])
-            if known is None:
+                *_, (_, hashes) = words.sequences(known)
+                held.append(hashes)
+            if not known:
                 names = batch.column(0).dictionary_encode()
                 totals = np.bincount(names.indices.to_numpy(), of_text, len(names.dictionary)).astype(np.int64)
                 yield rows(names.dictionary.to_pylist(), None, totals)
@@ -177,49 +162,72 @@ def _count_hashes(known: FrequentHashes | None) -> Callable[[Iterator[pa.RecordB
     return run
 
 
-def _shard_automata(known: list[FrequentHashes], most_words: int, ranges: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Automata of the phrases that may be frequent, one for each range of prefixes; a phrase starts with its language."""
-    frequent_words, frequent_pairs = known
-
-    def written(counts: dict[int, int], phrases: dict[int, tuple[str, ...]]) -> pa.RecordBatch:
-        by_range: dict[int, list] = {}
-        for key, phrase in phrases.items():
-            by_range.setdefault(crc32(f"{phrase[0]} {phrase[1]}".encode()) % ranges, []).append((phrase, counts[key]))
-        part = TaskContext.get().partitionId()
-        return _rows([(r, part, CountAutomaton.build(sorted(found))) for r, found in by_range.items()])
+class _Shard:
+    """Counts of the longest phrase at each word that may be frequent, as rows of word hashes."""
+
+    def __init__(self, known: list[MarkedHashes]) -> None:
+        self.known = known
+        self.clear()
+
+    def clear(self) -> None:
+        self.spelled: dict[int, tuple[str, str]] = {}
+        #: Hash, count and words of each phrase, in parts that may repeat one another's phrases.
+        self.parts = [(np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros((0, len(self.known) + 1), np.uint64))]
+
+    def merge(self) -> int:
+        """Bring all parts into one and return its size."""
+        keys, counts, rows = map(np.concatenate, zip(*self.parts, strict=True))
+        keys, first, place = np.unique(keys, return_index=True, return_inverse=True)
+        self.parts = [(keys, np.bincount(place, counts, len(keys)).astype(np.int64), rows[first])]
+        return len(keys)
+
+    def add(self, words: Words, langs: list[str]) -> None:
+        length, keys = np.zeros(len(words.hashes), np.int64), np.zeros(len(words.hashes), np.uint64)
+        for size, (places, hashes) in enumerate(words.sequences(self.known), 1):
+            if size <= len(self.known):
+                frequent = self.known[size - 1].has(hashes)
+                places, hashes = places[frequent], hashes[frequent]
+            length[places], keys[places] = size, hashes
+        at = np.flatnonzero(length)
+        for i in at[np.unique(words.hashes[at], return_index=True)[1]].tolist():
+            if (word := int(words.hashes[i])) not in self.spelled:
+                self.spelled[word] = (langs[words.text[i]], words.data[words.begin[i] : words.end[i] + 1].tobytes().lower().decode())
+        found, first, times = np.unique(keys[at], return_index=True, return_counts=True)
+        first = at[first]
+        rows = np.stack([np.where(length[first] > k, words.hashes[np.minimum(first + k, len(keys) - 1)], _U(0)) for k in range(len(self.known) + 1)], 1)
+        self.parts.append((found, times, rows))
+
+    def automata(self, ranges: int) -> Iterator[tuple[int, CountAutomaton]]:
+        """An automaton for each range of prefixes; a phrase starts with its language."""
+        self.merge()
+        _, counts, rows = self.parts[0]
+        vocabulary = sorted(self.spelled.items(), key=lambda item: item[1])
+        hashes = np.array([h for h, _ in vocabulary], np.uint64)
+        by_hash = np.argsort(hashes)
+        # Words are numbered from 1 in their order, so that sorted rows are sorted phrases.
+        ranks = np.where(rows > 0, by_hash[np.searchsorted(hashes, rows, sorter=by_hash) % max(1, len(hashes))] + 1, 0)
+        of_first = np.array([0, *(crc32(f"{lang} {word}".encode()) % ranges for _, (lang, word) in vocabulary)])[ranks[:, 0]]
+        order = np.lexsort((*ranks.T[::-1], of_first))
+        words = [None, *(word for _, (_, word) in vocabulary)]
+        langs = [None, *(lang for _, (lang, _) in vocabulary)]
+        for part in np.split(order, np.flatnonzero(np.diff(of_first[order])) + 1) if len(order) else []:
+            phrases = ((langs[row[0]], *[words[r] for r in row if r]) for row in ranks[part].tolist())
+            yield int(of_first[part[0]]), CountAutomaton.build(zip(phrases, counts[part].tolist(), strict=True))
+
+
+def _shard_automata(known: list[MarkedHashes], ranges: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Automata of the phrases that may be frequent, for each range of prefixes."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts: dict[int, int] = {}
-        phrases: dict[int, tuple[str, ...]] = {}
+        shard, part = _Shard(known), TaskContext.get().partitionId()
         for batch in batches:
             langs = batch.column(0).to_pylist()
             for words in _words(batch):
-                linked = np.append(frequent_pairs.has(words.pairs()) & words.goes_on[:-1], False)
-                frequent = frequent_words.has(words.hashes)
-                linked[:-1] &= frequent[:-1] & frequent[1:]
-                length, open_, keys = frequent.astype(np.int64), frequent.copy(), words.hashes.copy()
-                for k in range(1, most_words):
-                    open_[:-k] &= linked[k - 1 : len(linked) - 1]
-                    open_[-k:] = False
-                    length += open_
-                    at = np.flatnonzero(open_)
-                    keys[at] = mix(keys[at] * _U(3) + words.hashes[at + k])
-                at = np.flatnonzero(frequent)
-                found, first, times = np.unique(keys[at], return_index=True, return_counts=True)
-                first = at[first]
-                spans = zip(found.tolist(), times.tolist(), first.tolist(), length[first].tolist(), words.text[first].tolist(), strict=True)
-                for key, n, i, size, text in spans:
-                    if key in counts:
-                        counts[key] += n
-                    else:
-                        counts[key] = n
-                        spelled = (words.data[words.begin[j] : words.end[j] + 1].tobytes().lower().decode() for j in range(i, i + size))
-                        phrases[key] = (langs[text], *spelled)
-                if len(counts) > HELD:
-                    yield written(counts, phrases)
-                    counts, phrases = {}, {}
-        if counts:
-            yield written(counts, phrases)
+                shard.add(words, langs)
+                if sum(len(keys) for keys, _, _ in shard.parts) > 1.5 * HELD and shard.merge() > HELD:
+                    yield from (_rows([(r, part, automaton)]) for r, automaton in shard.automata(ranges))
+                    shard.clear()
+        yield from (_rows([(r, part, automaton)]) for r, automaton in shard.automata(ranges))
 
     return run
 

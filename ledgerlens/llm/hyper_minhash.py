@@ -20,7 +20,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.llm.marked_hashes import MarkedHashes
@@ -29,6 +29,8 @@ from ledgerlens.llm.storage import stored
 from ledgerlens.operators.components import connected_components
 
 REGISTERS = 128
+#: 64-bit words of a set's parity: each shingle flips one bit, so sets with k different bits differ in k shingles at least.
+PARITY = 8
 MANTISSA = 10
 EMPTY = np.uint16(65535)
 #: A band of four empty registers; sets that agree in it have nothing in common there.
@@ -53,11 +55,11 @@ def near_copies(documents: DataFrame, words: int = 5, similarity: int = 80) -> D
     component_id, and all rows of a kept doc_id are kept.
     """
     signed = stored(
-        documents.select("doc_id", "text").mapInArrow(_sketches(words), "doc_id long, set_id long, n long, bands array<long>, odd array<long>"), "sketches"
+        documents.select("doc_id", "text").mapInArrow(_sketches(words), "doc_id long, set_id long, n long, bands array<long>, parity array<long>"), "sketches"
     )
     with_words = signed.where("n > 0").select("doc_id", F.col("n").alias("n_shingles"), "set_id")
     sets = stored(
-        signed.where("n > 0").groupBy("set_id").agg(F.min("doc_id").alias("first_id"), *(F.first(c).alias(c) for c in ("n", "bands", "odd"))), "shingle-sets"
+        signed.where("n > 0").groupBy("set_id").agg(F.min("doc_id").alias("first_id"), *(F.first(c).alias(c) for c in ("n", "bands", "parity"))), "shingle-sets"
     )
     entries = stored(_shared_bands(sets), "shared-bands")
 
@@ -103,31 +105,40 @@ def _lists(rows: list[np.ndarray]) -> pa.ListArray:
 
 
 def _sketches(words: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Bands of registers of each text, and the last bit of each register."""
+    """Bands of registers of each text, and the parity of its set."""
     none = np.zeros(0, np.int64)
 
+    def parity(shingles: np.ndarray) -> np.ndarray:
+        bits = np.bincount((mix(shingles) & _U(64 * PARITY - 1)).astype(np.int64), minlength=64 * PARITY) & 1
+        return np.packbits(bits.astype(np.uint8)).view(np.int64)
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids, sizes, bands, odd = [], [], [], []
+            ids, sizes, bands, parities = [], [], [], []
             for shingles in shingle_sets(batch.column(1), words):
                 sizes.append(len(shingles))
                 ids.append(_set_id(shingles) if len(shingles) else 0)
-                found = registers(shingles) if len(shingles) else None
-                bands.append(none if found is None else found.view(np.int64))
-                odd.append(none if found is None else np.packbits((found & 1).astype(np.uint8)).view(np.int64))
-            columns = [batch.column(0), pa.array(ids, pa.int64()), pa.array(sizes, pa.int64()), _lists(bands), _lists(odd)]
-            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "set_id", "n", "bands", "odd"])
+                bands.append(registers(shingles).view(np.int64) if len(shingles) else none)
+                parities.append(parity(shingles) if len(shingles) else none)
+            columns = [batch.column(0), pa.array(ids, pa.int64()), pa.array(sizes, pa.int64()), _lists(bands), _lists(parities)]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "set_id", "n", "bands", "parity"])
 
     return run
 
 
 def _shared_bands(sets: DataFrame) -> DataFrame:
-    """(key, set_id, leader) for every band that several sets have; the leader is its smallest set."""
+    """(key, set_id, leader) for every band that several sets have.
+
+    The leader is the set that shares most bands with others, all told: the original of many edited copies, say.
+    """
     bands = sets.select("set_id", F.posexplode("bands").alias("place", "band")).where(f"band != {EMPTY_BAND}")
     # The count and the join read one shuffle.
     keyed = bands.select(F.xxhash64("place", "band").alias("key"), "set_id").repartition("key")
-    shared = keyed.groupBy("key").agg(F.min("set_id").alias("leader"), F.max("set_id").alias("last")).where("leader < last").drop("last")
-    return keyed.join(shared, "key")
+    shared = keyed.groupBy("key").agg(F.count("set_id").alias("holders")).where("holders > 1")
+    weighed = keyed.join(shared, "key").withColumn("weight", F.sum("holders").over(Window.partitionBy("set_id")))
+    entries = stored(weighed.select("key", "set_id", "weight"), "weighed-bands")
+    leaders = entries.groupBy("key").agg(F.max(F.struct("weight", "set_id")).alias("most"))
+    return entries.select("key", "set_id").join(leaders.select("key", F.col("most.set_id").alias("leader")), "key")
 
 
 def _pairs(pairs: DataFrame) -> DataFrame:
@@ -138,21 +149,20 @@ def _pairs(pairs: DataFrame) -> DataFrame:
 def _pairs_across(entries: DataFrame, sets: DataFrame, groups: DataFrame, similarity: int) -> DataFrame:
     """Sets that agree in a band but are in different groups so far.
 
-    Their sizes and the last bits of their registers must allow a link, which is tested on two numbers for each.
+    The sizes and the parity of both must allow a link; that rules out most sets that are nearly similar enough.
     """
     grouped = entries.join(groups.toDF("set_id", "component"), "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
     main = grouped.groupBy("key").agg(F.max(F.struct(F.col("set_id") == F.col("leader"), "component")).alias("main"), (F.min("component") < F.max("component")).alias("open"))
     grouped = grouped.join(main.where("open").select("key", F.col("main.component").alias("main")), "key")
-    placed = grouped.join(sets.select("set_id", "n", F.col("odd")[0].alias("odd_0"), F.col("odd")[1].alias("odd_1")), "set_id").drop("leader")
-    left = placed.where("component != main").select(*(F.col(c).alias(f"{c}_a") for c in ("key", "set_id", "component", "n", "odd_0", "odd_1")))
-    share = (100 - similarity) / 200
-    most = int(REGISTERS * share + 1.2 * MARGIN * (REGISTERS * share * (1 - share)) ** 0.5)
+    placed = grouped.join(sets.select("set_id", "n", "parity"), "set_id").drop("leader")
+    left = placed.where("component != main").select(*(F.col(c).alias(f"{c}_a") for c in ("key", "set_id", "component", "n", "parity")))
+    different = " + ".join(f"bit_count(parity_a[{i}] ^ parity[{i}])" for i in range(PARITY))
     across = left.join(
         placed,
         F.expr(
             "key_a = key AND component_a != component AND (component = main OR set_id_a < set_id)"
             f" AND 100 * least(n_a, n) >= {similarity} * greatest(n_a, n)"
-            f" AND bit_count(odd_0_a ^ odd_0) + bit_count(odd_1_a ^ odd_1) <= {most}"
+            f" AND ({different}) * {100 + similarity} <= (n_a + n) * {100 - similarity}"
         ),
     )
     return _pairs(across.select("set_id_a", "set_id"))

@@ -36,6 +36,7 @@ from ledgerlens.operators.rules import (
     PURPOSE,
     PurposeFilter,
     distinct_patterns,
+    preview_rules,
     rule_matches,
     rules_for,
 )
@@ -48,7 +49,7 @@ from ledgerlens.operators.assembly import combine, conform, stamp
 from ledgerlens.plans import audits
 from ledgerlens.plans import branches as br
 from ledgerlens.plans import reports as rp
-from ledgerlens.plans import statements
+from ledgerlens.plans import agreements, movements, parties, settlement, statements, summaries
 from ledgerlens.plans.suggestions import suggest_agreements
 from ledgerlens.profiles import EKP, EKS, INCLUDE, REPORT_CODE, TEMPLATE, TEMPLATE_PREFIX, MaskProfile, profile_for
 from ledgerlens.sources import readers
@@ -733,3 +734,70 @@ def purpose_rule_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
         else:
             unmatched.append(main.join(rules.apply(main).select("id_pk").distinct(), "id_pk", "left_anti"))
     return statements.purpose_phrases(combine(*unmatched))
+
+
+def _postings_once(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    """Own postings of both systems, each id_pk of a system once."""
+    return _own_postings(spark, data_dir).select("asnu_code_fk", "id_pk", *columns).dropDuplicates(["asnu_code_fk", "id_pk"])
+
+
+def bulk_rule_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Matches of thousands of new 9000 rules among main postings, and how many of them no current rule has.
+
+    The purposes of the 6000 extract with 10 to 60 characters stand in for the patterns of the import.
+    """
+    import_ = _postings(spark, data_dir, EKP.system).where(F.length(PURPOSE).between(10, 60) & ~F.contains(F.col(PURPOSE), F.lit("\\")))
+    main = _scope(spark, data_dir, EKS).filter(either_side_in(EKS.main)).select("id_pk", PURPOSE).dropDuplicates(["id_pk"])
+    return preview_rules(import_.select(F.col(PURPOSE).alias(PATTERN)), main, _purpose(spark, data_dir, EKS.system))
+
+
+def open_item_settlement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which credits settle which debits of each account, oldest first, and what stays open."""
+    sides = [f"{side}_{name}" for side in ("dt", "kt") for name in ("account", "account_currency", "amount")]
+    return settlement.open_items(_postings_once(spark, data_dir, "partition_dt", *sides))
+
+
+def agreement_terms_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The terms of each agreement over time, as its postings state them."""
+    sides = [f"{side}_{name}" for side in ("dt", "kt") for name in ("agreement_id_ek", "agreement_date", "agreement_date_close", "agreement_type")]
+    return agreements.terms_history(_postings_once(spark, data_dir, "partition_dt", *sides))
+
+
+def party_name_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The usual spelling for every party name, which is another one where the name looks mistyped."""
+    return parties.name_corrections(_postings_once(spark, data_dir, "dt_subject_name", "kt_subject_name"))
+
+
+def circular_payments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Money that returns to its account through two others."""
+    return movements.payment_circles(_postings_once(spark, data_dir, "dt_account", "kt_account", "dt_account_currency", "dt_amount"))
+
+
+def reversal_matching(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The posting that each 9000 reversal cancels; every fourth posting id stands in for a reversal."""
+    entries = keep_system(_postings(spark, data_dir, EKS.system), EKS.system).dropDuplicates(["id_pk"]).where("dt_account IS NOT NULL AND kt_account IS NOT NULL AND dt_amount > 0")
+    keyed = entries.select(
+        "id_pk", "partition_dt", F.expr("id_pk % 4 = 0").alias("is_reversal"), F.col("dt_account_currency").alias("currency"),
+        F.substring("dt_account", 1, 5).alias("debited"), F.substring("kt_account", 1, 5).alias("credited"), F.floor(F.col("dt_amount") / 100).alias("hundreds"),
+    )
+    return settlement.match_reversals(keyed, ["debited", "credited", "currency", "hundreds"])
+
+
+def account_activity_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Three or more postings of one account, each within a day of the one before."""
+    return movements.activity_bursts(_postings_once(spark, data_dir, "value_date", "dt_account", "kt_account"))
+
+
+def active_in_any_period(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    """Documents and accounts active in every run of months of 2023 and 2024, estimated from sketches stored for each day."""
+    store = store or work_folder(spark, "daily-activity")
+    sketches = summaries.daily_sketches(_postings_once(spark, data_dir, "partition_dt", "docum_id", "dt_account", "kt_account"))
+    sketches.write.mode("overwrite").partitionBy("asnu_code_fk").parquet(store)
+    stored = spark.read.schema(sketches.schema).parquet(store)
+    return summaries.active_in_periods(stored, [EKP.system, EKS.system], dt.date(2023, 1, 1), dt.date(2024, 12, 1))
+
+
+def ledger_subtotals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ledger totals by system, office and month with every subtotal up to the grand total."""
+    columns = ["partition_dt", "docum_id", "docum_filial_ek", "docum_filial_dp_code", "dt_account_currency", "dt_amount"]
+    return summaries.subtotals(_postings_once(spark, data_dir, *columns), _offices(spark, data_dir))

@@ -3,7 +3,7 @@
 Rules are a small configuration table. Their patterns are read once (after a
 bounded check of how many there are) and compiled into literal LIKE predicates,
 which Catalyst turns into cheap `Contains` tests where a pattern has no inner
-wildcard. A rule table beyond the bound is matched by one semi-join.
+wildcard. Beyond the bound, texts are matched through an index of the patterns.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from ledgerlens.functions.accounts import sql_text
 from ledgerlens.functions.periods import utc_date
 from ledgerlens.functions.text import NULL_PATTERN, contains_pattern, matches_any
+from ledgerlens.operators.pattern_index import matching_pairs
 from ledgerlens.profiles import INCLUDE, REPORT_CODE
 
 PATTERN = "payment_purpose_pattern"
@@ -66,7 +67,13 @@ class PurposeFilter:
     def apply(self, df: DataFrame, text: str = PURPOSE) -> DataFrame:
         if self.patterns is not None:
             return df.filter(self.predicate(text))
-        return df.join(self.rules, _like(text), "left_semi")
+        found = matching_pairs(df.select(text), self.rules.select(_read_as_text())).select("text").distinct()
+        return df.join(found, F.col(text) == F.col("text"), "left_semi")
+
+
+def _read_as_text() -> Column:
+    """A rule's pattern; a null one reads as the text `null`."""
+    return F.coalesce(F.col(PATTERN), F.lit(NULL_PATTERN)).alias("pattern")
 
 
 def _like(text: str) -> Column:
@@ -157,8 +164,10 @@ def rule_matches(postings: DataFrame, rules: DataFrame, system_col: str = "asnu_
     """
     found = rules.limit(MAX_LITERAL_PATTERNS + 1).collect()
     if not 0 < len(found) <= MAX_LITERAL_PATTERNS:
-        named = rules.select(*[F.col(c).alias(f"rule_{c}") for c in rules.columns], PATTERN)
-        return postings.join(named, (F.col(system_col) == F.col(f"rule_{system_col}")) & _like(text)).drop(PATTERN)
+        named = rules.select(*[F.col(c).alias(f"rule_{c}") for c in rules.columns], _read_as_text())
+        pairs = matching_pairs(postings.select(text), named.select("pattern")).withColumnRenamed("text", "__text")
+        matched = pairs.join(named, "pattern").drop("pattern")
+        return postings.join(matched, (F.col(text) == F.col("__text")) & (F.col(system_col) == F.col(f"rule_{system_col}"))).drop("__text")
     matched = [
         F.when(
             (F.col(system_col) == F.lit(rule[system_col])) & matches_any(text, [rule[PATTERN]]),
@@ -167,3 +176,19 @@ def rule_matches(postings: DataFrame, rules: DataFrame, system_col: str = "asnu_
         for rule in found
     ]
     return postings.select("*", F.inline(F.array_compact(F.array(*matched))))
+
+
+def preview_rules(new_patterns: DataFrame, postings: DataFrame, current: PurposeFilter) -> DataFrame:
+    """(payment_purpose_pattern, matches, new_matches) for each distinct new pattern, to judge an import before it is made.
+
+    matches counts the postings whose purpose contains the pattern, new_matches those of them that no current rule
+    matches. Postings are counted for each purpose first, so every purpose is matched once.
+    """
+    by_purpose = postings.where(f"{PURPOSE} IS NOT NULL").groupBy(F.col(PURPOSE).alias("text")).agg(F.count("*").alias("postings"))
+    known = current.apply(by_purpose.select("text"), "text").select("text", F.lit(True).alias("known"))
+    pairs = matching_pairs(by_purpose.select("text"), new_patterns.select(PATTERN))
+    counted = pairs.join(by_purpose.join(known, "text", "left"), "text").groupBy(F.col("pattern").alias(PATTERN)).agg(
+        F.sum("postings").alias("matches"), F.sum(F.expr("IF(known, 0, postings)")).alias("new_matches")
+    )
+    zero = lambda c: F.coalesce(c, F.lit(0)).cast("long").alias(c)
+    return new_patterns.select(PATTERN).distinct().join(counted, PATTERN, "left").select(PATTERN, zero("matches"), zero("new_matches"))

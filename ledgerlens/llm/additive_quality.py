@@ -12,7 +12,6 @@ from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -189,11 +188,13 @@ def score_quality(documents: DataFrame, model: AdditiveModel) -> DataFrame:
 def keep_good(documents: DataFrame, model: AdditiveModel, least: float = 0.5) -> DataFrame:
     """The rows of `documents` whose text scores `least` or more, with all their columns."""
 
-    @F.pandas_udf("double")
-    def score(texts: pd.Series) -> pd.Series:
-        return pd.Series(model.chance(text_features(pa.array(texts, pa.string(), from_pandas=True))))
+    place = documents.columns.index("text")
 
-    return documents.where(score("text") >= least)
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(model.chance(text_features(batch.column(place))) >= least))
+
+    return documents.mapInArrow(run, documents.schema)
 
 
 def _scores(model: AdditiveModel) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -33,3 +35,16 @@ class MarkedHashes:
     def has(self, hashes: np.ndarray) -> np.ndarray:
         slot = hashes >> np.uint64(self.shift)
         return (self.table[(slot >> np.uint64(6)).astype(np.int64)] >> (slot & np.uint64(63)) & np.uint64(1)).astype(bool)
+
+    def split(self, df: DataFrame, column: str) -> tuple[DataFrame, DataFrame]:
+        """The rows of `df` whose hash in `column` is surely not in the set, and all others; nothing is shuffled."""
+        place = df.columns.index(column)
+
+        def part(marked: bool) -> DataFrame:
+            def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+                for batch in batches:
+                    yield batch.filter(pa.array(self.has(batch.column(place).to_numpy().view(np.uint64)) == marked))
+
+            return df.mapInArrow(run, df.schema)
+
+        return part(False), part(True)

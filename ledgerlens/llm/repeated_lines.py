@@ -25,15 +25,16 @@ _U = np.uint64
 _STEP = 0x9E3779B97F4A7C15
 
 
-def without_repeated_runs(documents: DataFrame, least_words: int = 50) -> DataFrame:
-    """The rows of `documents` with repeated runs cut out of `text`, and `removed_lines` for each.
+def without_repeated_runs(documents: DataFrame, least_words: int = 50, count: str = "removed_lines") -> DataFrame:
+    """The rows of `documents` with repeated runs cut out of `text`, and the number of lines removed from each.
 
     A run is a sequence of lines with `least_words` words or more in all; lines are equal if their words are,
     with A-Z lower-cased. Lines that have no words are passed over. Of equal runs the first stays: that in
     the row with the smallest doc_id (a null comes first), then that with the smallest hash of the text, then
     the first in the text. A copy that overlaps the first run in the same text loses only what lies beyond it.
     Rows that agree in doc_id and text count as one document and are all changed alike. A text of which only
-    blank lines are left becomes empty; null and empty texts stay as they are. Other columns are kept.
+    blank lines are left becomes empty; null and empty texts stay as they are. Other columns are kept; the column
+    named by `count` holds the number of lines, instead of any that `documents` has under that name.
     """
     named = documents.withColumn("__text_id", F.xxhash64("text"))
     windows = stored(
@@ -62,11 +63,11 @@ def without_repeated_runs(documents: DataFrame, least_words: int = 50) -> DataFr
         .agg(F.collect_list("first").alias("__first"), F.collect_list("last").alias("__last"))
     )
     joined = named.join(ranges, F.expr("doc_id <=> __doc_id AND __text_id = __range_id"), "left")
-    cut = joined.withColumn("__cut", _cut()("text", "__first", "__last"))
-    return cut.select(
-        *(F.when(F.col("__first").isNull(), F.col("text")).otherwise(F.col("__cut.text")).alias("text") if c == "text" else F.col(c) for c in documents.columns),
-        F.coalesce("__cut.removed", F.lit(0)).alias("removed_lines"),
-    )
+    kept = [c for c in documents.columns if c != count]
+    # Only texts that lose something go through Python.
+    whole = joined.where("__first IS NULL").select(*kept, F.lit(0).alias(count))
+    cut = joined.where("__first IS NOT NULL").withColumn("__cut", _cut()("text", "__first", "__last"))
+    return whole.union(cut.select(*(F.col("__cut.text") if c == "text" else c for c in kept), F.col("__cut.removed").alias(count)))
 
 
 def _cut() -> Callable:
@@ -76,9 +77,6 @@ def _cut() -> Callable:
     def cut(texts: pd.Series, firsts: pd.Series, lasts: pd.Series) -> pd.DataFrame:
         rows = []
         for text, first, last in zip(texts, firsts, lasts, strict=True):
-            if first is None or text is None:
-                rows.append((None, 0))
-                continue
             lines = text.split("\n")
             change = np.zeros(len(lines) + 1, int)
             np.add.at(change, first, 1)
@@ -88,7 +86,8 @@ def _cut() -> Callable:
             rows.append((left if left.strip(" \t\n\v\f\r") else "", int(gone.sum())))
         return pd.DataFrame(rows, columns=["text", "removed"])
 
-    return cut
+    # Spark then neither repeats the work for a filter on its result nor runs it before the join.
+    return cut.asNondeterministic()
 
 
 def _windows(least_words: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:

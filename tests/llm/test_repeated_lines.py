@@ -61,3 +61,11 @@ def test_nulls_and_repeated_rows(spark):
 
 def test_no_documents(spark):
     assert without_repeated_runs(spark.createDataFrame([], "doc_id long, text string")).collect() == []
+
+
+def test_a_column_with_the_name_of_the_count_is_replaced(spark):
+    run = " ".join(f"w{i}" for i in range(60))
+    df = spark.createDataFrame([(1, "old", run), (2, "old", f"{run}\nmore")], "doc_id long, removed_lines string, text string")
+    got = without_repeated_runs(df)
+    assert got.columns == ["doc_id", "text", "removed_lines"]
+    assert sorted(map(tuple, got.collect())) == [(1, run, 0), (2, "more", 1)]

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from ledgerlens.llm.additive_quality import keep_good, train_quality
 from ledgerlens.llm.byte_pairs import encode_documents
 from ledgerlens.llm.contamination import contained_items
+from ledgerlens.llm.marked_hashes import MarkedHashes
 from ledgerlens.llm.queries import tokenizer_file
 from ledgerlens.llm.repeated_lines import without_repeated_runs
 from ledgerlens.llm.similar_sets import similar_groups
@@ -26,8 +27,8 @@ def good_documents(spark: SparkSession, documents: DataFrame, data_dir: str) ->
 
 def first_runs(spark: SparkSession, documents: DataFrame, data_dir: str) -> DataFrame:
     """Cut line runs that an earlier document has; a document of which nothing is left goes."""
-    cut = without_repeated_runs(documents).where("removed_lines = 0 OR text != ''")
-    return cut.withColumn("n_chars", F.expr("IF(removed_lines > 0, length(text), n_chars)")).select(documents.columns)
+    cut = without_repeated_runs(documents, count="__removed").where("__removed = 0 OR text != ''")
+    return cut.withColumn("n_chars", F.expr("IF(__removed > 0, length(text), n_chars)")).select(documents.columns)
 
 
 def one_of_each_group(spark: SparkSession, documents: DataFrame, data_dir: str) -> DataFrame:
@@ -44,8 +45,10 @@ def one_of_each_group(spark: SparkSession, documents: DataFrame, data_dir: str)
     stays = F.coalesce(F.col("__row") == F.col("first"), F.lit(True)).alias("stays")
     # Only rows that go or that are repeated are looked up; all others pass as they are.
     special = stored(members.join(firsts, "component_id", "left").select("__row", "times", stays).where("NOT stays OR times > 1"), "copied-rows")
-    once = keyed.join(special.where("stays"), "__row", "left_semi").dropDuplicates(["__row"])
-    return keyed.join(special, "__row", "left_anti").unionByName(once).select(documents.columns)
+    others, looked_up = MarkedHashes.of(special, "__row").split(keyed, "__row")
+    once = looked_up.join(special.where("stays"), "__row", "left_semi").dropDuplicates(["__row"])
+    kept = looked_up.join(special, "__row", "left_anti").unionByName(once)
+    return others.unionByName(kept).select(documents.columns)
 
 
 def clean_documents(spark: SparkSession, documents: DataFrame, data_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ revisit record, which names that page and has no payload of its own.
 
 from __future__ import annotations
 
+import datetime as dt
 import gzip
 import hashlib
 from collections.abc import Iterator
@@ -21,18 +22,21 @@ from pyspark.sql import functions as F
 LEAST_REVISIT_BYTES = 100
 SEGMENT_BYTES = 1 << 16
 CHUNK_BYTES = 1 << 12
+#: What a revisit record says about itself: its payload is the same as that of the record it refers to.
+SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 RECORDS_PER_FILE = 2_000
 FIELDS = "page_id long, record_type string, refers_to long, payload_bytes long, payload_digest string, payload binary, complete boolean"
 SEGMENT_FIELDS = "record_id string, origin string, number int, total long, headers string, block binary"
 
 
-def write_archives(pages: DataFrame, folder: str, segment_bytes: int = SEGMENT_BYTES) -> None:
+def write_archives(pages: DataFrame, folder: str, segment_bytes: int = SEGMENT_BYTES, captured: dt.datetime | None = None) -> None:
     """Write one record for each row of `pages` (page_id, url, html) to gzipped WARC files in a new folder.
 
     The payload is the html in UTF-8; a null is empty. Of rows with equal payloads of LEAST_REVISIT_BYTES or
     more, that with the smallest page_id is a response and the others revisit it. Rows without a page_id are
-    responses that nothing refers to. Other columns are ignored.
+    responses that nothing refers to. Other columns are ignored. Every record is dated `captured`, by default now.
     """
+    date = (captured or dt.datetime.now(dt.timezone.utc)).astimezone(dt.timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
     html = F.coalesce("html", F.lit(""))
     rows = pages.select("page_id", "url", html.alias("html"), F.sha2(html.cast("binary"), 256).alias("digest"))
     firsts = (
@@ -47,7 +51,7 @@ def write_archives(pages: DataFrame, folder: str, segment_bytes: int = SEGMENT_B
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start in range(0, batch.num_rows, 200):
-                found = [r for page in batch.slice(start, 200).to_pylist() for r in _records(page, segment_bytes)]
+                found = [r for page in batch.slice(start, 200).to_pylist() for r in _records(page, segment_bytes, date)]
                 yield pa.RecordBatch.from_arrays([pa.array(found, pa.binary())], ["record"])
 
     # Each record ends in two line ends, the second of which the text writer adds.
@@ -60,7 +64,7 @@ def _head(first: str, fields: dict[str, object]) -> bytes:
     return "\r\n".join([first, *(f"{k}: {v}" for k, v in fields.items() if v is not None), "", ""]).encode()
 
 
-def _records(page: dict, segment_bytes: int) -> Iterator[bytes]:
+def _records(page: dict, segment_bytes: int, date: str) -> Iterator[bytes]:
     """The record of a page, and its continuations, each without its last line end."""
     payload, kind = page["html"].encode(), "response" if page["refers_to"] is None else "revisit"
     framing = {"Transfer-Encoding": "chunked"} if kind == "response" else {"Content-Length": len(payload)}
@@ -70,13 +74,14 @@ def _records(page: dict, segment_bytes: int) -> Iterator[bytes]:
     url = "".join((page["url"] or "").split())
     name = f"<urn:page:{'' if page['page_id'] is None else page['page_id']}:{page['digest']}>"
     fields = {
-        "WARC-Type": kind, "WARC-Record-ID": name, "WARC-Target-URI": url or None, "WARC-Payload-Digest": f"sha256:{page['digest']}",
+        "WARC-Type": kind, "WARC-Record-ID": name, "WARC-Date": date, "Content-Type": "application/http; msgtype=response", "WARC-Target-URI": url or None, "WARC-Payload-Digest": f"sha256:{page['digest']}",
+        "WARC-Profile": None if kind == "response" else SAME_PAYLOAD,
         "WARC-Refers-To": None if kind == "response" else f"<urn:page:{page['refers_to']}:{page['digest']}>",
     }
     parts = [block[i : i + segment_bytes] for i in range(0, len(block), segment_bytes)]
     for number, part in enumerate(parts, 1):
         if number > 1:
-            fields = {"WARC-Type": "continuation", "WARC-Record-ID": f"{name[:-1]}:{number}>", "WARC-Segment-Origin-ID": name}
+            fields = {"WARC-Type": "continuation", "WARC-Record-ID": f"{name[:-1]}:{number}>", "WARC-Date": date, "WARC-Segment-Origin-ID": name}
         if len(parts) > 1:
             fields["WARC-Segment-Number"] = number
             fields["WARC-Segment-Total-Length"] = len(block) if number == len(parts) else None

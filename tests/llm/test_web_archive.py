@@ -1,9 +1,10 @@
 """Pages come back from their archives as they went in."""
 
+import datetime as dt
 import gzip
 import hashlib
 
-from ledgerlens.llm.web_archive import _records, read_archives, write_archives
+from ledgerlens.llm.web_archive import _parsed, _records, read_archives, write_archives
 
 
 def test_round_trip(spark, tmp_path):
@@ -22,12 +23,26 @@ def test_round_trip(spark, tmp_path):
     assert sorted(((*r[:5], None if r[5] is None else bytes(r[5]), r[6]) for r in got), key=key) == sorted(want, key=key)
 
 
+def test_every_record_has_the_headers_that_the_format_requires(spark, tmp_path):
+    rows = [(1, "u", "long " * 500), (2, "u", "long " * 500), (3, "u", "short")]
+    write_archives(spark.createDataFrame(rows, "page_id long, url string, html string"), str(tmp_path / "h"), 1000, dt.datetime(2024, 3, 5, tzinfo=dt.timezone.utc))
+    content = b"".join(gzip.decompress(f.read_bytes()) for f in (tmp_path / "h").glob("*.gz"))
+    found = {}
+    for headers, block in _parsed(content):
+        found.setdefault(headers["warc-type"], []).append(headers)
+        assert headers["warc-date"] == "2024-03-05T00:00:00Z"
+        assert headers["warc-record-id"].startswith("<urn:") and int(headers["content-length"]) == len(block)
+    assert {kind: len(headers) for kind, headers in found.items()} == {"response": 2, "continuation": 2, "revisit": 1}
+    assert all(h["content-type"] == "application/http; msgtype=response" for kind in ("response", "revisit") for h in found[kind])
+    assert found["revisit"][0]["warc-profile"].endswith("identical-payload-digest")
+
+
 def test_damaged_archives(spark, tmp_path):
     """The archive is damaged on purpose: one segment is missing, and the last record is cut off."""
     page = lambda i, html: {"page_id": i, "url": "u", "html": html, "digest": hashlib.sha256(html.encode()).hexdigest(), "refers_to": None}
-    parts = [r + b"\r\n" for r in _records(page(1, "abc " * 600), 1000)]
-    whole = [r + b"\r\n" for r in _records(page(2, "fine"), 1000)]
-    cut = [r for r in _records(page(3, "cut off"), 1000)]
+    parts = [r + b"\r\n" for r in _records(page(1, "abc " * 600), 1000, "2024-03-05T00:00:00Z")]
+    whole = [r + b"\r\n" for r in _records(page(2, "fine"), 1000, "2024-03-05T00:00:00Z")]
+    cut = [r for r in _records(page(3, "cut off"), 1000, "2024-03-05T00:00:00Z")]
     (tmp_path / "b").mkdir()
     (tmp_path / "b" / "1.warc.gz").write_bytes(gzip.compress(b"".join(parts[:1] + parts[2:])) + gzip.compress(b"".join(whole)))
     (tmp_path / "b" / "2.warc").write_bytes(cut[0][:-12])

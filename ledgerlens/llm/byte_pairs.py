@@ -3,7 +3,8 @@
 A text is cut into words by the byte-level split pattern, and each distinct word is
 merged once. Merging keeps a segment tree over the ranks of adjacent token pairs: its
 root is the lowest rank, leftmost first, and a merge changes three leaves, whose
-parents are then renewed. Many words of like length run through their trees together.
+parents are then renewed. Many words of like length run through their trees together;
+a long word, which few others match in length, runs through its own.
 """
 
 from __future__ import annotations
@@ -26,6 +27,8 @@ SPLIT = regex.compile(
 REMEMBERED = 150_000
 #: Tree leaves merged at once.
 LEAVES_AT_ONCE = 1 << 18
+#: Words of more bytes are merged one by one.
+LONG_WORD = 512
 _NO_PAIR = np.iinfo(np.int64).max
 
 
@@ -56,6 +59,7 @@ class BytePairs:
         merged = np.array([vocabulary[a + b] for a, b in merges], np.int64)
         order = np.argsort(pairs, kind="stable")
         self.pairs, self.ranks, self.merged = pairs[order], order, merged
+        self.merge_of = dict(zip(pairs.tolist(), enumerate(merged.tolist()), strict=True))
         self.specials = regex.compile("|".join(regex.escape(t) for t in sorted(self.special, key=len, reverse=True))) if self.special else None
         self.known = {w: i.to_bytes(4, "little") for w, i in self.special.items()}
 
@@ -113,11 +117,51 @@ class BytePairs:
             node >>= 1
             tree[rows, node] = np.minimum(tree[rows, 2 * node], tree[rows, 2 * node + 1])
 
+    def _merge_long(self, word: bytes) -> bytes:
+        """Ids of one long word; a change climbs its tree only as far as it alters a node."""
+        size = len(word)
+        width = 1 << (size - 1).bit_length()
+        ids = self.of_byte[np.frombuffer(word, np.uint8)].tolist()
+        after, before = list(range(1, size + 1)), list(range(-1, size - 1))
+        tree = [_NO_PAIR] * (2 * width)
+
+        def leaf(k: int, follower: int) -> int:
+            merge = self.merge_of.get(ids[k] << 32 | ids[follower]) if follower < size else None
+            return merge[0] * width + k if merge else _NO_PAIR
+
+        def renew(k: int, value: int) -> None:
+            node = k + width
+            while tree[node] != value:
+                tree[node] = value
+                if node == 1:
+                    return
+                value = min(value, tree[node ^ 1])
+                node >>= 1
+
+        tree[width : width + size] = [leaf(k, k + 1) for k in range(size)]
+        for node in range(width - 1, 0, -1):
+            tree[node] = min(tree[2 * node], tree[2 * node + 1])
+        while tree[1] != _NO_PAIR:
+            rank, k = divmod(tree[1], width)
+            gone = after[k]
+            ids[k], ids[gone] = int(self.merged[rank]), -1
+            after[k] = then = after[gone]
+            if then < size:
+                before[then] = k
+            renew(gone, _NO_PAIR)
+            renew(k, leaf(k, then))
+            if before[k] >= 0:
+                renew(before[k], leaf(before[k], k))
+        return np.array([i for i in ids if i >= 0], "<u4").tobytes()
+
     def learn(self, words: set[str]) -> None:
         """Encode the words that aren't known yet, those of like length together."""
         by_width: dict[int, list[tuple[str, bytes]]] = {}
         for word in words:
             spelled = word.encode()
+            if len(spelled) > LONG_WORD:
+                self.known[word] = self._merge_long(spelled)
+                continue
             by_width.setdefault(1 << (len(spelled) - 1).bit_length(), []).append((word, spelled))
         for width, group in by_width.items():
             step = max(1, LEAVES_AT_ONCE // width)

@@ -3,7 +3,8 @@
 Bodies use chunked transfer framing. A record whose block is longer than a segment is
 split into continuation records, which may lie in other files. Reading groups them by
 the identifier of their first record, orders them by segment number, checks the total
-length and decodes the framing. A page whose payload another one has already gets a
+length and decodes the framing. Every record is compressed on its own, so that a reader
+can start at any record's offset. A page whose payload another one has already gets a
 revisit record, which names that page and has no payload of its own.
 """
 
@@ -51,13 +52,21 @@ def write_archives(pages: DataFrame, folder: str, segment_bytes: int = SEGMENT_B
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start in range(0, batch.num_rows, 200):
-                found = [r for page in batch.slice(start, 200).to_pylist() for r in _records(page, segment_bytes, date)]
+                found = [_compressed(r) for page in batch.slice(start, 200).to_pylist() for r in _records(page, segment_bytes, date)]
                 yield pa.RecordBatch.from_arrays([pa.array(found, pa.binary())], ["record"])
 
-    # Each record ends in two line ends, the second of which the text writer adds.
-    records.mapInArrow(run, "record binary").select(F.col("record").cast("string")).write.option("lineSep", "\r\n").option(
+    records.mapInArrow(run, "record binary").select(F.col("record").cast("string")).write.option("lineSep", "\0").option(
         "maxRecordsPerFile", RECORDS_PER_FILE
-    ).option("compression", "gzip").text(folder)
+    ).text(folder)
+
+
+def _compressed(record: bytes) -> bytes:
+    """A record as a gzip member without its last byte, which the text writer adds as the end of a line.
+
+    That byte is the highest of the record's length, so it is zero below 16 MB. Above, the writer's zero is padding.
+    """
+    member = gzip.compress(record, 6, mtime=0)
+    return member[:-1] if member.endswith(b"\0") else member
 
 
 def _head(first: str, fields: dict[str, object]) -> bytes:
@@ -65,7 +74,7 @@ def _head(first: str, fields: dict[str, object]) -> bytes:
 
 
 def _records(page: dict, segment_bytes: int, date: str) -> Iterator[bytes]:
-    """The record of a page, and its continuations, each without its last line end."""
+    """The record of a page, and its continuations."""
     payload, kind = page["html"].encode(), "response" if page["refers_to"] is None else "revisit"
     framing = {"Transfer-Encoding": "chunked"} if kind == "response" else {"Content-Length": len(payload)}
     block = _head("HTTP/1.1 200 OK", {"Content-Type": "text/html; charset=utf-8", **framing})
@@ -85,7 +94,7 @@ def _records(page: dict, segment_bytes: int, date: str) -> Iterator[bytes]:
         if len(parts) > 1:
             fields["WARC-Segment-Number"] = number
             fields["WARC-Segment-Total-Length"] = len(block) if number == len(parts) else None
-        yield _head("WARC/1.1", fields | {"Content-Length": len(part)}) + part + b"\r\n"
+        yield _head("WARC/1.1", fields | {"Content-Length": len(part)}) + part + b"\r\n\r\n"
 
 
 def read_archives(spark: SparkSession, folder: str, keep_payload: bool = True) -> DataFrame:

@@ -3,6 +3,7 @@
 import datetime as dt
 import gzip
 import hashlib
+import zlib
 
 from ledgerlens.llm.web_archive import _parsed, _records, read_archives, write_archives
 
@@ -26,7 +27,7 @@ def test_round_trip(spark, tmp_path):
 def test_every_record_has_the_headers_that_the_format_requires(spark, tmp_path):
     rows = [(1, "u", "long " * 500), (2, "u", "long " * 500), (3, "u", "short")]
     write_archives(spark.createDataFrame(rows, "page_id long, url string, html string"), str(tmp_path / "h"), 1000, dt.datetime(2024, 3, 5, tzinfo=dt.timezone.utc))
-    content = b"".join(gzip.decompress(f.read_bytes()) for f in (tmp_path / "h").glob("*.gz"))
+    content = b"".join(gzip.decompress(f.read_bytes()) for f in (tmp_path / "h").glob("part-*"))
     found = {}
     for headers, block in _parsed(content):
         found.setdefault(headers["warc-type"], []).append(headers)
@@ -37,15 +38,29 @@ def test_every_record_has_the_headers_that_the_format_requires(spark, tmp_path):
     assert found["revisit"][0]["warc-profile"].endswith("identical-payload-digest")
 
 
+def test_every_record_can_be_read_from_its_own_offset(spark, tmp_path):
+    rows = [(i, "u", f"page {i} " * 40 * i) for i in range(30)]
+    write_archives(spark.createDataFrame(rows, "page_id long, url string, html string"), str(tmp_path / "o"), 1000)
+    names = []
+    for file in (tmp_path / "o").glob("part-*"):
+        rest = file.read_bytes()
+        while rest:
+            member = zlib.decompressobj(wbits=31)
+            record = member.decompress(rest)
+            assert member.eof and record.startswith(b"WARC/1.1\r\n") and record.endswith(b"\r\n\r\n")
+            ((headers, _),) = _parsed(record)
+            names.append(headers["warc-record-id"])
+            rest = member.unused_data
+    assert len(names) == len(set(names)) > 30
+
+
 def test_damaged_archives(spark, tmp_path):
     """The archive is damaged on purpose: one segment is missing, and the last record is cut off."""
     page = lambda i, html: {"page_id": i, "url": "u", "html": html, "digest": hashlib.sha256(html.encode()).hexdigest(), "refers_to": None}
-    parts = [r + b"\r\n" for r in _records(page(1, "abc " * 600), 1000, "2024-03-05T00:00:00Z")]
-    whole = [r + b"\r\n" for r in _records(page(2, "fine"), 1000, "2024-03-05T00:00:00Z")]
-    cut = [r for r in _records(page(3, "cut off"), 1000, "2024-03-05T00:00:00Z")]
+    parts, whole, cut = (list(_records(page(i, html), 1000, "2024-03-05T00:00:00Z")) for i, html in [(1, "abc " * 600), (2, "fine"), (3, "cut off")])
     (tmp_path / "b").mkdir()
     (tmp_path / "b" / "1.warc.gz").write_bytes(gzip.compress(b"".join(parts[:1] + parts[2:])) + gzip.compress(b"".join(whole)))
-    (tmp_path / "b" / "2.warc").write_bytes(cut[0][:-12])
+    (tmp_path / "b" / "2.warc").write_bytes(cut[0][:-14])
     got = {r.page_id: (r.complete, r.payload and bytes(r.payload)) for r in read_archives(spark, str(tmp_path / "b")).collect()}
     assert got == {1: (False, None), 2: (True, b"fine"), 3: (False, None)}
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -20,12 +20,16 @@ def combine(*branches: DataFrame) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), branches)
 
 
+def side_has_agreement() -> Column:
+    """Whether a flagged side also carries an agreement id."""
+    return (F.col("dt_is_in_sheet") & F.col("dt_agreement_id_ek").isNotNull()) | (
+        F.col("kt_is_in_sheet") & F.col("kt_agreement_id_ek").isNotNull()
+    )
+
+
 def flagged_side_has_agreement(df: DataFrame) -> DataFrame:
     """Keep rows where a flagged side also carries an agreement id."""
-    return df.filter(
-        (F.col("dt_is_in_sheet") & F.col("dt_agreement_id_ek").isNotNull())
-        | (F.col("kt_is_in_sheet") & F.col("kt_agreement_id_ek").isNotNull())
-    )
+    return df.filter(side_has_agreement())
 
 
 def stamp(df: DataFrame, system: str, report: str) -> DataFrame:

@@ -8,7 +8,9 @@ wildcard. Beyond the bound, texts are matched through an index of the patterns.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -71,6 +73,19 @@ class PurposeFilter:
         return df.join(found, F.col(text) == F.col("text"), "left_semi")
 
 
+def with_match(df: DataFrame, purpose: PurposeFilter | DatedPurposeFilter, name: str, keys: Sequence[str] = (PURPOSE, "partition_dt")) -> DataFrame:
+    """All rows of `df`, with a column saying whether the filter keeps them.
+
+    `keys` are the columns that the filter looks at. A rule set too large for a predicate is matched against their
+    distinct values.
+    """
+    if purpose.is_literal:
+        return df.withColumn(name, F.coalesce(purpose.predicate(), F.lit(False)))
+    found = purpose.apply(df.select(*keys).distinct()).select(*[F.col(k).alias(f"__{k}") for k in keys], F.lit(True).alias(name))
+    same = reduce(lambda a, b: a & b, [F.col(k).eqNullSafe(F.col(f"__{k}")) for k in keys])
+    return df.join(found, same, "left").withColumn(name, F.coalesce(name, F.lit(False))).drop(*[f"__{k}" for k in keys])
+
+
 def _read_as_text() -> Column:
     """A rule's pattern; a null one reads as the text `null`."""
     return F.coalesce(F.col(PATTERN), F.lit(NULL_PATTERN)).alias("pattern")
@@ -92,6 +107,10 @@ class DatedPurposeFilter:
     rules: tuple[tuple[str | None, object, object], ...] | None
     table: DataFrame | None = None
 
+    @property
+    def is_literal(self) -> bool:
+        return self.rules is not None
+
     @classmethod
     def from_rules(cls, rules_in_scope: DataFrame, limit: int = MAX_LITERAL_PATTERNS) -> DatedPurposeFilter:
         dated = rules_in_scope.select(PATTERN, "start_date", "end_date").distinct()

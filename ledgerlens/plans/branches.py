@@ -13,6 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerlens.functions import accounts
 from ledgerlens.functions.accounts import corresponds, either_side_in, either_side_not_in
 from ledgerlens.operators.linking import (
     agreement_donors,
@@ -23,14 +24,15 @@ from ledgerlens.operators.linking import (
     one_per_document,
     pair_with_unrelated,
 )
-from ledgerlens.operators.rules import PurposeFilter
+from ledgerlens.operators.rules import PurposeFilter, with_match
 from ledgerlens.operators.scope import COLLECTION, LOAD_TS, with_collection, without_collection
-from ledgerlens.operators.sides import apply_donor, flag_in, flag_not_in, flag_template
+from ledgerlens.operators.sides import apply_donor, flag_in, flag_not_in, flag_template, with_flags
 from ledgerlens.profiles import MaskProfile
 from ledgerlens.schemas import CARRIED_COLUMNS
 
 CHECK_MODES = ("as_written", "own_keys", "anti")
 FLAGS = ["dt_is_in_sheet", "kt_is_in_sheet"]
+DIRECT_BRANCHES = ("corresponding", "ungrouped", "check_paired")
 
 
 def carried(df: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -158,3 +160,37 @@ def ungrouped_postings(scope: DataFrame, profile: MaskProfile, purpose: PurposeF
     """Main postings without a collection whose purpose matches a rule, with the load timestamp cleared."""
     main = main_purpose_rows(without_collection(scope), profile, purpose)
     return carried(flag_in(main.withColumn(LOAD_TS, F.lit(None).cast("timestamp")), profile.main), by)
+
+
+def directly_listed_postings(
+    scope: DataFrame,
+    profile: MaskProfile,
+    purpose: PurposeFilter,
+    by: Sequence[str] = (),
+    branches: Sequence[str] = DIRECT_BRANCHES,
+    checks: DataFrame | None = None,
+) -> DataFrame:
+    """The postings of several branches whose rows only test themselves, from one scan of `scope`.
+
+    `branch` names the branch that lists a row; a posting that several list comes once for each. The other columns
+    are those of `corresponding_postings`, `ungrouped_postings` and `check_paired_postings`. Postings of the last are
+    left out where one of `checks`, if given, shares their collection and load timestamp.
+    """
+    main = either_side_in(profile.main)
+    template = corresponds(profile.template, profile.corresp)
+    marked = with_match(scope.filter(template | main), purpose, "__match")
+    tests = {
+        "corresponding": template,
+        "ungrouped": main & F.col("__match") & F.col(COLLECTION).isNull(),
+        "check_paired": main & F.col("__match") & F.col(COLLECTION).isNotNull(),
+    }
+    rows = marked.withColumn("branch", F.explode(F.array_compact(F.array(*[F.when(tests[b], F.lit(b)) for b in branches]))))
+    if checks is not None:
+        keys = [*by, COLLECTION, LOAD_TS]
+        rows = rows.join(checks.select(*keys, F.lit("check_paired").alias("branch")), [*keys, "branch"], "left_anti")
+    flags = [
+        F.when(F.col("branch") == "corresponding", accounts.flag_template(side, profile.template)).otherwise(accounts.flag_in(side, profile.main))
+        for side in ("dt", "kt")
+    ]
+    load_ts = F.when(F.col("branch") != "ungrouped", F.col(LOAD_TS))
+    return with_flags(rows, *flags).withColumn(LOAD_TS, load_ts).selectExpr(*by, *CARRIED_COLUMNS, *FLAGS, "branch")

@@ -23,10 +23,10 @@ from ledgerlens.operators.rules import DatedPurposeFilter, PurposeFilter, rules_
 from ledgerlens.operators.scope import scoped, scoped_by_month
 from ledgerlens.plans.branches import (
     check_paired_postings,
-    corresponding_postings,
+    checked_rows,
+    directly_listed_postings,
     linked_postings,
     purpose_postings,
-    ungrouped_postings,
 )
 from ledgerlens.profiles import EKP, EKS, REPORT_CODE, MaskProfile, profile_for
 from ledgerlens.sources.readers import LedgerSources, read_offices, read_rules, read_system_postings
@@ -62,13 +62,16 @@ def eks_branches(
     check: str = "as_written",
     by: Sequence[str] = (),
 ) -> DataFrame:
-    """The four branches of the system 9000 report, kept where a flagged side carries an agreement id."""
-    branches = combine(
-        corresponding_postings(scope, profile, by=by).withColumn("branch", F.lit("corresponding")),
-        linked_postings(scope, profile, seed_main=False, by=by).withColumn("branch", F.lit("linked")),
-        check_paired_postings(scope, profile, purpose, mode=check, by=by).withColumn("branch", F.lit("check_paired")),
-        ungrouped_postings(scope, profile, purpose, by=by).withColumn("branch", F.lit("ungrouped")),
-    )
+    """The four branches of the system 9000 report, kept where a flagged side carries an agreement id.
+
+    One scan serves all branches whose rows only test themselves; the pairing with checks as written needs its own.
+    """
+    linked = linked_postings(scope, profile, seed_main=False, by=by).withColumn("branch", F.lit("linked"))
+    if check == "anti":
+        branches = combine(directly_listed_postings(scope, profile, purpose, by, checks=checked_rows(scope, profile)), linked)
+    else:
+        paired = check_paired_postings(scope, profile, purpose, mode=check, by=by).withColumn("branch", F.lit("check_paired"))
+        branches = combine(directly_listed_postings(scope, profile, purpose, by, ["corresponding", "ungrouped"]), linked, paired)
     return flagged_side_has_agreement(branches)
 
 

@@ -22,14 +22,12 @@ from ledgerlens.operators.rules import PurposeFilter, rules_for
 from ledgerlens.operators.scope import COLLECTION, LOAD_TS, with_collection
 from ledgerlens.plans.audits import bag_changes
 from ledgerlens.plans.branches import (
-    check_paired_postings,
     checked_rows,
     collection_donors,
-    corresponding_postings,
+    directly_listed_postings,
     linked_candidates,
     linked_postings,
     purpose_postings,
-    ungrouped_postings,
 )
 from ledgerlens.plans.reports import finish_report
 from ledgerlens.profiles import EKP, EKS, MaskProfile
@@ -108,10 +106,8 @@ def report_branches(scope: DataFrame, candidates: DataFrame, profile: MaskProfil
         )
     return flagged_side_has_agreement(
         combine(
-            corresponding_postings(candidates, profile),
+            directly_listed_postings(candidates, profile, purpose, checks=checked_rows(scope, profile)).drop("branch"),
             linked_postings(scope, profile, seed_main=False, candidates=candidates),
-            check_paired_postings(scope, profile, purpose, mode="anti", candidates=candidates),
-            ungrouped_postings(candidates, profile, purpose),
         )
     )
 

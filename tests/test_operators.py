@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 from collections import Counter
 from decimal import Decimal
 
@@ -15,10 +16,10 @@ from ledgerlens.functions.periods import parse_period
 from ledgerlens.operators.assembly import conform
 from ledgerlens.operators.linking import keep_first, pair_with_unrelated, unrelated_fanout
 from ledgerlens.operators.offices import lookup_effective, lookup_one_office
-from ledgerlens.operators.rules import PurposeFilter, rules_for
+from ledgerlens.operators.rules import DatedPurposeFilter, PurposeFilter, rules_for, with_match
 from ledgerlens.operators.scope import in_period
 from ledgerlens.plans.reports import build_report
-from rows import UTC, account, office, offices, posting, postings, rule, rules
+from rows import DAY, UTC, account, office, offices, posting, postings, rule, rules
 
 
 def test_period_ends_at_midnight_of_last_day(spark):
@@ -199,6 +200,27 @@ def test_report_plans_use_no_python_udf(spark, data_root):
         assert "EvalPython" not in plan and "PythonUDF" not in plan
 
 
+@pytest.mark.parametrize(
+    ("query", "most"), [("eks_report", 6), ("eks_report_scalable", 5), ("posting_report_trace", 17), ("missing_agreement_suggestions", 10)]
+)
+def test_plans_scan_the_postings_few_times(spark, data_root, query, most):
+    from ledgerlens import catalog
+
+    plan = getattr(catalog, query)(spark, f"{data_root}/sf0.001")._jdf.queryExecution().executedPlan().toString()
+    assert 0 < len(re.findall(r"FileScan parquet.*_postings", plan)) <= most
+
+
+@pytest.mark.parametrize("limit", [0, 256])
+@pytest.mark.parametrize("kind", [PurposeFilter, DatedPurposeFilter])
+def test_marked_matches_are_the_rows_that_the_filter_keeps(spark, kind, limit):
+    texts = ["rent of May", "rent of May", "fees", None, ""]
+    rows = postings(spark, *[posting(id_pk=i, payment_purpose=t, partition_dt=None if i == 1 else DAY) for i, t in enumerate(texts)])
+    purpose = kind.from_rules(rules(spark, rule(1, "rent"), rule(2, "rent of")), limit)
+    marked = with_match(rows, purpose, "match").collect()
+    assert len(marked) == len(texts)
+    assert {r.id_pk for r in marked if r.match} == {r.id_pk for r in purpose.apply(rows).collect()} >= {0}
+
+
 def test_report_is_empty_with_all_columns_for_empty_scope(spark):
     empty_rules = rules(spark, rule(1, "x"))
     out = build_report(postings(spark), offices(spark, office()), empty_rules, "2024-01-01", "2024-01-31", "9000")

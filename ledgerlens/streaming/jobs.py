@@ -11,7 +11,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, LongType, StructField, StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
 from ledgerlens import schemas
 from ledgerlens.functions.accounts import either_side_in, either_side_not_in
@@ -92,10 +92,6 @@ def document_dedup_stream(spark: SparkSession, data_dir: str, folder: str | None
 LANDED = StructType([*schemas.POSTINGS.fields, StructField(st.BATCH, LongType())])
 
 
-MARKER = "__marker"
-#: Stored report rows, and one marker row for each revised document, so that a document without rows replaces its old ones.
-STORED = StructType([*schemas.REPORT.fields, StructField(MARKER, BooleanType())])
-
 
 def report_branches(scope: DataFrame, candidates: DataFrame, profile: MaskProfile, purpose: PurposeFilter) -> DataFrame:
     """The branches of the 6000 or the scalable 9000 report for `candidates`, with donors and checks from `scope`."""
@@ -135,12 +131,6 @@ def documents_to_revise(earlier: DataFrame, fresh: DataFrame, profile: MaskProfi
     return combine(*[rows.select("docum_id") for rows in revised]).distinct()
 
 
-def _newest_documents(versions: DataFrame) -> DataFrame:
-    """Of every document (a null docum_id is one), the rows of the last batch that revised it."""
-    newest = versions.filter(MARKER).groupBy("docum_id").agg(F.max(st.BATCH)).toDF("__document", "__newest")
-    return versions.join(newest, F.expr(f"docum_id <=> __document AND {st.BATCH} = __newest"), "left_semi").select(*STORED.fieldNames())
-
-
 def linked_report_stream(
     stream: DataFrame,
     offices: DataFrame,
@@ -148,19 +138,18 @@ def linked_report_stream(
     profile: MaskProfile,
     period: Period,
     folder: str,
-    compact_every: int = st.COMPACT_EVERY,
+    buckets: int = st.BUCKETS,
 ) -> DataFrame:
     """Keep the 6000 or the scalable 9000 report current, revising only the documents a batch changes.
 
     Each micro-batch lands its scoped rows, finds the documents to revise and rebuilds their report rows,
-    with donors and checks from all landed rows of their collections. Revised documents are appended to the
-    store as new versions; readers take the newest of each. A replayed batch overwrites its own folders.
+    with donors and checks from all landed rows of their collections. These take the place of the documents'
+    stored rows. A replayed batch overwrites what it landed.
     """
     spark = stream.sparkSession
     landing, store = os.path.join(folder, "landing"), os.path.join(folder, "report")
     purpose = PurposeFilter.from_rules(rules_for(rules, profile.system))
     ensure_checkpoint_dir(spark)
-    write = st.write_versions(store, STORED, _newest_documents, compact_every)
 
     def revise(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(os.path.join(landing, f"{st.BATCH}={batch_id}"))
@@ -172,10 +161,7 @@ def linked_report_stream(
         candidates = landed.join(named, F.expr("docum_id <=> __document"), "left_semi")
         around = landed.join(with_collection(candidates).select(COLLECTION).distinct(), COLLECTION, "left_semi")
         rows = finish_report(report_branches(around, candidates, profile, purpose), offices, profile.system)
-        markers = documents.select(
-            *[F.col(f.name) if f.name == "docum_id" else F.lit(None).cast(f.dataType).alias(f.name) for f in schemas.REPORT.fields]
-        )
-        write(rows.withColumn(MARKER, F.lit(False)).unionByName(markers.withColumn(MARKER, F.lit(True))), batch_id)
+        st.replace_rows(store, rows, documents, batch_id, buckets)
 
     query = (
         st.scope_rows(stream, profile, period)
@@ -185,7 +171,7 @@ def linked_report_stream(
         .start()
     )
     st.run_to_completion(query)
-    return st.read_versions(spark, store, STORED, _newest_documents).filter(~F.col(MARKER)).drop(MARKER)
+    return st.current_rows(spark, store, schemas.REPORT)
 
 
 def _report_stream(spark: SparkSession, data_dir: str, profile: MaskProfile, folder: str) -> DataFrame:

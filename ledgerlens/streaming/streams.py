@@ -7,21 +7,19 @@ store (configure the RocksDB provider for large key counts).
 Sinks:
 - stateless streams append to a Parquet file sink, whose commit log makes
   output exactly-once across restarts;
-- kept-current aggregates emit changed keys per micro-batch; each batch is
-  written to its own `batch_id=<n>` folder (a replayed batch overwrites its
-  folder), and the current table is the latest version of every key, read
-  from the newest compaction and the batches after it.
+- kept-current tables are Parquet tables partitioned by a hash bucket of their
+  key; each micro-batch rewrites the buckets that its keys fall in.
 """
 
 from __future__ import annotations
 
 import os
-from collections.abc import Callable, Sequence
-from functools import partial
+from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import BooleanType, IntegerType, LongType, StructField, StructType
 
 from ledgerlens import schemas
 from ledgerlens.functions.accounts import either_side_in
@@ -31,6 +29,7 @@ from ledgerlens.operators.rules import PurposeFilter
 from ledgerlens.operators.scope import scoped, with_collection
 from ledgerlens.operators.sides import flag_in
 from ledgerlens.profiles import MaskProfile
+from ledgerlens.sources.writers import ensure_checkpoint_dir
 
 BATCH = "batch_id"
 
@@ -71,91 +70,74 @@ def append_stream(stream: DataFrame, target: str, checkpoint: str) -> DataFrame:
     return stream.sparkSession.read.schema(stream.schema).parquet(target)
 
 
-UPTO = "upto"
-COMPACT_EVERY = 16
-
-
-def _folder_numbers(spark: SparkSession, folder: str, prefix: str, committed: bool) -> list[int]:
-    """Numbers N of `<folder>/<prefix>=N` subfolders (with `committed`, only those holding a _SUCCESS marker)."""
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(folder)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(path):
-        return []
-    numbers = []
-    for status in fs.listStatus(path):
-        name = status.getPath().getName()
-        if not name.startswith(f"{prefix}="):
-            continue
-        if committed and not fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-            continue
-        numbers.append(int(name.split("=", 1)[1]))
-    return sorted(numbers)
-
-
-def _compacted_root(store: str) -> str:
-    """Compactions live beside the store, so reading the store's batch folders never sees them."""
-    return store.rstrip("/") + "_compacted"
-
-
-def _latest(rows: DataFrame, schema: StructType, keys: Sequence[str]) -> DataFrame:
-    payload = [c for c in schema.fieldNames() if c not in keys]
-    latest = rows.groupBy(*keys).agg(F.max_by(F.struct(*payload), F.col(BATCH)).alias("__row"))
-    return latest.select(*keys, "__row.*").select(*schema.fieldNames())
-
-
-def _versions_since_compaction(spark: SparkSession, store: str, schema: StructType, upto: int | None = None) -> DataFrame:
-    """The newest committed compaction (as of batch `upto` at most) plus every later batch, with batch ids."""
-    with_batch = StructType([*schema.fields, StructField(BATCH, LongType())])
-    compactions = [n for n in _folder_numbers(spark, _compacted_root(store), UPTO, True) if upto is None or n <= upto]
-    batches = spark.read.schema(with_batch).parquet(store)
-    if upto is not None:
-        batches = batches.filter(F.col(BATCH) <= upto)
-    if not compactions:
-        return batches
-    newest = compactions[-1]
-    compacted = spark.read.schema(schema).parquet(os.path.join(_compacted_root(store), f"{UPTO}={newest}"))
-    return compacted.withColumn(BATCH, F.lit(newest).cast("long")).unionByName(batches.filter(F.col(BATCH) > newest))
-
-
-def write_versions(
-    store: str, schema: StructType, newest: Callable[[DataFrame], DataFrame], compact_every: int = COMPACT_EVERY
-) -> Callable[[DataFrame, int], None]:
-    """A batch writer that adds each batch to the store as new versions of what it holds.
-
-    `newest` picks the current rows out of rows with batch ids. Every `compact_every` batches they are also
-    written as a compaction, so readers start from it instead of from the first batch. A replayed batch
-    rewrites its own folder and compaction.
-    """
+BUCKET = "bucket"
+#: Buckets of a kept-current table; a store keeps the number that it was started with. Raise it for large tables.
+BUCKETS = 32
+#: True in the one row without data that each bucket holds, so that a bucket which loses its last row is rewritten too.
+FILLER = "filler"
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(os.path.join(store, f"{BATCH}={batch_id}"))
-        if compact_every and (batch_id + 1) % compact_every == 0:
-            spark = batch.sparkSession
-            current = newest(_versions_since_compaction(spark, store, schema, upto=batch_id))
-            current.write.mode("overwrite").parquet(os.path.join(_compacted_root(store), f"{UPTO}={batch_id}"))
 
-    return write
+def _stored(schema: StructType) -> StructType:
+    return StructType([*schema.fields, StructField(BATCH, LongType()), StructField(FILLER, BooleanType()), StructField(BUCKET, IntegerType())])
 
 
-def read_versions(spark: SparkSession, store: str, schema: StructType, newest: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """The current rows of a store of versions, as `newest` picks them."""
-    return newest(_versions_since_compaction(spark, store, schema))
+def _is_merged(spark: SparkSession, merged: str, schema: StructType, batch_id: int) -> bool:
+    """Whether the merge of this batch was written completely before."""
+    done = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(merged, "_SUCCESS")
+    if not done.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(done):
+        return False
+    return not spark.read.schema(schema).parquet(merged).filter(F.col(FILLER) & (F.col(BATCH) == batch_id)).isEmpty()
 
 
-def kept_current(stream: DataFrame, keys: Sequence[str], folder: str, compact_every: int = COMPACT_EVERY) -> DataFrame:
-    """Maintain an aggregate keyed by `keys`, storing each batch's changed keys, and return its current table."""
+def replace_rows(store: str, rows: DataFrame, replaced: DataFrame, batch_id: int, buckets: int = BUCKETS) -> None:
+    """Put `rows` in place of all stored rows whose key is in `replaced`, a table of the key columns; nulls are equal.
+
+    Only the buckets of those keys are read and rewritten. Their new content is written beside the store first, so a
+    batch that is repeated after a stop, even one in the middle of the rewrite, starts from a complete merge.
+    """
+    spark, keys, schema = rows.sparkSession, replaced.columns, _stored(rows.schema)
+    bucket, merged = F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int"), store.rstrip("/") + "_merged"
+    if not _is_merged(spark, merged, schema, batch_id):
+        touched = [r[0] for r in replaced.select(bucket).distinct().collect()]
+        if not touched:
+            return
+        spark.createDataFrame([], schema).write.mode("ignore").partitionBy(BUCKET).parquet(store)
+        stored = spark.read.schema(schema).parquet(store).filter(F.col(BUCKET).isin(touched) & ~F.col(FILLER))
+        gone = replaced.distinct().toDF(*[f"__{k}" for k in keys])
+        same = reduce(lambda a, b: a & b, [F.col(k).eqNullSafe(F.col(f"__{k}")) for k in keys])
+        fresh = rows.withColumns({BATCH: F.lit(batch_id).cast("long"), FILLER: F.lit(False), BUCKET: bucket})
+        fillers = spark.createDataFrame([(batch_id, True, b) for b in touched], StructType(schema.fields[-3:]))
+        together = stored.join(gone, same, "left_anti").unionByName(fresh).unionByName(fillers, allowMissingColumns=True)
+        together.write.mode("overwrite").parquet(merged)
+    spark.read.schema(schema).parquet(merged).hint("rebalance", BUCKET).write.mode("overwrite").option(
+        "partitionOverwriteMode", "dynamic"
+    ).partitionBy(BUCKET).parquet(store)
+
+
+def current_rows(spark: SparkSession, store: str, schema: StructType) -> DataFrame:
+    """The rows of a kept-current table; none before its first batch."""
+    spark.createDataFrame([], _stored(schema)).write.mode("ignore").partitionBy(BUCKET).parquet(store)
+    return spark.read.schema(_stored(schema)).parquet(store).filter(~F.col(FILLER)).select(*schema.fieldNames())
+
+
+def kept_current(stream: DataFrame, keys: Sequence[str], folder: str, buckets: int = BUCKETS) -> DataFrame:
+    """Maintain an aggregate keyed by `keys`, replacing each batch's changed keys, and return its current table."""
     store = os.path.join(folder, "store")
-    newest = partial(_latest, schema=stream.schema, keys=keys)
+    ensure_checkpoint_dir(stream.sparkSession)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        changed = batch.checkpoint()
+        replace_rows(store, changed, changed.select(*keys), batch_id, buckets)
+
     query = (
-        stream.writeStream.foreachBatch(write_versions(store, stream.schema, newest, compact_every))
+        stream.writeStream.foreachBatch(write)
         .option("checkpointLocation", os.path.join(folder, "checkpoint"))
         .outputMode("update")
         .trigger(availableNow=True)
         .start()
     )
     run_to_completion(query)
-    return read_versions(stream.sparkSession, store, stream.schema, newest)
+    return current_rows(stream.sparkSession, store, stream.schema)
 
 
 # --- the streamed jobs ---------------------------------------------------------

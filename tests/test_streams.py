@@ -47,15 +47,32 @@ def test_kept_current_aggregates_survive_restart_and_late_rows(spark, data_root)
         os.link(path, os.path.join(incoming, f"part-{i:05d}.parquet"))
         stream = st.postings_stream(spark, incoming, files_per_batch=1)
         first = st.first_per_document(stream, EKS, PERIOD)
-        results["dedup"] = st.kept_current(first, ["docum_id"], os.path.join(folder, "dedup"), compact_every=2)
+        results["dedup"] = st.kept_current(first, ["docum_id"], os.path.join(folder, "dedup"), buckets=4)
         counts = st.daily_counts(st.postings_stream(spark, incoming, files_per_batch=1), EKS, PERIOD)
-        results["counts"] = st.kept_current(counts, ["load_day"], os.path.join(folder, "counts"), compact_every=2)
+        results["counts"] = st.kept_current(counts, ["load_day"], os.path.join(folder, "counts"), buckets=4)
     want_dedup = bag(map(tuple, catalog.one_posting_per_document(spark, os.path.join(data_root, "sf0.01")).collect()))
     assert bag(map(tuple, results["dedup"].collect())) == want_dedup
     scope = table.filter((F.col("asnu_code_fk") == "9000") & PERIOD.contains("partition_dt"))
     want_counts = Counter({r.load_day: r.n for r in scope.groupBy(F.to_date("partition_dt").alias("load_day")).agg(F.count("*").alias("n")).collect()})
     assert Counter({r.load_day: r.postings for r in results["counts"].collect()}) == want_counts
-    assert os.listdir(os.path.join(folder, "dedup", "store_compacted"))
+
+
+def test_a_stopped_rewrite_is_completed_when_its_batch_is_repeated(spark, tmp_path):
+    store, schema = str(tmp_path / "store"), "key long, value string"
+    table = lambda *rows: spark.createDataFrame(list(rows), schema)
+    keys = lambda *found: spark.createDataFrame([(k,) for k in found], "key long")
+    stored = lambda: {tuple(r) for r in st.current_rows(spark, store, table().schema).collect()}
+    assert stored() == set()
+    st.replace_rows(store, table((1, "a"), (2, "b"), (None, "c"), (None, "d")), keys(1, 2, None), 0, buckets=1)
+    st.replace_rows(store, table((2, "e")), keys(2, None), 1, buckets=1)
+    assert stored() == {(1, "a"), (2, "e")}
+    # Stopped between the removal of the old bucket and the arrival of the new one.
+    for file in (tmp_path / "store" / "bucket=0").iterdir():
+        file.unlink()
+    st.replace_rows(store, table((2, "e")), keys(2, None), 1, buckets=1)
+    assert stored() == {(1, "a"), (2, "e")}
+    st.replace_rows(store, table(), keys(1, 2), 2, buckets=1)
+    assert stored() == set()
 
 
 def test_append_stream_restarts_without_loss_or_repeats(spark, data_root):
@@ -107,9 +124,8 @@ def test_report_streams_resume_and_revise_only_changed_documents(spark, data_roo
         part.coalesce(1).write.mode("append").parquet(os.path.join(ledger, f"{table}.parquet"))
         got = streamed(spark, ledger, folder)
         assert bag(map(tuple, got.collect())) == bag(map(tuple, batch(spark, ledger).collect()))
-    revised = spark.read.parquet(os.path.join(folder, "report")).where("__marker").groupBy("batch_id").count()
-    first, _, last = (n for _, n in sorted(revised.collect()))
-    assert last < first / 20
+    revised = dict(spark.read.parquet(os.path.join(folder, "report")).where("NOT filler").groupBy("batch_id").count().collect())
+    assert revised.get(2, 0) < revised[0] / 20
 
 
 def test_a_new_donor_check_or_copy_revises_the_documents_it_concerns(spark):

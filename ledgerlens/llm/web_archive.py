@@ -13,6 +13,7 @@ from __future__ import annotations
 import datetime as dt
 import gzip
 import hashlib
+import io
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -150,7 +151,8 @@ def _contents(batches: Iterator[pa.RecordBatch]) -> Iterator[bytes]:
     for batch in batches:
         for value in batch.column(0):
             content = value.as_py()
-            yield gzip.decompress(content) if content[:2] == b"\x1f\x8b" else content
+            # A file object reads on from one record to the next; gzip.decompress would copy the rest of the file for each.
+            yield gzip.GzipFile(fileobj=io.BytesIO(content)).read() if content[:2] == b"\x1f\x8b" else content
 
 
 def _batches(rows: Iterator[dict], schema: pa.Schema) -> Iterator[pa.RecordBatch]:

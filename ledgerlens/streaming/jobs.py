@@ -144,7 +144,8 @@ def linked_report_stream(
 
     Each micro-batch lands its scoped rows, finds the documents to revise and rebuilds their report rows,
     with donors and checks from all landed rows of their collections. These take the place of the documents'
-    stored rows. A replayed batch overwrites what it landed.
+    stored rows. A replayed batch overwrites what it landed. The result reads the stored report whenever it is
+    used; to keep the rows of this run, write them elsewhere before the next one.
     """
     spark = stream.sparkSession
     landing, store = os.path.join(folder, "landing"), os.path.join(folder, "report")

@@ -16,7 +16,7 @@ from collections.abc import Sequence
 from functools import reduce
 
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -45,10 +45,9 @@ def write_period_store(df: DataFrame, store: str, keys: Sequence[str], replaced:
     `replaced` lists key values, in the order of `keys`, whose stored rows go even if `df` has none for them.
     Stored rows are replaced when the new ones are complete, so a run that fails leaves the store as it was.
     """
-    new_rows = Observation()
-    if replaced:
-        hits = [F.count_if(reduce(Column.__and__, [F.col(k) == F.lit(v) for k, v in zip(keys, values, strict=True)])) for values in replaced]
-        df = df.observe(new_rows, *(hit.alias(str(i)) for i, hit in enumerate(hits)))
+    spark = df.sparkSession
+    folders = [f"{store}/" + "/".join(f"{key}={value}" for key, value in zip(keys, values, strict=True)) for values in replaced]
+    before = [_file_names(spark, folder) for folder in folders]
     (
         df.hint("rebalance", *keys)
         .write.mode("overwrite")
@@ -56,10 +55,17 @@ def write_period_store(df: DataFrame, store: str, keys: Sequence[str], replaced:
         .partitionBy(*keys)
         .parquet(store)
     )
-    for i, values in enumerate(replaced):
-        if not new_rows.get[str(i)]:
-            folder = "/".join(f"{key}={value}" for key, value in zip(keys, values, strict=True))
-            df.sparkSession.createDataFrame([], df.drop(*keys).schema).write.mode("overwrite").parquet(f"{store}/{folder}")
+    for folder, names in zip(folders, before, strict=True):
+        # Every write names its files anew, so the same names mean that no new rows came.
+        if _file_names(spark, folder) == names:
+            spark.createDataFrame([], df.drop(*keys).schema).write.mode("overwrite").parquet(folder)
+
+
+def _file_names(spark: SparkSession, folder: str) -> set[str]:
+    """Names of the files in a folder; none if there is no such folder."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    files = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return {file.getPath().getName() for file in files.listStatus(path)} if files.exists(path) else set()
 
 
 def read_period_store(spark: SparkSession, store: str, schema: StructType) -> DataFrame:

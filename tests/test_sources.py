@@ -13,7 +13,7 @@ from ledgerlens import schemas
 from ledgerlens.__main__ import main
 from ledgerlens.sources.intake import take_in_json
 from ledgerlens.sources.readers import LedgerSources, read_offices, read_postings, read_rules, read_system_postings
-from ledgerlens.sources.writers import load_ledger
+from ledgerlens.sources.writers import load_ledger, write_period_store
 from rows import UTC, account, posting, postings
 
 
@@ -95,6 +95,14 @@ def test_loading_the_ledger_again_leaves_the_same_store_and_quarantine(spark, tm
         assert sorted((r.table_name, r.id_pk) for r in aside.collect()) == [("ekp_postings", 2), ("ekp_postings", 3)]
 
 
+def test_rows_known_to_be_empty_clear_the_key_they_replace(spark, tmp_path):
+    store = str(tmp_path / "store")
+    rows = spark.createDataFrame([(1, "a"), (2, "b")], "n int, key string")
+    write_period_store(rows, store, ["key"], replaced=[("a",), ("b",)])
+    write_period_store(rows.where("false"), store, ["key"], replaced=[("a",)])
+    assert spark.read.schema(rows.schema).parquet(store).collect() == [(2, "b")]
+
+
 def test_json_intake_keeps_digits_and_sets_faulty_lines_aside(spark, tmp_path):
     good = [
         '{"id_pk":9007199254740993,"docum_id":12345678901234567890123456.123456789012,"dt_account":"","payment_purpose":" Оплата  \\n","is_check":true}',

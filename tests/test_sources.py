@@ -11,7 +11,7 @@ from decimal import Decimal
 from bags import bag
 from ledgerlens import schemas
 from ledgerlens.__main__ import main
-from ledgerlens.sources.intake import take_in_json
+from ledgerlens.sources.intake import read_json_lines, take_in_json
 from ledgerlens.sources.readers import LedgerSources, read_offices, read_postings, read_rules, read_system_postings
 from ledgerlens.sources.writers import load_ledger, write_period_store
 from rows import UTC, account, posting, postings
@@ -120,3 +120,8 @@ def test_json_intake_keeps_digits_and_sets_faulty_lines_aside(spark, tmp_path):
     aside = {r.line: r.reason for r in spark.read.parquet(str(tmp_path / "aside")).collect()}
     assert set(aside) == set(bad)
     assert "docum_id" in aside[bad[1]]
+
+
+def test_a_filter_on_the_reason_parses_no_line_again(spark):
+    accepted = read_json_lines(spark.createDataFrame([("{}",)], "value string")).where("reason IS NULL")
+    assert accepted._jdf.queryExecution().optimizedPlan().toString().count("from_json(") == 2

@@ -131,6 +131,12 @@ def test_ten_thousand_patterns_match_as_one_by_one_without_testing_all_pairs(spa
     assert "NestedLoop" not in found._jdf.queryExecution().executedPlan().toString()
 
 
+def test_pieces_of_long_texts_are_never_broadcast(spark):
+    texts, patterns = (spark.createDataFrame([(v,)], "v string").coalesce(1) for v in ("interest on the loan, " * 200, "on the loan"))
+    plan = matching_pairs(texts, patterns)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("strategy=merge") == plan.count("Join ") == 3
+
+
 def test_large_rule_tables_give_the_same_rows_as_small_ones(spark, data_root):
     folder = os.path.join(data_root, "sf0.001")
     df = catalog.read_system_postings(spark, folder).select("id_pk", "asnu_code_fk", "payment_purpose")

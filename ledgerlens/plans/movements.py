@@ -2,11 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerlens.functions.periods import utc_date
-from ledgerlens.operators.running import running, same_keys
+from ledgerlens.operators.running import same_keys
 
 BOOK = ["asnu_code_fk", "currency"]
 
@@ -51,18 +50,21 @@ def activity_bursts(postings: DataFrame, hours: int = 24, least: int = 3) -> Dat
     is an activity of both its accounts at its value date, and one activity if both are the same; counterparties
     counts the different accounts on the other side. Late postings belong to the burst of their value date.
     """
+    slot = f"unix_micros(value_date) - pmod(unix_micros(value_date), {hours * 3_600_000_000})"
     activities = postings.where("value_date IS NOT NULL").select(
-        "asnu_code_fk", "id_pk", "value_date", utc_date("value_date").alias("day"),
+        "asnu_code_fk", "value_date", F.expr(slot).alias("slot"),
         F.expr(
             "inline(IF(dt_account = kt_account, array(struct(dt_account AS account, kt_account AS other)),"
             " array(struct(dt_account AS account, kt_account AS other), struct(kt_account AS account, dt_account AS other))))"
         ),
     ).where("account IS NOT NULL")
     account = ["asnu_code_fk", "account"]
-    timed = running(activities, account, "day", ["value_date", "id_pk"], F.max, F.col("value_date"), "before", itself=False)
-    begins = F.expr(f"IF(before IS NULL OR value_date >= before + INTERVAL {hours} HOURS, value_date, NULL)")
-    grouped = running(timed, account, "day", ["value_date", "id_pk"], F.max, begins, "burst_start")
-    bursts = grouped.groupBy(*account, "burst_start").agg(
-        F.max("value_date").alias("burst_end"), F.count("*").alias("postings"), F.countDistinct("other").alias("counterparties")
-    )
-    return bursts.where(F.col("postings") >= least)
+    # Activities of one slot are always less than `hours` apart, so a burst is made of whole slots, which are few.
+    slots = activities.groupBy(*account, "slot").agg(F.min("value_date").alias("first"), F.max("value_date").alias("last"), F.count("*").alias("postings"))
+    in_order = Window.partitionBy(*account).orderBy("slot")
+    begins = F.expr(f"IF(before IS NULL OR first >= before + INTERVAL {hours} HOURS, first, NULL)")
+    chained = slots.withColumn("before", F.lag("last").over(in_order)).withColumn("burst_start", F.max(begins).over(in_order))
+    whole = Window.partitionBy(*account, "burst_start")
+    bursts = chained.select(*account, "slot", "burst_start", F.max("last").over(whole).alias("burst_end"), F.sum("postings").over(whole).alias("postings"))
+    found = activities.alias("l").join(bursts.where(F.col("postings") >= least).alias("r"), same_keys("l", "r", [*account, "slot"]))
+    return found.groupBy(*(F.col(f"r.{c}") for c in account), "burst_start", "burst_end", "postings").agg(F.countDistinct("other").alias("counterparties"))

@@ -17,7 +17,7 @@ from ledgerlens.operators.pattern_index import matching_pairs
 from ledgerlens.operators.rules import PATTERN, PurposeFilter, rule_matches
 from ledgerlens.operators.running import running
 from ledgerlens.plans.agreements import terms_history, with_terms
-from ledgerlens.plans.movements import payment_circles
+from ledgerlens.plans.movements import activity_bursts, payment_circles
 from ledgerlens.plans.parties import name_corrections
 from ledgerlens.plans.settlement import match_reversals, open_items
 from rows import DAY, UTC, posting, postings
@@ -164,3 +164,11 @@ def test_sketches_answer_for_any_period(spark, data_root):
             assert abs(estimate - count) <= 0.1 * count
             close += abs(estimate - count) <= 0.05 * count
     assert close >= 0.95 * 2 * len(got)
+
+
+def test_bursts_and_settlements_read_their_postings_seldom(spark):
+    row = ("6000", 1, dt.datetime(2024, 1, 1, tzinfo=dt.UTC), dt.datetime(2024, 1, 1, tzinfo=dt.UTC), "a", "b", "810", "810", Decimal(5), Decimal(5))
+    columns = "asnu_code_fk string, id_pk long, partition_dt timestamp, value_date timestamp, dt_account string, kt_account string, dt_account_currency string, kt_account_currency string, dt_amount decimal(38,18), kt_amount decimal(38,18)"
+    entries = spark.createDataFrame([row], columns)
+    reads = lambda result: result._jdf.queryExecution().optimizedPlan().toString().count("LogicalRDD")
+    assert (reads(activity_bursts(entries)), reads(open_items(entries))) == (2, 0)

@@ -73,6 +73,15 @@ def read_period_store(spark: SparkSession, store: str, schema: StructType) -> Da
     return spark.read.schema(schema).parquet(store)
 
 
+def postings_once_by(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Rows in ranges of `keys`, each id_pk of a table_name once for equal keys.
+
+    The one shuffle that lays out the files also brings copies together, and a large day is spread over several ranges.
+    """
+    order = list(dict.fromkeys([*keys, "table_name", "id_pk"]))
+    return rows.repartitionByRange(*order).dropDuplicates(order)
+
+
 def load_ledger(extracts: Sequence[tuple[str, str, DataFrame]], store: str, quarantine: str) -> None:
     """Load extracts, given as (table name, system, postings), into one ledger store.
 
@@ -80,19 +89,31 @@ def load_ledger(extracts: Sequence[tuple[str, str, DataFrame]], store: str, quar
     (the UTC date of partition_dt), so that a report reads only its own system and days. All others go to
     `quarantine`, laid out by table_name. Copies (equal id_pk within a table) are kept once. Both targets are
     replaced, so loading the same extracts again leaves the same rows.
+
+    Of copies that differ in where they belong, only those of one place count: the quarantine, or else the earliest day.
     """
-    once = [
-        df.dropDuplicates(["id_pk"]).withColumns(
-            {"table_name": F.lit(table), "own": F.col("asnu_code_fk").eqNullSafe(system), "load_day": utc_date("partition_dt")}
-        )
-        for table, system, df in extracts
-    ]
-    rows = reduce(DataFrame.unionByName, once)
-    for part, keys, target in (
-        (rows.where("own").drop("own", "table_name"), ["asnu_code_fk", "load_day"], store),
-        (rows.where("NOT own").drop("own", "load_day"), ["table_name"], quarantine),
-    ):
-        part.hint("rebalance", *keys).write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*keys).parquet(target)
+    rows = reduce(
+        DataFrame.unionByName,
+        [
+            df.withColumns({"table_name": F.lit(table), "own": F.col("asnu_code_fk").eqNullSafe(system), "load_day": utc_date("partition_dt")})
+            for table, system, df in extracts
+        ],
+    )
+    # Days since 1970 as a number, so that places can be compared without sorting; the limits stand for no day and the quarantine.
+    rows = rows.withColumn("place", F.expr("IF(own, coalesce(unix_date(load_day), 2147483647), -2147483648)"))
+    places = rows.groupBy("table_name", "id_pk").agg(F.min("place").alias("kept_place"), F.max("place").alias("last_place"))
+    divided = shared(places.where("kept_place < last_place").select(F.col("table_name").alias("in_table"), F.col("id_pk").alias("id"), "kept_place"))
+    try:
+        divided.count()  # Once it is filled, Spark knows its size and broadcasts it if it is small.
+        placed = rows.join(divided, F.expr("table_name = in_table AND id_pk <=> id"), "left").where("kept_place IS NULL OR place = kept_place")
+        for part, keys, unwanted, target in (
+            (placed.where("own"), ["asnu_code_fk", "load_day"], ["table_name"], store),
+            (placed.where("NOT own"), ["table_name"], ["load_day"], quarantine),
+        ):
+            once = postings_once_by(part.drop("own", "place", *divided.columns), keys).drop(*unwanted)
+            once.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*keys).parquet(target)
+    finally:
+        divided.unpersist()
 
 
 def checkpoint_root(spark: SparkSession) -> str:

@@ -13,7 +13,7 @@ from ledgerlens import schemas
 from ledgerlens.__main__ import main
 from ledgerlens.sources.intake import read_json_lines, take_in_json
 from ledgerlens.sources.readers import LedgerSources, read_offices, read_postings, read_rules, read_system_postings
-from ledgerlens.sources.writers import load_ledger, write_period_store
+from ledgerlens.sources.writers import load_ledger, postings_once_by, write_period_store
 from rows import UTC, account, posting, postings
 
 
@@ -95,6 +95,27 @@ def test_loading_the_ledger_again_leaves_the_same_store_and_quarantine(spark, tm
         assert sorted((r.table_name, r.id_pk) for r in aside.collect()) == [("ekp_postings", 2), ("ekp_postings", 3)]
 
 
+def test_copies_in_different_places_are_kept_once(spark, tmp_path):
+    later = dt.datetime(2024, 3, 9, tzinfo=UTC)
+    mine = postings(
+        spark, posting(id_pk=1, partition_dt=later), posting(id_pk=1), posting(id_pk=2), posting(id_pk=2, asnu_code_fk="7000"),
+        posting(id_pk=None), posting(id_pk=None, partition_dt=later), posting(id_pk=3, partition_dt=None),
+    )
+    load_ledger([("ekp_postings", "6000", mine), ("more_postings", "6000", mine)], str(tmp_path / "store"), str(tmp_path / "aside"))
+    stored = spark.read.parquet(str(tmp_path / "store")).collect()
+    assert bag((r.id_pk, r.load_day) for r in stored) == bag([(1, dt.date(2024, 3, 5)), (None, dt.date(2024, 3, 5)), (3, None)] * 2)
+    aside = spark.read.parquet(str(tmp_path / "aside")).collect()
+    assert sorted((r.table_name, r.id_pk) for r in aside) == [("ekp_postings", 2), ("more_postings", 2)]
+
+
+def test_one_shuffle_drops_copies_and_lays_out_the_ledger(spark):
+    mine = postings(spark, posting(), posting())
+    first, second = (mine.selectExpr("*", f"'{table}' AS table_name", "date(partition_dt) AS load_day") for table in ("ekp_postings", "eks_postings"))
+    once = postings_once_by(first.union(second), ["asnu_code_fk", "load_day"])
+    assert once._jdf.queryExecution().executedPlan().toString().count("Exchange ") == 1
+    assert once.count() == 2
+
+
 def test_rows_known_to_be_empty_clear_the_key_they_replace(spark, tmp_path):
     store = str(tmp_path / "store")
     rows = spark.createDataFrame([(1, "a"), (2, "b")], "n int, key string")

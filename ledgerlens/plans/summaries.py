@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 from itertools import combinations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.periods import utc_date
@@ -21,18 +21,24 @@ def subtotals(postings: DataFrame, offices: DataFrame) -> DataFrame:
 
     A posting's office is the reporting code valid at its load time; of several, that with the latest start, then the
     lowest code. all_systems, all_offices and all_months say what a row spans; that column is then null, as is
-    the office of postings that have none. Rows are first summed for each document, so that all totals together
-    need one pass over the postings.
+    the office of postings that have none. Every document is marked where it first comes in each office, in each month
+    and at all, so that all totals are sums of one small table of offices and months.
     """
     by = {"all_systems": "asnu_code_fk", "all_offices": "office", "all_months": "month"}
     placed = lookup_one_office(postings, offices, code="office")
     rows = placed.select("asnu_code_fk", "office", F.trunc(utc_date("partition_dt"), "month").alias("month"), F.col("dt_account_currency").alias("currency"), "docum_id", "dt_amount")
     documents = rows.groupBy(*by.values(), "currency", "docum_id").agg(F.count("*").alias("postings"), F.sum("dt_amount").alias("amount"))
-    documents = documents.withColumn("document", F.expr("IF(docum_id IS NULL, NULL, struct(asnu_code_fk, docum_id))"))
+    document = ["asnu_code_fk", "docum_id", "currency"]
+    first = lambda within, order: F.expr("int(docum_id IS NOT NULL)") * (F.row_number().over(Window.partitionBy(*document, *within).orderBy(*order)) == 1).cast("int")
+    # The widest window comes first: its shuffle serves the other two.
+    marked = documents.withColumn("in_all", first([], ["office", "month"])).withColumn("in_office", first(["office"], ["month"])).withColumn("in_month", first(["month"], ["office"]))
+    sums = [F.sum(c).alias(c) for c in ("postings", "amount", "in_all", "in_office", "in_month")]
+    finest = marked.groupBy(*by.values(), "currency").agg(*sums, F.count("docum_id").alias("in_both"))
     selections = [[*chosen, "currency"] for n in range(4) for chosen in combinations(by.values(), n)]
-    return documents.groupingSets(selections, *by.values(), "currency").agg(
+    counted = F.when(F.grouping("office") + F.grouping("month") == 0, F.sum("in_both")).when(F.grouping("office") == 0, F.sum("in_office")).when(F.grouping("month") == 0, F.sum("in_month"))
+    return finest.groupingSets(selections, *by.values(), "currency").agg(
         *((F.grouping(column) == 1).alias(flag) for flag, column in by.items()),
-        F.sum("postings").alias("postings"), F.countDistinct("document").alias("documents"), F.sum("amount").cast("decimal(38,18)").alias("dt_amount_total"),
+        F.sum("postings").alias("postings"), counted.otherwise(F.sum("in_all")).alias("documents"), F.sum("amount").cast("decimal(38,18)").alias("dt_amount_total"),
     ).select(*by, *by.values(), "currency", "postings", "documents", "dt_amount_total")
 
 
